@@ -20,6 +20,8 @@ from daily_rollup.operators import approx, averages, climate, publication, quali
 from daily_rollup.plans import current_readings, file_job, quarantine, table_job
 from daily_rollup.schema import FILE_AVERAGE_SCHEMA, STATION, TABLE_AVERAGE_SCHEMA
 from daily_rollup.sources import day_folders, tables
+from daily_rollup.streaming import rollups
+from daily_rollup.streaming.sources import file_as_stream_path, observation_stream
 from daily_rollup.workspace import fresh_dir, fresh_table_name
 
 # Day used by the single-day queries when none is given.
@@ -81,8 +83,13 @@ def corrected_station_day_averages(spark: SparkSession, data_dir: str) -> DataFr
     return averages.corrected_station_day_averages(_obs(spark, data_dir))
 
 
-def station_day_averages_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table job's averages through SQL over a session view."""
+def day_station_averages(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
+    """The table job's 16 columns for one day: what it appends for that day."""
+    return averages.avg_by_station_day(averages.filter_day(_obs(spark, data_dir), day))
+
+
+def day_station_averages_sql(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
+    """The same result through SQL over a session view, with the day bound as parameters."""
     query = (
         "SELECT branch_name, "
         "AVG(temp) AS avg_temp, AVG(rain) AS avg_rain, AVG(snow) AS avg_snow, "
@@ -93,8 +100,8 @@ def station_day_averages_sql(spark: SparkSession, data_dir: str) -> DataFrame:
         "FROM observations_view WHERE year = :y AND month = :m AND day = :d "
         "GROUP BY branch_name, year, month, day"
     )
-    d = DEFAULT_DAY
-    return views.sql_over_view(_obs(spark, data_dir), "observations_view", query, {"y": d.year, "m": d.month, "d": d.day})
+    args = {"y": day.year, "m": day.month, "d": day.day}
+    return views.sql_over_view(_obs(spark, data_dir), "observations_view", query, args)
 
 
 # --- climatology ----------------------------------------------------------
@@ -344,3 +351,43 @@ def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "quarantine")
     quarantine.write_quarantine_split(_obs(spark, data_dir), root)
     return quarantine.reason_counts(spark, root)
+
+
+# --- streaming ------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = tables.table_path(data_dir, tables.OBSERVATIONS)
+    fs_jvm = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    is_dir = fs_jvm.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(fs_jvm).isDirectory()
+    return observation_stream(spark, path if is_dir else file_as_stream_path(path))
+
+
+def stream_station_day_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.run_station_day_averages(spark, _stream(spark, data_dir), fresh_dir(spark, "stream-station-day"))
+
+
+def stream_closed_day_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.run_closed_day_averages(
+        spark, _stream(spark, data_dir), fresh_dir(spark, "stream-closed-days"), source=_obs(spark, data_dir)
+    )
+
+
+def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.run_late_readings(spark, _stream(spark, data_dir), fresh_dir(spark, "stream-late"))
+
+
+def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.run_first_versions(spark, _stream(spark, data_dir), fresh_dir(spark, "stream-dedup"))
+
+
+def stream_hourly_station_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.run_hourly_station_averages(spark, _stream(spark, data_dir), fresh_dir(spark, "stream-hourly"))
+
+
+def stream_sliding_24h_temp(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.run_sliding_24h_temp(spark, _stream(spark, data_dir), fresh_dir(spark, "stream-sliding"))
+
+
+def stream_station_report_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.run_report_sessions(spark, _stream(spark, data_dir), fresh_dir(spark, "stream-sessions"))

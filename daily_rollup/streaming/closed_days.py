@@ -1,0 +1,166 @@
+"""Publishing each station-day once, when its day closes.
+
+A reading counts for its producer day only if it arrives (``loaded_at``) at
+most ``close_hours`` after the midnight that ends that day; later readings
+are dropped. Per station and day the state holds running sums and counts of
+the twelve measures; an event-time timeout at the day's close (measured on
+the arrival clock, the watermark of ``loaded_at``) emits the averages once
+and clears the state. State is keyed by day and a hash bucket of the
+station, so the Python state function runs once per open day and bucket per
+micro-batch and folds its rows with vectorised pandas.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from daily_rollup.functions.dates import day_close
+from daily_rollup.operators.averages import avg_by_station_day
+from daily_rollup.schema import AVG_COLUMNS, DAY_KEYS, MEASURES, STATION
+
+# Ship this module's functions to Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Hours after the end of a producer day until the day closes.
+CLOSE_HOURS = 48
+
+# Each producer day is spread over this many state keys by a hash of the
+# station name, so one busy day is not folded in a single task.
+DAY_BUCKETS = 4
+
+KEYS = [*DAY_KEYS, "bucket"]
+# Per day and bucket: the stations seen, per station the 12 sums, 12 counts
+# and 12 NaN flags (row-major), and the day's close time.
+STATE_SCHEMA = (
+    "stations array<string>, has_null_station boolean, sums array<double>, counts array<long>, "
+    "nans array<boolean>, close_ms long"
+)
+OUTPUT_SCHEMA = ", ".join([f"{STATION} string"] + [f"{c} double" for c in AVG_COLUMNS] + [f"{k} int" for k in DAY_KEYS])
+
+
+def counted_readings(obs: DataFrame, close_hours: int = CLOSE_HOURS, watermark: bool = False) -> DataFrame:
+    """Readings that arrive before their day closes, with the close time and
+    NaN flags (pandas cannot tell NULL from NaN, so NaN travels as a flag).
+
+    With ``watermark`` the arrival clock is declared on every reading before
+    the late ones are dropped, so late readings still advance it.
+    """
+    # The watermark needs a zoned timestamp; arrival time and close time go
+    # through the same conversion, so their order is unchanged.
+    timed = obs.withColumn("arrival", F.col("loaded_at").cast("timestamp"))
+    if watermark:
+        timed = timed.withWatermark("arrival", "0 seconds")
+    close = day_close(close_hours)
+    flagged = timed.withColumn("close_at", close).where(F.col("loaded_at") <= F.col("close_at"))
+    cols = [
+        STATION,
+        *DAY_KEYS,
+        "arrival",
+        F.unix_millis(F.col("close_at").cast("timestamp")).alias("close_ms"),
+    ]
+    for m in MEASURES:
+        cols.append(F.when(~F.isnan(F.col(m)), F.col(m).cast("double")).alias(m))
+        cols.append(F.coalesce(F.isnan(F.col(m)), F.lit(False)).alias(f"nan_{m}"))
+    return flagged.select(*cols)
+
+
+_NAN_COLS = [f"nan_{m}" for m in MEASURES]
+_N = len(MEASURES)
+_NULL_STATION = "\u0000null"
+
+
+def _unpack(values: tuple) -> pd.DataFrame:
+    """State tuple -> one row per station with sum/count/nan columns."""
+    names = list(values[0])
+    k = len(names)
+    sums = np.asarray(values[2], dtype="float64").reshape(k, _N)
+    counts = np.asarray(values[3], dtype="int64").reshape(k, _N)
+    nans = np.asarray(values[4], dtype=bool).reshape(k, _N)
+    frame = pd.DataFrame({"_station": names})
+    for i, m in enumerate(MEASURES):
+        frame[f"s_{m}"] = sums[:, i]
+        frame[f"c_{m}"] = counts[:, i]
+        frame[f"f_{m}"] = nans[:, i]
+    return frame
+
+
+def _pack(frame: pd.DataFrame, close_ms: int) -> tuple:
+    names = frame["_station"].tolist()
+    sums = frame[[f"s_{m}" for m in MEASURES]].to_numpy(dtype="float64").ravel().tolist()
+    counts = frame[[f"c_{m}" for m in MEASURES]].to_numpy(dtype="int64").ravel().tolist()
+    nans = frame[[f"f_{m}" for m in MEASURES]].to_numpy(dtype=bool).ravel().tolist()
+    return (names, _NULL_STATION in names, sums, counts, nans, close_ms)
+
+
+def _batch_partials(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Per-station sums, counts and NaN flags of one batch of rows."""
+    frame = pd.DataFrame({"_station": pdf[STATION].fillna(_NULL_STATION)})
+    for m in MEASURES:
+        v = pdf[m].astype("float64")
+        flag = pdf[f"nan_{m}"].astype(bool)
+        frame[f"s_{m}"] = v.fillna(0.0)
+        frame[f"c_{m}"] = v.notna().astype("int64") + flag.astype("int64")
+        frame[f"f_{m}"] = flag
+    agg = {c: ("max" if c.startswith("f_") else "sum") for c in frame.columns if c != "_station"}
+    return frame.groupby("_station", sort=False).agg(agg).reset_index()
+
+
+def _emit(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+    out = pd.DataFrame({STATION: frame["_station"].where(frame["_station"] != _NULL_STATION, None)})
+    for m in MEASURES:
+        c, s, f = frame[f"c_{m}"], frame[f"s_{m}"], frame[f"f_{m}"]
+        mean = (s / c.where(c > 0)).astype("float64")
+        out[f"avg_{m}"] = mean.where(~f, np.nan)
+    for k, v in zip(DAY_KEYS, key[:3]):
+        out[k] = int(v)
+    return out
+
+
+def close_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Folds a day's rows into per-station partial sums; emits the day's
+    averages when the arrival clock passes the day's close."""
+    if state.hasTimedOut:
+        values = state.get
+        state.remove()
+        yield _emit(key, _unpack(values))
+        return
+    parts = [_unpack(state.get)] if state.exists else []
+    close_ms = int(state.get[-1]) if state.exists else 0
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        parts.append(_batch_partials(pdf))
+        close_ms = int(pdf["close_ms"].iloc[0])
+    merged = pd.concat(parts, ignore_index=True)
+    agg = {c: ("max" if c.startswith("f_") else "sum") for c in merged.columns if c != "_station"}
+    merged = merged.groupby("_station", sort=False).agg(agg).reset_index()
+    state.update(_pack(merged, close_ms))
+    state.setTimeoutTimestamp(close_ms)
+    return
+    yield
+
+
+def closed_day_averages(stream: DataFrame, close_hours: int = CLOSE_HOURS, buckets: int = DAY_BUCKETS) -> DataFrame:
+    """Append-mode stream of station-day averages, each emitted once at close."""
+    counted = counted_readings(stream, close_hours, watermark=True)
+    bucketed = counted.withColumn("bucket", F.pmod(F.hash(F.col(STATION)), F.lit(buckets)))
+    return bucketed.groupBy(*KEYS).applyInPandasWithState(
+        close_day, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+def still_open_days(obs: DataFrame, arrival_clock: dt.datetime, close_hours: int = CLOSE_HOURS) -> DataFrame:
+    """Averages of the counted readings of days that have not closed by
+    ``arrival_clock``: what a bounded replay holds in state when its input
+    ends. Computed in batch over those days' readings only."""
+    counted = obs.where(F.col("loaded_at") <= day_close(close_hours)).where(day_close(close_hours) >= F.lit(arrival_clock))
+    return avg_by_station_day(counted)
