@@ -1,10 +1,30 @@
 -- Monthly share of NULL values per measure.
-WITH measures AS (
-  SELECT year, month, CAST(temp AS DOUBLE) AS temp, CAST(rain AS DOUBLE) AS rain, CAST(snow AS DOUBLE) AS snow, CAST(cloud_cover_total AS DOUBLE) AS cloud_cover_total, CAST(cloud_cover_lowmiddle AS DOUBLE) AS cloud_cover_lowmiddle, CAST(cloud_lowest AS DOUBLE) AS cloud_lowest, CAST(humidity AS DOUBLE) AS humidity, CAST(wind_speed AS DOUBLE) AS wind_speed, CAST(pressure_local AS DOUBLE) AS pressure_local, CAST(pressure_sea AS DOUBLE) AS pressure_sea, CAST(pressure_vaper AS DOUBLE) AS pressure_vaper, CAST(dew_point AS DOUBLE) AS dew_point FROM observations
-), long AS (
-  UNPIVOT INCLUDE NULLS measures ON temp, rain, snow, cloud_cover_total, cloud_cover_lowmiddle, cloud_lowest, humidity, wind_speed, pressure_local, pressure_sea, pressure_vaper, dew_point INTO NAME measure VALUE v
+WITH long AS (
+  SELECT year, month, 'temp' AS measure, temp IS NULL AS missing FROM observations
+  UNION ALL
+  SELECT year, month, 'rain' AS measure, rain IS NULL AS missing FROM observations
+  UNION ALL
+  SELECT year, month, 'snow' AS measure, snow IS NULL AS missing FROM observations
+  UNION ALL
+  SELECT year, month, 'cloud_cover_total' AS measure, cloud_cover_total IS NULL AS missing FROM observations
+  UNION ALL
+  SELECT year, month, 'cloud_cover_lowmiddle' AS measure, cloud_cover_lowmiddle IS NULL AS missing FROM observations
+  UNION ALL
+  SELECT year, month, 'cloud_lowest' AS measure, cloud_lowest IS NULL AS missing FROM observations
+  UNION ALL
+  SELECT year, month, 'humidity' AS measure, humidity IS NULL AS missing FROM observations
+  UNION ALL
+  SELECT year, month, 'wind_speed' AS measure, wind_speed IS NULL AS missing FROM observations
+  UNION ALL
+  SELECT year, month, 'pressure_local' AS measure, pressure_local IS NULL AS missing FROM observations
+  UNION ALL
+  SELECT year, month, 'pressure_sea' AS measure, pressure_sea IS NULL AS missing FROM observations
+  UNION ALL
+  SELECT year, month, 'pressure_vaper' AS measure, pressure_vaper IS NULL AS missing FROM observations
+  UNION ALL
+  SELECT year, month, 'dew_point' AS measure, dew_point IS NULL AS missing FROM observations
 )
-SELECT year, month, measure, COUNT(*) AS rows, COUNT(*) FILTER (WHERE v IS NULL) AS nulls,
-  COUNT(*) FILTER (WHERE v IS NULL) / COUNT(*) AS null_rate
+SELECT year, month, measure, COUNT(*) AS rows, COUNT(*) FILTER (WHERE missing) AS nulls,
+  COUNT(*) FILTER (WHERE missing) / COUNT(*) AS null_rate
 FROM long
 GROUP BY 1, 2, 3

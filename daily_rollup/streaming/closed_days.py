@@ -44,7 +44,14 @@ STATE_SCHEMA = (
     "stations array<string>, has_null_station boolean, sums array<double>, counts array<long>, "
     "nans array<boolean>, close_ms long"
 )
-OUTPUT_SCHEMA = ", ".join([f"{STATION} string"] + [f"{c} double" for c in AVG_COLUMNS] + [f"{k} int" for k in DAY_KEYS])
+# Arrow turns a pandas NaN into NULL, so NaN means leave Python as flags and
+# are restored in Spark.
+OUTPUT_SCHEMA = ", ".join(
+    [f"{STATION} string"]
+    + [f"{c} double" for c in AVG_COLUMNS]
+    + [f"{k} int" for k in DAY_KEYS]
+    + [f"nan_{m} boolean" for m in MEASURES]
+)
 
 
 def counted_readings(obs: DataFrame, close_hours: int = CLOSE_HOURS, watermark: bool = False) -> DataFrame:
@@ -59,13 +66,16 @@ def counted_readings(obs: DataFrame, close_hours: int = CLOSE_HOURS, watermark:
     timed = obs.withColumn("arrival", F.col("loaded_at").cast("timestamp"))
     if watermark:
         timed = timed.withWatermark("arrival", "0 seconds")
-    close = day_close(close_hours)
-    flagged = timed.withColumn("close_at", close).where(F.col("loaded_at") <= F.col("close_at"))
+    close = day_close(close_hours).cast("timestamp")
+    # The test reads the watermark column, so the optimizer keeps it above
+    # the watermark instead of pushing it below (late rows must still move
+    # the arrival clock).
+    flagged = timed.withColumn("close_at", close).where(F.col("arrival") <= F.col("close_at"))
     cols = [
         STATION,
         *DAY_KEYS,
         "arrival",
-        F.unix_millis(F.col("close_at").cast("timestamp")).alias("close_ms"),
+        F.unix_millis(F.col("close_at")).alias("close_ms"),
     ]
     for m in MEASURES:
         cols.append(F.when(~F.isnan(F.col(m)), F.col(m).cast("double")).alias(m))
@@ -118,10 +128,11 @@ def _emit(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
     out = pd.DataFrame({STATION: frame["_station"].where(frame["_station"] != _NULL_STATION, None)})
     for m in MEASURES:
         c, s, f = frame[f"c_{m}"], frame[f"s_{m}"], frame[f"f_{m}"]
-        mean = (s / c.where(c > 0)).astype("float64")
-        out[f"avg_{m}"] = mean.where(~f, np.nan)
+        out[f"avg_{m}"] = (s / c.where(c > 0)).astype("float64")
     for k, v in zip(DAY_KEYS, key[:3]):
         out[k] = int(v)
+    for m in MEASURES:
+        out[f"nan_{m}"] = frame[f"f_{m}"].astype(bool)
     return out
 
 
@@ -153,9 +164,13 @@ def closed_day_averages(stream: DataFrame, close_hours: int = CLOSE_HOURS, bucke
     """Append-mode stream of station-day averages, each emitted once at close."""
     counted = counted_readings(stream, close_hours, watermark=True)
     bucketed = counted.withColumn("bucket", F.pmod(F.hash(F.col(STATION)), F.lit(buckets)))
-    return bucketed.groupBy(*KEYS).applyInPandasWithState(
+    closed = bucketed.groupBy(*KEYS).applyInPandasWithState(
         close_day, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
+    restored = [
+        F.when(F.col(f"nan_{m}"), F.lit(float("nan"))).otherwise(F.col(f"avg_{m}")).alias(f"avg_{m}") for m in MEASURES
+    ]
+    return closed.select(STATION, *restored, *DAY_KEYS)
 
 
 def still_open_days(obs: DataFrame, arrival_clock: dt.datetime, close_hours: int = CLOSE_HOURS) -> DataFrame:

@@ -45,7 +45,7 @@ def _sort_key(row):
         if v is None:
             out.append((0, ""))
         elif isinstance(v, float):
-            out.append((1, f"{round(v, 6):.6f}"))
+            out.append((1, f"{round(v, 6) + 0.0:.6f}"))
         else:
             out.append((2, str(v)))
     return out
