@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from daily_rollup.operators.averages import latest_versions
 from daily_rollup.schema import DAY_KEYS
-from daily_rollup.sources.catalog import table_exists
+from daily_rollup.sources.catalog import insert_overwrite_days, table_exists
 from daily_rollup.workspace import ensure_checkpoint_dir
 
 KEYS = list(DAY_KEYS)
@@ -49,4 +49,4 @@ def upsert_latest(
     touched = incoming.select(*KEYS).union(moved_from).distinct()
     stored = current.join(touched, KEYS, "left_semi")
     merged = latest_versions(stored.unionByName(incoming), key, order).select(*cols).checkpoint()
-    merged.hint("rebalance", *KEYS).write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    insert_overwrite_days(merged.hint("rebalance", *KEYS), table)

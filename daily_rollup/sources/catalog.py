@@ -7,6 +7,8 @@ addressed by name; a location may be given for a new table.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daily_rollup.schema import DAY_KEYS
@@ -38,5 +40,29 @@ def overwrite_table_days(df: DataFrame, table: str, format: str = "parquet", pat
     if not table_exists(spark, table):
         append_partitioned_table(df, table, format=format, path=path)
         return
+    insert_overwrite_days(df, table)
+
+
+@contextmanager
+def _dynamic_partition_overwrite(spark: SparkSession):
+    """Inserts into catalog tables read the overwrite mode from the session,
+    not from writer options; switch it for the duration of one write."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def insert_overwrite_days(df: DataFrame, table: str) -> None:
+    """Replaces, in an existing day-partitioned table, the partitions present
+    in ``df`` (columns matched by name)."""
+    spark = df.sparkSession
     cols = spark.table(table).columns
-    df.select(*cols).write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    with _dynamic_partition_overwrite(spark):
+        df.select(*cols).write.insertInto(table, overwrite=True)
