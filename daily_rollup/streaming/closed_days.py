@@ -33,9 +33,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Hours after the end of a producer day until the day closes.
 CLOSE_HOURS = 48
 
-# Each producer day is spread over this many state keys by a hash of the
-# station name, so one busy day is not folded in a single task.
-DAY_BUCKETS = 4
+# Each producer day can be spread over several state keys by a hash of the
+# station name, so that a day with many stations is folded by several tasks.
+# Rows reach the state function in Arrow chunks and are folded per chunk, so
+# even one busy key never holds its rows in memory at once.
+DAY_BUCKETS = 1
 
 KEYS = [*DAY_KEYS, "bucket"]
 # Per day and bucket: the stations seen, per station the 12 sums, 12 counts
@@ -88,52 +90,49 @@ _N = len(MEASURES)
 _NULL_STATION = "\u0000null"
 
 
-def _unpack(values: tuple) -> pd.DataFrame:
-    """State tuple -> one row per station with sum/count/nan columns."""
-    names = list(values[0])
-    k = len(names)
-    sums = np.asarray(values[2], dtype="float64").reshape(k, _N)
-    counts = np.asarray(values[3], dtype="int64").reshape(k, _N)
-    nans = np.asarray(values[4], dtype=bool).reshape(k, _N)
-    frame = pd.DataFrame({"_station": names})
-    for i, m in enumerate(MEASURES):
-        frame[f"s_{m}"] = sums[:, i]
-        frame[f"c_{m}"] = counts[:, i]
-        frame[f"f_{m}"] = nans[:, i]
-    return frame
+def _fold(names: np.ndarray, sums: np.ndarray, counts: np.ndarray, nans: np.ndarray):
+    """Collapses rows of (station, 12 sums, 12 counts, 12 flags) to one row per station."""
+    uniq, inverse = np.unique(names, return_inverse=True)
+    k = len(uniq)
+    s = np.zeros((k, _N))
+    c = np.zeros((k, _N), dtype="int64")
+    f = np.zeros((k, _N), dtype=bool)
+    np.add.at(s, inverse, sums)
+    np.add.at(c, inverse, counts)
+    np.logical_or.at(f, inverse, nans)
+    return uniq, s, c, f
 
 
-def _pack(frame: pd.DataFrame, close_ms: int) -> tuple:
-    names = frame["_station"].tolist()
-    sums = frame[[f"s_{m}" for m in MEASURES]].to_numpy(dtype="float64").ravel().tolist()
-    counts = frame[[f"c_{m}" for m in MEASURES]].to_numpy(dtype="int64").ravel().tolist()
-    nans = frame[[f"f_{m}" for m in MEASURES]].to_numpy(dtype=bool).ravel().tolist()
-    return (names, _NULL_STATION in names, sums, counts, nans, close_ms)
+def _unpack(values: tuple):
+    names = np.asarray(list(values[0]), dtype=object)
+    k = len(names)
+    return (
+        names,
+        np.asarray(values[2], dtype="float64").reshape(k, _N),
+        np.asarray(values[3], dtype="int64").reshape(k, _N),
+        np.asarray(values[4], dtype=bool).reshape(k, _N),
+    )
 
 
-def _batch_partials(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per-station sums, counts and NaN flags of one batch of rows."""
-    frame = pd.DataFrame({"_station": pdf[STATION].fillna(_NULL_STATION)})
-    for m in MEASURES:
-        v = pdf[m].astype("float64")
-        flag = pdf[f"nan_{m}"].astype(bool)
-        frame[f"s_{m}"] = v.fillna(0.0)
-        frame[f"c_{m}"] = v.notna().astype("int64") + flag.astype("int64")
-        frame[f"f_{m}"] = flag
-    agg = {c: ("max" if c.startswith("f_") else "sum") for c in frame.columns if c != "_station"}
-    return frame.groupby("_station", sort=False).agg(agg).reset_index()
+def _rows_of(pdf: pd.DataFrame):
+    names = pdf[STATION].fillna(_NULL_STATION).to_numpy(dtype=object)
+    values = pdf[list(MEASURES)].to_numpy(dtype="float64")
+    flags = pdf[_NAN_COLS].to_numpy(dtype=bool)
+    present = ~np.isnan(values)
+    return names, np.where(present, values, 0.0), present.astype("int64") + flags, flags
 
 
-def _emit(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-    out = pd.DataFrame({STATION: frame["_station"].where(frame["_station"] != _NULL_STATION, None)})
-    for m in MEASURES:
-        c, s, f = frame[f"c_{m}"], frame[f"s_{m}"], frame[f"f_{m}"]
-        out[f"avg_{m}"] = (s / c.where(c > 0)).astype("float64")
+def _emit(key: tuple, names, sums, counts, nans) -> pd.DataFrame:
+    out = {STATION: [None if n == _NULL_STATION else n for n in names]}
+    with np.errstate(invalid="ignore", divide="ignore"):
+        means = np.where(counts > 0, sums / np.where(counts > 0, counts, 1), np.nan)
+    for i, m in enumerate(MEASURES):
+        out[f"avg_{m}"] = means[:, i]
     for k, v in zip(DAY_KEYS, key[:3]):
-        out[k] = int(v)
-    for m in MEASURES:
-        out[f"nan_{m}"] = frame[f"f_{m}"].astype(bool)
-    return out
+        out[k] = np.full(len(names), int(v), dtype="int32")
+    for i, m in enumerate(MEASURES):
+        out[f"nan_{m}"] = nans[:, i]
+    return pd.DataFrame(out)
 
 
 def close_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -142,19 +141,26 @@ def close_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     if state.hasTimedOut:
         values = state.get
         state.remove()
-        yield _emit(key, _unpack(values))
+        yield _emit(key, *_unpack(values))
         return
     parts = [_unpack(state.get)] if state.exists else []
     close_ms = int(state.get[-1]) if state.exists else 0
     for pdf in batches:
         if pdf.empty:
             continue
-        parts.append(_batch_partials(pdf))
+        parts.append(_rows_of(pdf))
         close_ms = int(pdf["close_ms"].iloc[0])
-    merged = pd.concat(parts, ignore_index=True)
-    agg = {c: ("max" if c.startswith("f_") else "sum") for c in merged.columns if c != "_station"}
-    merged = merged.groupby("_station", sort=False).agg(agg).reset_index()
-    state.update(_pack(merged, close_ms))
+    names, sums, counts, nans = _fold(*(np.concatenate(p) for p in zip(*parts)))
+    state.update(
+        (
+            names.tolist(),
+            _NULL_STATION in set(names.tolist()),
+            sums.ravel().tolist(),
+            counts.ravel().tolist(),
+            nans.ravel().tolist(),
+            close_ms,
+        )
+    )
     state.setTimeoutTimestamp(close_ms)
     return
     yield
