@@ -13,6 +13,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daily_rollup.schema import DAY_KEYS
+
 MARKER = "_SUCCESS"
 
 
@@ -81,7 +83,8 @@ def write_days_parquet(df: DataFrame, root: str, compression: str = "none") -> N
     ``year, month, day`` columns), in one job. Markers are written separately,
     after the job commits, by :func:`write_marker`."""
     (
-        df.write.mode("overwrite")
+        df.repartition(*DAY_KEYS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)
         .partitionBy("year", "month", "day")

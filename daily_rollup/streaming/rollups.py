@@ -62,13 +62,39 @@ def hourly_station_averages_stream(stream: DataFrame) -> DataFrame:
     )
 
 
-def sliding_24h_temp_stream(stream: DataFrame) -> DataFrame:
-    """24-hour windows of valid temperatures starting at every whole hour."""
+def hourly_temp_sums_stream(stream: DataFrame) -> DataFrame:
+    """Per station and clock hour: sum and count of valid temperatures.
+
+    The state of the sliding 24-hour mean: a reading updates one hourly
+    bucket instead of 24 overlapping windows.
+    """
     return (
         stream.where(F.col("station_id").isNotNull() & valid_temp())
-        .groupBy("station_id", F.window("obs_time", "24 hours", "1 hour"))
-        .agg(F.avg("temp").alias("mean_temp"), F.count(F.lit(1)).alias("readings"))
-        .select("station_id", F.col("window.start").alias("window_start"), "mean_temp", "readings")
+        .groupBy("station_id", F.window("obs_time", "1 hour").alias("w"))
+        .agg(F.sum("temp").alias("sum_temp"), F.count(F.lit(1)).alias("readings"))
+        .select("station_id", F.col("w.start").alias("hour_start"), "sum_temp", "readings")
+    )
+
+
+def sliding_24h_from_hours(hours: DataFrame, window_hours: int = 24) -> DataFrame:
+    """24-hour windows starting at every whole hour, from hourly sums: each
+    hourly bucket belongs to the ``window_hours`` windows that start at or up
+    to ``window_hours - 1`` hours before it. Works on hourly aggregates, so
+    the fan-out is 24 per station-hour, not per reading."""
+    starts = hours.select(
+        "station_id",
+        "sum_temp",
+        "readings",
+        F.explode(
+            F.sequence(
+                F.col("hour_start") - F.make_interval(hours=F.lit(window_hours - 1)),
+                F.col("hour_start"),
+                F.expr("INTERVAL 1 HOUR"),
+            )
+        ).alias("window_start"),
+    )
+    return starts.groupBy("station_id", "window_start").agg(
+        (F.sum("sum_temp") / F.sum("readings")).alias("mean_temp"), F.sum("readings").alias("readings")
     )
 
 
@@ -118,7 +144,7 @@ HOURLY_SCHEMA = _schema(
     ("station_id", _LONG), ("window_start", _TS), ("readings", _LONG), ("avg_temp", _DOUBLE),
     ("avg_humidity", _DOUBLE), ("avg_wind_speed", _DOUBLE), ("avg_rain", _DOUBLE),
 )
-SLIDING_SCHEMA = _schema(("station_id", _LONG), ("window_start", _TS), ("mean_temp", _DOUBLE), ("readings", _LONG))
+HOUR_SUMS_SCHEMA = _schema(("station_id", _LONG), ("hour_start", _TS), ("sum_temp", _DOUBLE), ("readings", _LONG))
 LATE_SCHEMA = _schema(("year", _INT), ("month", _INT), ("day", _INT), ("late_rows", _LONG), ("last_loaded_at", _TS))
 SESSION_SCHEMA = _schema(("station_id", _LONG), ("session_start", _TS), ("session_end", _TS), ("readings", _LONG))
 
@@ -138,7 +164,8 @@ def run_hourly_station_averages(spark: SparkSession, stream: DataFrame, root: st
 
 
 def run_sliding_24h_temp(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    return _run_update(spark, sliding_24h_temp_stream(stream), root, ["station_id", "window_start"], SLIDING_SCHEMA)
+    hours = _run_update(spark, hourly_temp_sums_stream(stream), root, ["station_id", "hour_start"], HOUR_SUMS_SCHEMA)
+    return sliding_24h_from_hours(hours)
 
 
 def run_late_readings(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
