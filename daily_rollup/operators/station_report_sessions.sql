@@ -6,8 +6,9 @@ WITH gaps AS (
          THEN 1 ELSE 0 END AS new_session
   FROM observations WHERE station_id IS NOT NULL
 ), numbered AS (
+  -- RANGE frame: readings with the same time share a session number.
   SELECT *, SUM(new_session) OVER (PARTITION BY station_id ORDER BY obs_time
-    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
   FROM gaps
 )
 SELECT station_id, MIN(obs_time) AS session_start, MAX(obs_time) AS session_end, COUNT(*) AS readings
