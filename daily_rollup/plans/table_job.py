@@ -76,8 +76,15 @@ class TableRun:
     rejected: DataFrame | None = None
 
 
+# Largest day list joined by broadcast; longer lists are shuffled instead.
+MAX_BROADCAST_DAYS = 100_000
+
+
 def _days_frame(spark: SparkSession, days: list[dt.date]) -> DataFrame:
-    return spark.createDataFrame([(d.year, d.month, d.day) for d in days], "year int, month int, day int")
+    """A day list (one row per calendar day, so bounded by the calendar) as a
+    join side, broadcast when it is within :data:`MAX_BROADCAST_DAYS`."""
+    frame = spark.createDataFrame([(d.year, d.month, d.day) for d in days], "year int, month int, day int")
+    return F.broadcast(frame) if len(days) <= MAX_BROADCAST_DAYS else frame
 
 
 def _collect_days(df: DataFrame) -> list[dt.date]:
@@ -111,7 +118,7 @@ def backfill_table(
     run = TableRun(requested=wanted, skipped=[d for d in wanted if d in held])
     run.rejected = parsed.where(~F.col("valid")).select("request_id", "date_arg")
     if pending:
-        todo = source.join(F.broadcast(_days_frame(spark, pending)), KEYS, "left_semi")
+        todo = source.join(_days_frame(spark, pending), KEYS, "left_semi")
         append_partitioned_table(avg_by_station_day(todo), target_table, format=format, path=path)
         now_held = set(_collect_days(list_day_partitions(spark, target_table)))
         run.appended = [d for d in pending if d in now_held]
@@ -122,7 +129,7 @@ def read_table_days(spark: SparkSession, table: str, days: list[dt.date]) -> Dat
     """The destination's rows of ``days`` in the 16-column layout."""
     if not days or not table_exists(spark, table):
         return spark.createDataFrame([], TABLE_AVERAGE_SCHEMA)
-    rows = spark.table(table).join(F.broadcast(_days_frame(spark, days)), KEYS, "left_semi")
+    rows = spark.table(table).join(_days_frame(spark, days), KEYS, "left_semi")
     return rows.select(*TABLE_AVERAGE_SCHEMA.fieldNames())
 
 
@@ -143,6 +150,6 @@ def restate_late_days(
     stale = stale_published_days(listing, obs).where(F.col("target") == TARGET_TABLE)
     days = _collect_days(stale)
     if days:
-        fresh = avg_by_station_day(obs.join(F.broadcast(_days_frame(spark, days)), KEYS, "left_semi"))
+        fresh = avg_by_station_day(obs.join(_days_frame(spark, days), KEYS, "left_semi"))
         overwrite_table_days(fresh, target_table, format=format, path=path)
     return days
