@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daily_rollup.schema import DAY_KEYS
 
 
 def _col(c: Column | str) -> Column:
@@ -34,19 +33,17 @@ def parse_date_arg(arg: Column | str) -> Column:
     return F.when(shaped & (F.year(parsed) >= 1), parsed)
 
 
-def with_partition_keys(df: DataFrame, arg: str, prefix: str = "") -> DataFrame:
-    """Adds integer ``year, month, day`` parsed from a date-argument column.
-
-    Invalid arguments get NULL parts and ``valid = false``.
-    """
-    d = parse_date_arg(arg)
+def derive_partition_keys(df: DataFrame, date_col: str) -> DataFrame:
+    """Adds ``valid`` and integer ``year, month, day`` parsed from a column of
+    ``YYYYMMDD`` arguments; invalid arguments get NULL parts."""
+    d = parse_date_arg(date_col)
     return (
-        df.withColumn(f"{prefix}_parsed", d)
-        .withColumn(f"{prefix}valid", F.col(f"{prefix}_parsed").isNotNull())
-        .withColumn(f"{prefix}year", F.year(f"{prefix}_parsed").cast("int"))
-        .withColumn(f"{prefix}month", F.month(f"{prefix}_parsed").cast("int"))
-        .withColumn(f"{prefix}day", F.dayofmonth(f"{prefix}_parsed").cast("int"))
-        .drop(f"{prefix}_parsed")
+        df.withColumn("_parsed", d)
+        .withColumn("valid", F.col("_parsed").isNotNull())
+        .withColumn("year", F.year("_parsed").cast("int"))
+        .withColumn("month", F.month("_parsed").cast("int"))
+        .withColumn("day", F.dayofmonth("_parsed").cast("int"))
+        .drop("_parsed")
     )
 
 
@@ -92,5 +89,3 @@ def day_filter(day: dt.date) -> Column:
     """The three integer equalities that select one producer day (pushed to the scan)."""
     return (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
 
-
-KEYS = list(DAY_KEYS)

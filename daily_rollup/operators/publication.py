@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daily_rollup.functions.dates import calendar_days, parse_date_arg
+from daily_rollup.functions.dates import calendar_days, derive_partition_keys
 from daily_rollup.schema import DAY_KEYS, TARGET_FILE, TARGET_TABLE
 
 KEYS = list(DAY_KEYS)
@@ -48,15 +48,7 @@ def half_written_days(listing: DataFrame) -> DataFrame:
 
 def requested_days(requests: DataFrame) -> DataFrame:
     """Requests with their parsed day: adds ``valid`` and integer ``year, month, day``."""
-    d = parse_date_arg("date_arg")
-    return (
-        requests.withColumn("_d", d)
-        .withColumn("valid", F.col("_d").isNotNull())
-        .withColumn("year", F.year("_d").cast("int"))
-        .withColumn("month", F.month("_d").cast("int"))
-        .withColumn("day", F.dayofmonth("_d").cast("int"))
-        .drop("_d")
-    )
+    return derive_partition_keys(requests, "date_arg")
 
 
 def valid_requested_days(requests: DataFrame) -> DataFrame:

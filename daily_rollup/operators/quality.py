@@ -190,7 +190,8 @@ def station_operating_days(stations: DataFrame, start: dt.date, end: dt.date) ->
 def missing_station_days(obs: DataFrame, stations: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Days on which a registered, operating station sent no reading at all."""
     expected = station_operating_days(stations, start, end)
-    seen = obs.where(F.col("station_id").isNotNull()).select("station_id", *KEYS).distinct()
+    in_period = F.col("year").between(start.year, end.year) & day_date().between(F.lit(start), F.lit(end))
+    seen = obs.where(F.col("station_id").isNotNull() & in_period).select("station_id", *KEYS).distinct()
     return expected.join(seen, ["station_id", *KEYS], "left_anti").select("station_id", STATION, *KEYS)
 
 

@@ -15,7 +15,6 @@ still reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daily_rollup.operators.averages import latest_versions
 from daily_rollup.schema import DAY_KEYS
