@@ -19,23 +19,34 @@ from pyspark.sql import functions as F
 SESSION_GAP_HOURS = 3
 
 
-def report_sessions(obs: DataFrame, gap_hours: int = SESSION_GAP_HOURS, key: str = "station_id") -> DataFrame:
-    if gap_hours < 1:
-        raise ValueError("gap_hours must be at least one hour")
-    buckets = (
+def hour_summaries(obs: DataFrame, key: str = "station_id") -> DataFrame:
+    """Per key and clock hour: first and last reading time and the count."""
+    return (
         obs.where(F.col(key).isNotNull())
-        .groupBy(key, F.date_trunc("hour", "obs_time").alias("_hour"))
-        .agg(F.min("obs_time").alias("_first"), F.max("obs_time").alias("_last"), F.count(F.lit(1)).alias("_n"))
+        .groupBy(key, F.date_trunc("hour", "obs_time").alias("hour_start"))
+        .agg(F.min("obs_time").alias("first_obs"), F.max("obs_time").alias("last_obs"), F.count(F.lit(1)).alias("readings"))
     )
-    w = Window.partitionBy(key).orderBy("_hour")
-    prev_last = F.lag("_last").over(w)
+
+
+def sessions_from_hours(hours: DataFrame, gap_hours: int = SESSION_GAP_HOURS, key: str = "station_id") -> DataFrame:
+    """Sessions from hour summaries: a bucket whose first reading comes more
+    than the gap after the previous bucket's last reading starts a session."""
+    if gap_hours < 1:
+        raise ValueError("gap_hours must be at least one hour")
+    w = Window.partitionBy(key).orderBy("hour_start")
+    prev_last = F.lag("last_obs").over(w)
     gap = F.make_interval(hours=F.lit(gap_hours))
-    starts = buckets.withColumn(
-        "_new", F.when(prev_last.isNull() | (F.col("_first") > prev_last + gap), 1).otherwise(0)
+    starts = hours.withColumn(
+        "_new", F.when(prev_last.isNull() | (F.col("first_obs") > prev_last + gap), 1).otherwise(0)
     )
     numbered = starts.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy(key, "_session").agg(
-        F.min("_first").alias("session_start"),
-        F.max("_last").alias("session_end"),
-        F.sum("_n").alias("readings"),
+        F.min("first_obs").alias("session_start"),
+        F.max("last_obs").alias("session_end"),
+        F.sum("readings").alias("readings"),
     ).drop("_session")
+
+
+def report_sessions(obs: DataFrame, gap_hours: int = SESSION_GAP_HOURS, key: str = "station_id") -> DataFrame:
+    """Sessions of each station's readings split by gaps over ``gap_hours``."""
+    return sessions_from_hours(hour_summaries(obs, key), gap_hours, key)

@@ -2,9 +2,10 @@
 
 Sources are any streaming DataFrame with the observations layout (a folder
 of Parquet files that loggers drop, or a message bus decoded upstream).
-Results are kept exactly once: aggregations in update or complete mode write
-each micro-batch to its own folder through ``foreachBatch`` (a replayed batch
+Results are kept exactly once: aggregations in update mode write each
+micro-batch to its own folder through ``foreachBatch`` (a replayed batch
 overwrites its own folder), and the current result is read back from those
-folders; append-mode outputs go to Spark's file sink, whose commit log skips
-batches already written.
+folders. Overlapping windows and sessions keep small per-station-hour state
+and are derived from it when read, so no state grows with the raw readings
+of a busy station.
 """

@@ -14,16 +14,15 @@ from pyspark.sql import types as T
 
 from daily_rollup.functions.measures import avg_columns, valid_temp
 from daily_rollup.operators.averages import avg_by_station_day
+from daily_rollup.operators.sessions import sessions_from_hours
 from daily_rollup.functions.dates import day_close
 from daily_rollup.schema import DAY_KEYS, OBSERVATION_SCHEMA, STATION, TABLE_AVERAGE_SCHEMA
 from daily_rollup.streaming import closed_days
 from daily_rollup.sources.day_folders import path_exists
-from daily_rollup.streaming.sinks import BatchFolders, read_all, read_latest_by_key, read_newest_batch, run_to_end
+from daily_rollup.streaming.sinks import BatchFolders, read_all, read_latest_by_key, run_to_end
 
 KEYS = list(DAY_KEYS)
 
-# Gap in reading time that starts a new reporting session.
-SESSION_GAP = "3 hours"
 # Readings arriving later than this after their day ends are late.
 LATE_AFTER_HOURS = 48
 
@@ -121,18 +120,19 @@ def first_versions_stream(stream: DataFrame, key: str = "obs_id", order: str = "
     return firsts.where(F.col("_first_batch") == F.current_timestamp()).select("_row.*")
 
 
-def report_sessions_stream(stream: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Reporting sessions per station: readings more than ``gap`` apart split
-    sessions (complete mode keeps every session current)."""
+def hour_summaries_stream(stream: DataFrame) -> DataFrame:
+    """Per station and clock hour: first and last reading time and count.
+
+    The state behind reporting sessions: one small row per station-hour, kept
+    current in update mode however late a reading arrives. Sessions are
+    derived from it when read (:func:`sessions.sessions_from_hours`), so no
+    task ever sorts a station's raw readings.
+    """
     return (
         stream.where(F.col("station_id").isNotNull())
-        .groupBy("station_id", F.session_window("obs_time", gap))
-        .agg(
-            F.min("obs_time").alias("session_start"),
-            F.max("obs_time").alias("session_end"),
-            F.count(F.lit(1)).alias("readings"),
-        )
-        .select("station_id", "session_start", "session_end", "readings")
+        .groupBy("station_id", F.window("obs_time", "1 hour").alias("w"))
+        .agg(F.min("obs_time").alias("first_obs"), F.max("obs_time").alias("last_obs"), F.count(F.lit(1)).alias("readings"))
+        .select("station_id", F.col("w.start").alias("hour_start"), "first_obs", "last_obs", "readings")
     )
 
 
@@ -146,7 +146,9 @@ HOURLY_SCHEMA = _schema(
 )
 HOUR_SUMS_SCHEMA = _schema(("station_id", _LONG), ("hour_start", _TS), ("sum_temp", _DOUBLE), ("readings", _LONG))
 LATE_SCHEMA = _schema(("year", _INT), ("month", _INT), ("day", _INT), ("late_rows", _LONG), ("last_loaded_at", _TS))
-SESSION_SCHEMA = _schema(("station_id", _LONG), ("session_start", _TS), ("session_end", _TS), ("readings", _LONG))
+HOUR_SPANS_SCHEMA = _schema(
+    ("station_id", _LONG), ("hour_start", _TS), ("first_obs", _TS), ("last_obs", _TS), ("readings", _LONG)
+)
 
 
 def _run_update(spark: SparkSession, result: DataFrame, root: str, keys, schema) -> DataFrame:
@@ -179,9 +181,10 @@ def run_first_versions(spark: SparkSession, stream: DataFrame, root: str) -> Dat
 
 
 def run_report_sessions(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    writer = report_sessions_stream(stream).writeStream.outputMode("complete").foreachBatch(BatchFolders(f"{root}/out"))
-    run_to_end(writer, f"{root}/checkpoint")
-    return read_newest_batch(spark, f"{root}/out", SESSION_SCHEMA)
+    hours = _run_update(
+        spark, hour_summaries_stream(stream), root, ["station_id", "hour_start"], HOUR_SPANS_SCHEMA
+    )
+    return sessions_from_hours(hours)
 
 
 def run_closed_day_averages(

@@ -7,8 +7,6 @@ replaces its own earlier attempt and nothing is counted twice.
 * For update-mode aggregations each folder holds the keys changed in that
   batch; the current result is the newest row per key
   (:func:`read_latest_by_key`, a partial ``max_by`` aggregate).
-* For complete-mode aggregations each folder holds the whole result; the
-  current result is the newest folder (:func:`read_newest_batch`).
 * For append-only outputs every folder holds new rows (:func:`read_all`).
 """
 
@@ -54,9 +52,3 @@ def read_latest_by_key(spark: SparkSession, root: str, keys: Sequence[str], sche
     df = _read(spark, root, schema)
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_row"))
     return latest.select("_row.*")
-
-
-def read_newest_batch(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    df = _read(spark, root, schema)
-    newest = df.agg(F.max("batch_id").alias("_newest"))
-    return df.join(newest, F.col("batch_id") == F.col("_newest"), "left_semi").select(*schema.fieldNames())
