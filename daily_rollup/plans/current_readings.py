@@ -48,4 +48,4 @@ def upsert_latest(
     touched = incoming.select(*KEYS).union(moved_from).distinct()
     stored = current.join(touched, KEYS, "left_semi")
     merged = latest_versions(stored.unionByName(incoming), key, order).select(*cols).checkpoint()
-    insert_overwrite_days(merged.hint("rebalance", *KEYS), table)
+    insert_overwrite_days(merged, table)

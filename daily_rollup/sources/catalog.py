@@ -26,8 +26,11 @@ def append_partitioned_table(
     df: DataFrame, table: str, format: str = "parquet", path: str | None = None
 ) -> None:
     """Appends ``df`` to a table partitioned by ``year, month, day``, matching
-    columns by name; the first append creates the table (at ``path`` if given)."""
-    writer = df.write.format(format).mode("append").partitionBy(*DAY_KEYS)
+    columns by name; the first append creates the table (at ``path`` if given).
+
+    The ``rebalance`` hint gathers each day into as few tasks as its size
+    needs (adaptive execution splits a large day), so a day gets few files."""
+    writer = df.hint("rebalance", *DAY_KEYS).write.format(format).mode("append").partitionBy(*DAY_KEYS)
     if path and not table_exists(df.sparkSession, table):
         writer = writer.option("path", path)
     writer.saveAsTable(table)
@@ -65,4 +68,4 @@ def insert_overwrite_days(df: DataFrame, table: str) -> None:
     spark = df.sparkSession
     cols = spark.table(table).columns
     with _dynamic_partition_overwrite(spark):
-        df.select(*cols).write.insertInto(table, overwrite=True)
+        df.select(*cols).hint("rebalance", *DAY_KEYS).write.insertInto(table, overwrite=True)

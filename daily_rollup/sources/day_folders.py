@@ -83,7 +83,7 @@ def write_days_parquet(df: DataFrame, root: str, compression: str = "none") -> N
     ``year, month, day`` columns), in one job. Markers are written separately,
     after the job commits, by :func:`write_marker`."""
     (
-        df.repartition(*DAY_KEYS)
+        df.hint("rebalance", *DAY_KEYS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)
