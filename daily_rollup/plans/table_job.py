@@ -21,21 +21,11 @@ from daily_rollup.operators.averages import avg_by_station_day, filter_day
 from daily_rollup.operators.publication import list_published_days, requested_days, stale_published_days
 from daily_rollup.plans.file_job import listed_as_published
 from daily_rollup.schema import DAY_KEYS, TABLE_AVERAGE_SCHEMA, TARGET_TABLE
-from daily_rollup.sources.catalog import append_partitioned_table, overwrite_table_days, table_exists
+from daily_rollup.sources.catalog import append_partitioned_table, list_day_partitions, overwrite_table_days, table_exists
 
 KEYS = list(DAY_KEYS)
 
 
-def list_day_partitions(spark: SparkSession, table: str) -> DataFrame:
-    """Distinct days a table holds (empty when the table does not exist).
-
-    ``distinct`` rather than ``SHOW PARTITIONS``: the latter also lists
-    registered partitions that hold no rows."""
-    if not table_exists(spark, table):
-        return spark.createDataFrame([], "year int, month int, day int")
-    return spark.table(table).select(*KEYS).distinct()
-
-
 def table_holds_day(spark: SparkSession, table: str, day: dt.date) -> bool:
     if not table_exists(spark, table):
         return False

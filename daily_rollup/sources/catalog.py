@@ -22,6 +22,17 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+def list_day_partitions(spark: SparkSession, table: str) -> DataFrame:
+    """Distinct days a table holds (empty when the table does not exist).
+
+    ``distinct`` rather than ``SHOW PARTITIONS``: the latter also lists
+    registered partitions that hold no rows. Only the three key columns are
+    read, and partition columns come from the folder names."""
+    if not table_exists(spark, table):
+        return spark.createDataFrame([], "year int, month int, day int")
+    return spark.table(table).select(*DAY_KEYS).distinct()
+
+
 def append_partitioned_table(
     df: DataFrame, table: str, format: str = "parquet", path: str | None = None
 ) -> None:
