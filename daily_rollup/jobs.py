@@ -287,13 +287,22 @@ def publish_day_files(spark: SparkSession, data_dir: str, date_arg: str = DEFAUL
     return spark.createDataFrame([], FILE_AVERAGE_SCHEMA)
 
 
+def _days_of(obs: DataFrame, days: DataFrame) -> DataFrame:
+    """Readings of the given days only (the day list is calendar-bounded and broadcast)."""
+    return obs.join(F.broadcast(days.select("year", "month", "day").distinct()), ["year", "month", "day"], "left_semi")
+
+
 def backfill_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lays out the readings of the requested days as day folders, then runs
+    the file backfill into a fresh target with ``published_days`` as its listing."""
     root = fresh_dir(spark, "backfill-files")
     source_root, target_root = f"{root}/source", f"{root}/target"
-    file_job.ingest_observations_by_day(_obs(spark, data_dir), source_root)
+    requests = tables.date_requests(spark, data_dir)
+    requested = publication.valid_requested_days(requests).where(F.col("job") == "file")
+    file_job.ingest_observations_by_day(_days_of(_obs(spark, data_dir), requested), source_root)
     run = file_job.backfill_files(
         spark,
-        tables.date_requests(spark, data_dir),
+        requests,
         source_root,
         target_root,
         listing=tables.published_days(spark, data_dir),
@@ -302,10 +311,13 @@ def backfill_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_half_written_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lays out the readings of the half-written days as day folders, then
+    republishes those days into a fresh target."""
     root = fresh_dir(spark, "repair-files")
     source_root, target_root = f"{root}/source", f"{root}/target"
-    file_job.ingest_observations_by_day(_obs(spark, data_dir), source_root)
-    run = file_job.repair_half_written_days(spark, tables.published_days(spark, data_dir), source_root, target_root)
+    listing = tables.published_days(spark, data_dir)
+    file_job.ingest_observations_by_day(_days_of(_obs(spark, data_dir), publication.half_written_days(listing)), source_root)
+    run = file_job.repair_half_written_days(spark, listing, source_root, target_root)
     return file_job.read_published_days(spark, target_root, run.published)
 
 
