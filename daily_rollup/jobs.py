@@ -369,10 +369,10 @@ def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations table as a stream: a folder of files as it is, a single
+    file through a one-file pattern."""
     path = tables.table_path(data_dir, tables.OBSERVATIONS)
-    fs_jvm = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    is_dir = fs_jvm.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(fs_jvm).isDirectory()
-    return observation_stream(spark, path if is_dir else file_as_stream_path(path))
+    return observation_stream(spark, path if day_folders.is_directory(spark, path) else file_as_stream_path(path))
 
 
 def stream_station_day_averages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def marker_exists(spark: SparkSession, root: str, day: dt.date) -> bool:
     """True when the day's output folder holds its completion marker."""
     return path_exists(spark, f"{day_path(root, day)}/{MARKER}")
