@@ -65,8 +65,8 @@ def day_date(year: str = "year", month: str = "month", day: str = "day") -> Colu
 
 def day_close(hours_after_end: int, year: str = "year", month: str = "month", day: str = "day") -> Column:
     """Midnight ending the producer's day, plus ``hours_after_end`` hours, as TIMESTAMP_NTZ."""
-    end = F.date_add(day_date(year, month, day), 1)
-    return F.to_timestamp_ntz(F.date_format(end, "yyyy-MM-dd")) + F.make_interval(hours=F.lit(hours_after_end))
+    end = F.date_add(day_date(year, month, day), 1).cast("timestamp_ntz")
+    return end + F.make_interval(hours=F.lit(hours_after_end))
 
 
 def day_parts(date_col: Column) -> list[Column]:
