@@ -5,7 +5,9 @@ a later ``loaded_at``. The table keeps, per id, the version with the greatest
 ``loaded_at``; an older version never replaces a newer one, so applying the
 same rows twice changes nothing.
 
-The table is partitioned by the producer's day. An upsert rewrites only the
+For Iceberg and Delta tables the upsert is a ``MERGE INTO`` (the format
+rewrites only the files holding matched ids). For plain Parquet tables, the
+table is partitioned by the producer's day and an upsert rewrites only the
 days that the incoming rows touch (plus the days where those ids were stored
 before), through dynamic partition overwrite; the merged rows are
 checkpointed first, because a table cannot be overwritten from a plan that
@@ -24,6 +26,22 @@ from daily_rollup.workspace import ensure_checkpoint_dir
 KEYS = list(DAY_KEYS)
 
 
+# Table formats with row-level MERGE; there the upsert is one MERGE statement.
+MERGE_FORMATS = frozenset({"iceberg", "delta"})
+
+
+def merge_latest(incoming: DataFrame, table: str, key: str = "obs_id", order: str = "loaded_at") -> None:
+    """Upsert through ``MERGE INTO``: a stored row is replaced only by a newer
+    version, and new ids are inserted. ``incoming`` holds one row per id."""
+    view = f"incoming_{key}_versions"
+    incoming.createOrReplaceTempView(view)
+    incoming.sparkSession.sql(
+        f"MERGE INTO {table} AS t USING {view} AS s ON t.{key} = s.{key} "
+        f"WHEN MATCHED AND s.{order} > t.{order} THEN UPDATE SET * "
+        "WHEN NOT MATCHED THEN INSERT *"
+    )
+
+
 def upsert_latest(
     spark: SparkSession,
     updates: DataFrame,
@@ -34,6 +52,9 @@ def upsert_latest(
     path: str | None = None,
 ) -> None:
     incoming = latest_versions(updates, key, order)
+    if format in MERGE_FORMATS and table_exists(spark, table):
+        merge_latest(incoming, table, key, order)
+        return
     if not table_exists(spark, table):
         writer = incoming.hint("rebalance", *KEYS).write.format(format).mode("append").partitionBy(*KEYS)
         if path:
