@@ -43,3 +43,16 @@ def test_publication_joins_use_small_sides(spark, sf0001):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in final or "BroadcastExchange" in final
+
+
+def test_day_filter_prunes_partitions_of_a_day_partitioned_layout(spark, sf0001, scratch):
+    from daily_rollup.plans.file_job import ingest_observations_by_day
+
+    ingest_observations_by_day(observations(spark, sf0001), scratch)
+    df = station_averages_for_day(spark.read.parquet(scratch), dt.date(2024, 1, 15))
+    plan = _plan(df)
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "PartitionFilters: [isnotnull(year" in scan and "(year" in scan and "= 2024)" in scan and "= 15)" in scan
+    df.collect()
+    files = df._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in files
