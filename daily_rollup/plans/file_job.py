@@ -25,7 +25,6 @@ from daily_rollup.operators.averages import avg_by_station, avg_by_station_day,
 from daily_rollup.operators.publication import half_written_days, list_published_days, requested_days
 from daily_rollup.schema import DAY_KEYS, FILE_AVERAGE_SCHEMA, TABLE_AVERAGE_SCHEMA, TARGET_FILE
 from daily_rollup.sources import day_folders
-from daily_rollup.workspace import ensure_checkpoint_dir
 
 KEYS = list(DAY_KEYS)
 
@@ -104,27 +103,28 @@ def publish_days_files(
 ) -> FilesRun:
     """Publishes many days in one Spark job.
 
-    Days with a marker are skipped. The remaining days' input folders are read
-    together (only those folders), averaged in one aggregation and written
+    Days with a marker are skipped (one glob listing finds every marker). The
+    remaining days' input folders are read together (only those folders),
+    averaged in one aggregation and written
     with dynamic partition overwrite, which replaces exactly the written
     days' folders. Markers follow once the write has committed, so a stop at
     any point leaves unmarked days that the next run redoes. Days without
     input are reported and their folders left as they are.
     """
     run = FilesRun()
-    todo = []
-    for d in sorted(set(days)):
-        (run.skipped if day_folders.marker_exists(spark, target_root, d) else todo).append(d)
-    present = [d for d in todo if day_folders.path_exists(spark, day_folders.day_path(source_root, d))]
+    wanted = sorted(set(days))
+    marked = day_folders.marked_days(spark, target_root) if wanted else set()
+    run.skipped = [d for d in wanted if d in marked]
+    todo = [d for d in wanted if d not in marked]
+    available = day_folders.present_days(spark, source_root) if todo else set()
+    present = [d for d in todo if d in available]
     if present:
-        ensure_checkpoint_dir(spark)
         src = day_folders.scan_days_parquet(spark, source_root, present)
-        averages = avg_by_station_day(src).checkpoint()
-        written = {
-            dt.date(r["year"], r["month"], r["day"]) for r in averages.select(*KEYS).distinct().collect()
-        }
+        # Days with at least one reading: only the partition columns are
+        # selected, so this reads no measure column.
+        written = set(_collect_days(src.select(*KEYS)))
         if written:
-            day_folders.write_days_parquet(averages, target_root, compression)
+            day_folders.write_days_parquet(avg_by_station_day(src), target_root, compression)
             for d in sorted(written):
                 day_folders.write_marker(spark, target_root, d)
         run.published = sorted(written)

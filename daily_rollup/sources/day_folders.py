@@ -49,9 +49,33 @@ def write_marker(spark: SparkSession, root: str, day: dt.date) -> None:
     fs.create(p, True).close()
 
 
-def marked_days(spark: SparkSession, root: str, days: Iterable[dt.date]) -> list[dt.date]:
-    """The subset of ``days`` whose output folder is complete."""
-    return [d for d in days if marker_exists(spark, root, d)]
+def _glob_days(spark: SparkSession, pattern: str, levels_up: int) -> set[dt.date]:
+    """Days named by the ``year=/month=/day=`` folders that a glob matches
+    (``levels_up`` is how far the matched entry sits below the day folder)."""
+    fs, p = _fs_path(spark, pattern)
+    found = fs.globStatus(p)
+    days: set[dt.date] = set()
+    for status in found or []:
+        path = status.getPath()
+        for _ in range(levels_up):
+            path = path.getParent()
+        d, m, y = path.getName(), path.getParent().getName(), path.getParent().getParent().getName()
+        try:
+            days.add(dt.date(int(y.split("=", 1)[1]), int(m.split("=", 1)[1]), int(d.split("=", 1)[1])))
+        except (IndexError, ValueError):
+            continue
+    return days
+
+
+def marked_days(spark: SparkSession, root: str) -> set[dt.date]:
+    """Every day under ``root`` whose folder holds its completion marker, in
+    one glob listing rather than one request per day."""
+    return _glob_days(spark, f"{root.rstrip('/')}/year=*/month=*/day=*/{MARKER}", 1)
+
+
+def present_days(spark: SparkSession, root: str) -> set[dt.date]:
+    """Every day that has a folder under ``root``, in one glob listing."""
+    return _glob_days(spark, f"{root.rstrip('/')}/year=*/month=*/day=*", 0)
 
 
 def scan_day_parquet(spark: SparkSession, root: str, day: dt.date, file_name: str | None = None) -> DataFrame:
@@ -68,13 +92,11 @@ def scan_day_parquet(spark: SparkSession, root: str, day: dt.date, file_name: st
 
 def scan_days_parquet(spark: SparkSession, root: str, days: Iterable[dt.date]) -> DataFrame:
     """Several days' readings with their ``year, month, day`` columns, reading
-    only those days' folders. Days without a folder are skipped."""
+    only those days' folders (which must exist; see :func:`present_days`)."""
     paths = [day_path(root, d) for d in days]
-    paths = [p for p in paths if path_exists(spark, p)]
-    reader = spark.read.option("basePath", root)
     if not paths:
         raise FileNotFoundError(f"no day folders under {root}")
-    return reader.parquet(*paths)
+    return spark.read.option("basePath", root).parquet(*paths)
 
 
 def write_day_parquet(df: DataFrame, root: str, day: dt.date, compression: str = "none") -> None:
