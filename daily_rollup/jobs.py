@@ -33,6 +33,7 @@ REPORT_END = dt.date(2024, 12, 31)
 
 
 def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations table of ``data_dir``."""
     return tables.observations(spark, data_dir)
 
 
@@ -40,46 +41,57 @@ def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_averages_for_day(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
+    """Per-station means of one producer day, as the file job computes them (13 columns)."""
     return averages.station_averages_for_day(_obs(spark, data_dir), day)
 
 
 def station_day_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-station, per-day means over all readings, as the table job publishes them (16 columns)."""
     return averages.avg_by_station_day(_obs(spark, data_dir))
 
 
 def preview_day_averages(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY, n: int = 20) -> DataFrame:
+    """The first ``n`` station means of a day by name, NULL first."""
     return views.preview_rows(averages.station_averages_for_day(_obs(spark, data_dir), day), n, [STATION])
 
 
 def station_id_day_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-day means keyed by station number, so that name spellings cannot split a station."""
     return averages.station_id_day_averages(_obs(spark, data_dir))
 
 
 def station_month_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-station monthly means with reading counts."""
     return averages.station_month_averages(_obs(spark, data_dir))
 
 
 def station_week_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-station means by ISO-8601 week of the producer day."""
     return averages.station_week_averages(_obs(spark, data_dir))
 
 
 def station_obs_date_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-station means by calendar date of the reading time."""
     return averages.station_obs_date_averages(_obs(spark, data_dir))
 
 
 def daily_all_station_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network-wide means per producer day; busy stations weigh more."""
     return averages.daily_all_station_averages(_obs(spark, data_dir))
 
 
 def province_day_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Means per forecast region and day over readings of registered stations."""
     return averages.province_day_averages(_obs(spark, data_dir), tables.stations(spark, data_dir))
 
 
 def station_day_averages_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-day means counting identical repeated rows once."""
     return averages.station_day_averages_dedup(_obs(spark, data_dir))
 
 
 def corrected_station_day_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-day means over the latest version of each reading."""
     return averages.corrected_station_day_averages(_obs(spark, data_dir))
 
 
@@ -108,46 +120,57 @@ def day_station_averages_sql(spark: SparkSession, data_dir: str, day: dt.date =
 
 
 def station_day_temp_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest, highest and mean clean temperature per station and day."""
     return climate.station_day_temp_range(_obs(spark, data_dir))
 
 
 def hottest_station_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station(s) with the highest clean daily mean of each day."""
     return climate.hottest_station_per_day(_obs(spark, data_dir))
 
 
 def station_temp_rolling_7day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day rolling mean of clean daily means per station."""
     return climate.station_temp_rolling_7day(_obs(spark, data_dir))
 
 
 def station_temp_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of the clean daily mean from the previous calendar day."""
     return climate.station_temp_day_change(_obs(spark, data_dir))
 
 
 def top_rain_stations_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five wettest stations of each month (ties share a rank)."""
     return climate.top_rain_stations_per_month(_obs(spark, data_dir))
 
 
 def heat_wave_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of at least three consecutive days with a clean daily mean of 25 or more."""
     return climate.heat_wave_runs(_obs(spark, data_dir))
 
 
 def frost_days_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days per station and month whose lowest clean temperature was below freezing."""
     return climate.frost_days_per_month(_obs(spark, data_dir))
 
 
 def heating_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly heating degree days (base 18) from clean daily means."""
     return climate.heating_degree_days(_obs(spark, data_dir))
 
 
 def station_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean clean temperature by hour of day per station."""
     return climate.station_hour_profile(_obs(spark, data_dir))
 
 
 def daily_temp_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean daily mean against the station's monthly mean of daily means."""
     return climate.daily_temp_anomaly(_obs(spark, data_dir))
 
 
 def monthly_station_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly strongest wind, heaviest rain and lowest sea-level pressure per station."""
     return climate.monthly_station_extremes(_obs(spark, data_dir))
 
 
@@ -155,14 +178,17 @@ def monthly_station_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_stations_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and approximate distinct reporting stations per day."""
     return approx.approx_distinct_stations_per_day(_obs(spark, data_dir))
 
 
 def approx_monthly_temp_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentile of clean temperatures per month."""
     return approx.approx_monthly_temp_quantiles(_obs(spark, data_dir))
 
 
 def approx_station_month_median_temp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate monthly median of clean temperatures per station."""
     return approx.approx_station_month_median_temp(_obs(spark, data_dir))
 
 
@@ -170,48 +196,59 @@ def approx_station_month_median_temp(spark: SparkSession, data_dir: str) -> Data
 
 
 def check_observation_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the readings carry the columns and types the averaging jobs need."""
     return quality.check_observation_schema(spark, _obs(spark, data_dir))
 
 
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings delivered more than once as identical copies."""
     return quality.duplicate_readings(_obs(spark, data_dir))
 
 
 def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station names that differ only by white space, case or Unicode form."""
     return quality.station_name_variants(_obs(spark, data_dir))
 
 
 def unknown_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station ids that send readings but are missing from the register."""
     return quality.unknown_stations(_obs(spark, data_dir), tables.stations(spark, data_dir))
 
 
 def shared_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register rows whose name another station id also carries."""
     return quality.shared_station_names(tables.stations(spark, data_dir))
 
 
 def partition_day_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose producer day differs from the date of their time."""
     return quality.partition_day_mismatch(_obs(spark, data_dir))
 
 
 def measure_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of missing values per measure."""
     return quality.measure_null_rates(_obs(spark, data_dir))
 
 
 def station_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and non-NULL values per measure, per station and day."""
     return quality.station_day_coverage(_obs(spark, data_dir))
 
 
 def missing_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating days of the report year on which a registered station sent nothing."""
     return quality.missing_station_days(_obs(spark, data_dir), tables.stations(spark, data_dir), REPORT_START, REPORT_END)
 
 
 def station_hour_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of operating clock hours with a reading, per station and month."""
     return quality.station_hour_availability(
         _obs(spark, data_dir), tables.stations(spark, data_dir), REPORT_START, REPORT_END
     )
 
 
 def station_report_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting sessions per station, split by silences over three hours (batch)."""
     return sessions.report_sessions(_obs(spark, data_dir))
 
 
@@ -219,30 +256,37 @@ def station_report_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_published_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days each target holds (file days only with their marker)."""
     return publication.list_published_days(tables.published_days(spark, data_dir))
 
 
 def pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested valid days that each target still lacks."""
     return publication.pending_requested_days(tables.date_requests(spark, data_dir), tables.published_days(spark, data_dir))
 
 
 def validate_date_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct date argument, how often it was given, and its parsed day."""
     return publication.validate_date_arguments(tables.date_requests(spark, data_dir))
 
 
 def plan_date_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request: valid or not, its day, and whether to publish, skip or reject."""
     return publication.plan_date_requests(tables.date_requests(spark, data_dir), tables.published_days(spark, data_dir))
 
 
 def target_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that exactly one of the two targets holds."""
     return publication.target_divergence(tables.published_days(spark, data_dir))
 
 
 def stale_published_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published days that received readings after they were committed."""
     return publication.stale_published_days(tables.published_days(spark, data_dir), _obs(spark, data_dir))
 
 
 def publication_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the report year: readings, requests and the state of both targets."""
     return publication.publication_status_by_day(
         spark,
         _obs(spark, data_dir),
@@ -322,6 +366,7 @@ def repair_half_written_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_day_table(spark: SparkSession, data_dir: str, date_arg: str = DEFAULT_DATE_ARG) -> DataFrame:
+    """Runs the table job for one date argument into a fresh table, treating ``published_days`` as the listing; returns the rows appended."""
     day = parse_date_arg_py(date_arg)
     table = fresh_table_name("station_day_averages")
     path = fresh_dir(spark, table)
@@ -332,6 +377,7 @@ def publish_day_table(spark: SparkSession, data_dir: str, date_arg: str = DEFAUL
 
 
 def backfill_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the table job for every valid requested date in one append; returns the rows appended."""
     table = fresh_table_name("station_day_averages")
     path = fresh_dir(spark, table)
     run = table_job.backfill_table(
@@ -346,6 +392,7 @@ def backfill_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restate_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrites the table days that received late readings; returns the replacement rows."""
     table = fresh_table_name("station_day_averages")
     path = fresh_dir(spark, table)
     days = table_job.restate_late_days(spark, tables.published_days(spark, data_dir), _obs(spark, data_dir), table, path=path)
@@ -353,6 +400,7 @@ def restate_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the current-readings table keyed by reading id and returns it."""
     table = fresh_table_name("current_readings")
     path = fresh_dir(spark, table)
     current_readings.upsert_latest(spark, _obs(spark, data_dir), table, path=path)
@@ -360,6 +408,7 @@ def latest_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes readings split by quarantine reason and counts rows per reason."""
     root = fresh_dir(spark, "quarantine")
     quarantine.write_quarantine_split(_obs(spark, data_dir), root)
     return quarantine.reason_counts(spark, root)
@@ -376,30 +425,37 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_station_day_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-day means kept current by a stream over the readings."""
     return rollups.run_station_day_averages(spark, _stream(spark, data_dir), fresh_dir(spark, "stream-station-day"))
 
 
 def stream_closed_day_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-day means published once, 48 hours after each day ends, by a stream."""
     return rollups.run_closed_day_averages(
         spark, _stream(spark, data_dir), fresh_dir(spark, "stream-closed-days"), source=_obs(spark, data_dir)
     )
 
 
 def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, readings that arrive after the day closed, counted by a stream."""
     return rollups.run_late_readings(spark, _stream(spark, data_dir), fresh_dir(spark, "stream-late"))
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first version of each reading id, passed on once by a stream."""
     return rollups.run_first_versions(spark, _stream(spark, data_dir), fresh_dir(spark, "stream-dedup"))
 
 
 def stream_hourly_station_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-hour window means per station, kept by a stream."""
     return rollups.run_hourly_station_averages(spark, _stream(spark, data_dir), fresh_dir(spark, "stream-hourly"))
 
 
 def stream_sliding_24h_temp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding 24-hour clean-temperature means per station, advancing hourly."""
     return rollups.run_sliding_24h_temp(spark, _stream(spark, data_dir), fresh_dir(spark, "stream-sliding"))
 
 
 def stream_station_report_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting sessions per station, kept by a stream from hourly summaries."""
     return rollups.run_report_sessions(spark, _stream(spark, data_dir), fresh_dir(spark, "stream-sessions"))
