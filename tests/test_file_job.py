@@ -125,10 +125,12 @@ def test_backfill_rejects_skips_publishes_and_resumes(spark, roots):
     assert run.missing == [dt.date(2024, 1, 17)]
     assert sorted(r["request_id"] for r in run.rejected.collect()) == [3, 6]
     assert day_folders.marker_exists(spark, target, OTHER)
+    parquet = [n for n in _files(day_folders.day_path(target, OTHER)) if n.endswith(".parquet")]
+    assert parquet and all(".snappy." not in n for n in parquet)
     again = file_job.backfill_files(spark, requests, source, target)
     assert again.published == [] and sorted(again.skipped) == [DAY, OTHER]
     out = file_job.read_published_days(spark, target, [DAY, OTHER]).orderBy("day").collect()
-    assert [(r["branch_name"], r["day"]) for r in out] == [("a", 15), ("b", 15), ("a", 16)] or len(out) == 3
+    assert sorted((r["branch_name"], r["day"]) for r in out) == [("a", 15), ("a", 16), ("b", 15)]
 
 
 def test_repair_replaces_half_written_days(spark, roots):
