@@ -74,3 +74,22 @@ def test_sessions_split_only_on_gaps_over_three_hours(spark, scratch):
     _drop(spark, rows, landing)
     streamed = rollups.run_report_sessions(spark, observation_stream(spark, landing), f"{scratch}/run")
     assert sorted(tuple(r) for r in streamed.collect()) == expected
+
+
+def test_sliding_24h_matches_brute_force_across_restarts(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/run"
+    times = [T0, T0 + dt.timedelta(minutes=30), T0 + dt.timedelta(hours=5), T0 + dt.timedelta(hours=30)]
+    temps = [1.0, 3.0, -99.0, 8.0]
+    rows = [reading("a", t, obs_id=i, obs_time=ts) for i, (t, ts) in enumerate(zip(temps, times))]
+    _drop(spark, rows[:2], landing)
+    rollups.run_sliding_24h_temp(spark, observation_stream(spark, landing), root)
+    _drop(spark, rows[2:], landing)
+    got = {(r["window_start"], r["mean_temp"], r["readings"]) for r in rollups.run_sliding_24h_temp(spark, observation_stream(spark, landing), root).collect()}
+    expected = {}
+    for t, ts in zip(temps, times):
+        if t == -99.0:
+            continue
+        hour = ts.replace(minute=0, second=0, microsecond=0)
+        for k in range(24):
+            expected.setdefault(hour - dt.timedelta(hours=k), []).append(t)
+    assert got == {(s, sum(v) / len(v), len(v)) for s, v in expected.items()}
