@@ -13,9 +13,12 @@ from tests.conftest import data_root
 VALID = "temp IS NOT NULL AND NOT isnan(temp) AND temp <> -99"
 
 
-@pytest.fixture(scope="module")
-def sf001():
-    return os.path.join(data_root(), "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(request):
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 def _rank_interval(values: list[float], v: float) -> tuple[int, int]:
@@ -30,9 +33,9 @@ def _within(values, v, target, slack) -> bool:
     return lo <= hi and hi >= target - slack and lo <= target + slack
 
 
-def test_distinct_stations_within_five_percent(spark, sf001):
-    got = {(r["year"], r["month"], r["day"]): (r["rows"], r["stations"]) for r in jobs.approx_distinct_stations_per_day(spark, sf001).collect()}
-    _, exact = duckdb_rows(sf001, "SELECT year, month, day, COUNT(*), COUNT(DISTINCT station_id) FROM observations GROUP BY 1, 2, 3")
+def test_distinct_stations_within_five_percent(spark, tables_dir):
+    got = {(r["year"], r["month"], r["day"]): (r["rows"], r["stations"]) for r in jobs.approx_distinct_stations_per_day(spark, tables_dir).collect()}
+    _, exact = duckdb_rows(tables_dir, "SELECT year, month, day, COUNT(*), COUNT(DISTINCT station_id) FROM observations GROUP BY 1, 2, 3")
     assert len(got) == len(exact)
     for y, m, d, rows, stations in exact:
         approx_rows, approx = got[(y, m, d)]
@@ -41,10 +44,10 @@ def test_distinct_stations_within_five_percent(spark, sf001):
         assert abs(approx - stations) <= allowed
 
 
-def test_monthly_quantiles_rank_error(spark, sf001):
-    _, temps = duckdb_rows(sf001, f"SELECT year, month, list(temp ORDER BY temp) FROM observations WHERE {VALID} GROUP BY 1, 2")
+def test_monthly_quantiles_rank_error(spark, tables_dir):
+    _, temps = duckdb_rows(tables_dir, f"SELECT year, month, list(temp ORDER BY temp) FROM observations WHERE {VALID} GROUP BY 1, 2")
     by_month = {(y, m): t for y, m, t in temps}
-    rows = jobs.approx_monthly_temp_quantiles(spark, sf001).collect()
+    rows = jobs.approx_monthly_temp_quantiles(spark, tables_dir).collect()
     assert len(rows) == len(by_month)
     for r in rows:
         values = by_month[(r["year"], r["month"])]
@@ -54,14 +57,14 @@ def test_monthly_quantiles_rank_error(spark, sf001):
             assert _within(values, r[col], math.ceil(p * n), 0.01 * n)
 
 
-def test_station_month_median_rank_error(spark, sf001):
+def test_station_month_median_rank_error(spark, tables_dir):
     _, temps = duckdb_rows(
-        sf001,
+        tables_dir,
         f"SELECT branch_name, year, month, list(temp ORDER BY temp) FROM observations "
         f"WHERE branch_name IS NOT NULL AND {VALID} GROUP BY 1, 2, 3",
     )
     groups = {(b, y, m): t for b, y, m, t in temps}
-    rows = jobs.approx_station_month_median_temp(spark, sf001).collect()
+    rows = jobs.approx_station_month_median_temp(spark, tables_dir).collect()
     assert len(rows) == len(groups)
     for r in rows:
         values = groups[(r["branch_name"], r["year"], r["month"])]
