@@ -125,8 +125,7 @@ def publish_days_files(
         written = set(_collect_days(src.select(*KEYS)))
         if written:
             day_folders.write_days_parquet(avg_by_station_day(src), target_root, compression)
-            for d in sorted(written):
-                day_folders.write_marker(spark, target_root, d)
+            day_folders.write_markers(spark, target_root, sorted(written))
         run.published = sorted(written)
     run.missing = [d for d in todo if d not in set(run.published)]
     return run

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,16 @@ def write_marker(spark: SparkSession, root: str, day: dt.date) -> None:
     fs.create(p, True).close()
 
 
+def write_markers(spark: SparkSession, root: str, days: Iterable[dt.date], parallelism: int = 16) -> None:
+    """Marks many days complete. Each marker is one small object-store or
+    file-system request, so they are issued from a few threads at once."""
+    days = list(days)
+    if not days:
+        return
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(days)))) as pool:
+        list(pool.map(lambda d: write_marker(spark, root, d), days))
+
+
 def _glob_days(spark: SparkSession, pattern: str, levels_up: int) -> set[dt.date]:
     """Days named by the ``year=/month=/day=`` folders that a glob matches
     (``levels_up`` is how far the matched entry sits below the day folder)."""
