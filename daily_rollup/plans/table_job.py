@@ -109,9 +109,12 @@ def backfill_table(
     run.rejected = parsed.where(~F.col("valid")).select("request_id", "date_arg")
     if pending:
         todo = source.join(_days_frame(spark, pending), KEYS, "left_semi")
+        # Days that have readings, from the three key columns only; the
+        # others append nothing and stay pending. The append runs even when
+        # empty, so that a missing destination table is created.
+        with_rows = set(_collect_days(todo))
         append_partitioned_table(avg_by_station_day(todo), target_table, format=format, path=path)
-        now_held = set(_collect_days(list_day_partitions(spark, target_table)))
-        run.appended = [d for d in pending if d in now_held]
+        run.appended = [d for d in pending if d in with_rows]
     return run
 
 
