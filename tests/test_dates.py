@@ -31,7 +31,7 @@ def test_spark_parsing(spark):
 
 
 @pytest.mark.parametrize("arg,expected", ARGS)
-def test_driver_parsing_agrees(arg, expected):
+def test_single_argument_parsing_agrees(arg, expected):
     if expected is None:
         with pytest.raises(ValueError):
             parse_date_arg_py(arg)
