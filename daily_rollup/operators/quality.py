@@ -113,13 +113,16 @@ def _compatible(expected: T.DataType, actual: T.DataType | None) -> bool:
     return isinstance(expected, numeric) and isinstance(actual, numeric)
 
 
-def schema_report_rows(schema: T.StructType) -> list[tuple[str, str, str | None, bool]]:
+def schema_report_rows(schema: T.StructType, with_day: bool = True) -> list[tuple[str, str, str | None, bool]]:
     """``(column_name, expected, actual, ok)`` for every column the averaging
     jobs need. Integer and floating types are interchangeable: the mean is a
-    double either way."""
+    double either way. ``with_day=False`` leaves out ``year, month, day``,
+    which a day folder carries in its path rather than in its files."""
     found = {f.name: f.dataType for f in schema.fields}
     rows = []
     for name, expected in REQUIRED_OBSERVATION_COLUMNS:
+        if not with_day and name in DAY_KEYS:
+            continue
         actual = found.get(name)
         rows.append((name, expected.simpleString(), actual.simpleString() if actual else None, _compatible(expected, actual)))
     return rows
@@ -135,10 +138,10 @@ class SchemaMismatch(ValueError):
     pass
 
 
-def require_observation_schema(obs: DataFrame) -> None:
+def require_observation_schema(obs: DataFrame, with_day: bool = True) -> None:
     """Stops a job before it publishes anything when a needed column is
-    missing or has an incompatible type."""
-    bad = [r for r in schema_report_rows(obs.schema) if not r[3]]
+    missing or has an incompatible type (reads only metadata)."""
+    bad = [r for r in schema_report_rows(obs.schema, with_day) if not r[3]]
     if bad:
         raise SchemaMismatch("observation input does not fit: " + ", ".join(f"{n} expected {e}, found {a}" for n, e, a, _ in bad))
 

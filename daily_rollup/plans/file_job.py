@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from daily_rollup.functions.dates import parse_date_arg_py
 from daily_rollup.operators.averages import avg_by_station, avg_by_station_day, project_averages
 from daily_rollup.operators.publication import half_written_days, list_published_days, requested_days
+from daily_rollup.operators.quality import require_observation_schema
 from daily_rollup.schema import DAY_KEYS, FILE_AVERAGE_SCHEMA, TABLE_AVERAGE_SCHEMA, TARGET_FILE
 from daily_rollup.sources import day_folders
 
@@ -64,9 +65,10 @@ def publish_day_files(
 ) -> bool:
     """Publishes one day; returns ``False`` when the day was already published.
 
-    Raises ``ValueError`` for an invalid date argument and
-    ``FileNotFoundError`` when the day's input folder is missing; in both
-    cases nothing is written. ``listing`` optionally adds days known to be
+    Raises ``ValueError`` for an invalid date argument,
+    ``FileNotFoundError`` when the day's input folder is missing and
+    ``SchemaMismatch`` when its files lack a needed column or type; in each
+    case nothing is written. ``listing`` optionally adds days known to be
     published (for example from a storage inventory) to the markers found in
     ``target_root``.
     """
@@ -79,6 +81,7 @@ def publish_day_files(
     if not day_folders.path_exists(spark, src_path):
         raise FileNotFoundError(f"input for {day.isoformat()} is missing: {src_path}")
     src = day_folders.scan_day_parquet(spark, source_root, day, file_name)
+    require_observation_schema(src, with_day=False)
     averages = project_averages(avg_by_station(src), with_day=False)
     day_folders.write_day_parquet(averages, target_root, day, compression)
     return True
@@ -120,6 +123,7 @@ def publish_days_files(
     present = [d for d in todo if d in available]
     if present:
         src = day_folders.scan_days_parquet(spark, source_root, present)
+        require_observation_schema(src)
         # Days with at least one reading: only the partition columns are
         # selected, so this reads no measure column.
         written = set(_collect_days(src.select(*KEYS)))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from daily_rollup.functions.dates import day_filter, parse_date_arg_py
 from daily_rollup.operators.averages import avg_by_station_day, filter_day
 from daily_rollup.operators.publication import list_published_days, requested_days, stale_published_days
+from daily_rollup.operators.quality import require_observation_schema
 from daily_rollup.plans.file_job import listed_as_published
 from daily_rollup.schema import DAY_KEYS, TABLE_AVERAGE_SCHEMA, TARGET_TABLE
 from daily_rollup.sources.catalog import append_partitioned_table, list_day_partitions, overwrite_table_days, table_exists
@@ -49,6 +50,7 @@ def publish_day_table(
     invalid date argument, before anything is read.
     """
     day = parse_date_arg_py(date_arg)
+    require_observation_schema(source)
     if table_holds_day(spark, target_table, day) or listed_as_published(listing, TARGET_TABLE, day):
         return False
     averages = avg_by_station_day(filter_day(source, day))
@@ -99,6 +101,7 @@ def backfill_table(
     and averaged in one aggregation, so a rerun after a stop appends only the
     days still missing.
     """
+    require_observation_schema(source)
     parsed = requested_days(requests.where(F.col("job") == TARGET_TABLE))
     wanted = _collect_days(parsed.where("valid"))
     held = set(_collect_days(list_day_partitions(spark, target_table)))
@@ -140,6 +143,7 @@ def restate_late_days(
     Only those days' partitions are rewritten (dynamic partition overwrite);
     a rerun writes the same rows again. Returns the restated days.
     """
+    require_observation_schema(obs)
     stale = stale_published_days(listing, obs).where(F.col("target") == TARGET_TABLE)
     days = _collect_days(stale)
     if days:

@@ -147,3 +147,14 @@ def test_repair_replaces_half_written_days(spark, roots):
     assert run.published == [DAY]
     assert run.missing == [dt.date(2024, 1, 20)]
     assert "part-stray.parquet" not in _files(folder) and "_SUCCESS" in _files(folder)
+
+
+def test_schema_drift_stops_before_writing(spark, scratch):
+    from daily_rollup.operators.quality import SchemaMismatch
+
+    source, target = f"{scratch}/source", f"{scratch}/target"
+    drifted = observations_df(spark, [reading("a", 1.0)]).drop("dew_point").withColumn("temp", F.col("temp").cast("string"))
+    file_job.ingest_observations_by_day(drifted, source)
+    with pytest.raises(SchemaMismatch):
+        file_job.publish_day_files(spark, source, target, "20240115")
+    assert not day_folders.path_exists(spark, day_folders.day_path(target, DAY))

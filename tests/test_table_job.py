@@ -88,3 +88,16 @@ def test_restate_replaces_only_stale_days(spark, source, target):
     assert rows == {("a", 15): 6.0, ("b", 15): 3.0, ("a", 16): 5.0}
     table_job.restate_late_days(spark, listing, obs, table, path=path)
     assert {(r["branch_name"], r["day"]): r["avg_temp"] for r in spark.table(table).collect()} == rows
+
+
+def test_schema_drift_stops_before_appending(spark, source, target):
+    from pyspark.sql import functions as F
+
+    from daily_rollup.operators.quality import SchemaMismatch
+
+    table, path = target
+    with pytest.raises(SchemaMismatch):
+        table_job.publish_day_table(spark, source.drop("humidity"), table, "20240115", path=path)
+    with pytest.raises(SchemaMismatch):
+        table_job.publish_day_table(spark, source.withColumn("rain", F.col("rain").cast("string")), table, "20240115", path=path)
+    assert not spark.catalog.tableExists(table)
