@@ -71,3 +71,15 @@ def test_station_month_median_rank_error(spark, tables_dir):
         n = len(values)
         assert r["n"] == n
         assert _within(values, r["median_temp"], math.ceil(n / 2), 0.01 * n)
+
+
+def test_result_layouts(spark, sf0001):
+    layouts = {
+        "approx_distinct_stations_per_day": "year:int month:int day:int rows:bigint stations:bigint",
+        "approx_monthly_temp_quantiles": "year:int month:int n:bigint p05:double p50:double p95:double",
+        "approx_station_month_median_temp": "branch_name:string year:int month:int n:bigint median_temp:double",
+        "check_observation_schema": "column_name:string expected:string actual:string ok:boolean",
+    }
+    for name, layout in layouts.items():
+        df = getattr(jobs, name)(spark, sf0001)
+        assert " ".join(f"{c}:{t}" for c, t in df.dtypes) == layout, name
