@@ -15,6 +15,9 @@ Layout:
 * ``plans``      end-to-end jobs that read, transform and publish
 * ``streaming``  Structured Streaming versions of the rollups
 * ``jobs``       one ``(spark, data_dir)`` entry point per named query
+
+``python -m daily_rollup`` runs the file job, the table job and their
+backfills from the command line.
 """
 
 from daily_rollup.schema import DAY_KEYS, MEASURES
