@@ -168,7 +168,7 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
-def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, least: float = 0.3) -> DataFrame:
     """The documents whose language is recognised with a score of ``least`` or more, columns unchanged."""
     found = identify_languages(docs, train_network(docs))
     return found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select("row.*")
