@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 #: A-Z to a-z; other bytes as they are.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -89,7 +89,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span, the same wherever the bytes stand."""
-    size = 1 << max(21, int(len(data)).bit_length())
+    size = 1 << max(19, int(len(data)).bit_length())
     up, down = _powers(size)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_CODES[data] * up[: len(data)], out=sums[1:])
