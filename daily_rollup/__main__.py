@@ -55,7 +55,8 @@ def _backfill(spark: SparkSession, args) -> int:
     requests = _frame(spark, args.requests)
     if args.job == "backfill-files":
         run = file_job.backfill_files(spark, requests, args.source, args.target)
-        done, extra = run.published, f", {len(run.missing)} without input"
+        file_job.log_report(run)
+        done, extra = run.published, f", without input: {', '.join(d.isoformat() for d in run.missing) or 'none'}"
     else:
         run = table_job.backfill_table(spark, requests, spark.table(args.source), args.target, format=args.format)
         done, extra = run.appended, ""

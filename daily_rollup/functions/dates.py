@@ -85,6 +85,13 @@ def calendar_days(spark, start: dt.date, end: dt.date):
     return days.select("date", *day_parts(F.col("date")))
 
 
+def days_filter(days: list[dt.date]) -> Column:
+    """Selects several producer days by a plain condition on ``year, month, day``,
+    which prunes the partitions of a day-partitioned source."""
+    number = F.col("year") * 10000 + F.col("month") * 100 + F.col("day")
+    return number.isin([d.year * 10000 + d.month * 100 + d.day for d in days])
+
+
 def day_filter(day: dt.date) -> Column:
     """The three integer equalities that select one producer day (pushed to the scan)."""
     return (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)

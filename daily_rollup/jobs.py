@@ -15,19 +15,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daily_rollup.functions.dates import day_filter, parse_date_arg_py
+from daily_rollup.functions.dates import day_filter, days_filter, parse_date_arg_py
 from daily_rollup.operators import approx, averages, climate, publication, quality, sessions, views
 from daily_rollup.plans import current_readings, file_job, quarantine, table_job
-from daily_rollup.schema import FILE_AVERAGE_SCHEMA, STATION, TABLE_AVERAGE_SCHEMA
+from daily_rollup.schema import FILE_AVERAGE_SCHEMA, STATION, TABLE_AVERAGE_SCHEMA, TARGET_FILE
 from daily_rollup.sources import day_folders, tables
+from daily_rollup.sources.catalog import append_partitioned_table, scan_catalog_table
 from daily_rollup.streaming import rollups
 from daily_rollup.streaming.sources import file_as_stream_path, observation_stream
 from daily_rollup.workspace import fresh_dir, fresh_table_name
 
 # Day used by the single-day queries when none is given.
 DEFAULT_DAY = dt.date(2024, 1, 15)
-DEFAULT_DATE_ARG = "20240115"
+# Date argument of the publishing jobs when none is given: a day that both targets lack.
+DEFAULT_DATE_ARG = "20240211"
 # Calendar year covered by the register-based and status reports.
+# Files that a stream takes into one micro-batch.
+FILES_PER_TRIGGER = 1000
 REPORT_START = dt.date(2024, 1, 1)
 REPORT_END = dt.date(2024, 12, 31)
 
@@ -297,6 +301,21 @@ def publication_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def station_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and month, the longest silence between readings."""
+    return sessions.longest_gaps(_obs(spark, data_dir))
+
+
+def station_day_averages_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-day means without sentinels and NaN beside the plain ones."""
+    return averages.station_day_averages_clean(_obs(spark, data_dir))
+
+
+def station_rename_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, when each spelling of its name was in use."""
+    return quality.station_rename_timeline(_obs(spark, data_dir))
+
+
 # --- publishing jobs ------------------------------------------------------
 
 
@@ -322,35 +341,41 @@ def publish_day_files(spark: SparkSession, data_dir: str, date_arg: str = DEFAUL
     the target's existing listing, and returns the rows written (none when
     the day is skipped)."""
     day = parse_date_arg_py(date_arg)
+    listing = tables.published_days(spark, data_dir)
+    if file_job.listed_as_published(listing, TARGET_FILE, day):
+        return spark.createDataFrame([], FILE_AVERAGE_SCHEMA)
     root = fresh_dir(spark, "publish-day-files")
     source_root, target_root = f"{root}/source", f"{root}/target"
     file_job.ingest_observations_by_day(_obs(spark, data_dir).where(day_filter(day)), source_root)
-    listing = tables.published_days(spark, data_dir)
     if file_job.publish_day_files(spark, source_root, target_root, date_arg, listing=listing):
         return file_job.read_published_day(spark, target_root, day)
     return spark.createDataFrame([], FILE_AVERAGE_SCHEMA)
 
 
 def _days_of(obs: DataFrame, days: DataFrame) -> DataFrame:
-    """Readings of the given days only (the day list is calendar-bounded and broadcast)."""
-    return obs.join(F.broadcast(days.select("year", "month", "day").distinct()), ["year", "month", "day"], "left_semi")
+    """Readings of the given days only; the day list has at most one entry per calendar day."""
+    return obs.where(days_filter([dt.date(*row) for row in days.select("year", "month", "day").distinct().collect()]))
 
 
 def backfill_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lays out the readings of the requested days as day folders, then runs
-    the file backfill into a fresh target with ``published_days`` as its listing."""
+    """Lays out the readings of the requested days that are still pending as day
+    folders, then runs the file backfill into a fresh target with
+    ``published_days`` as its listing. Rejected requests and days without
+    readings are reported in the log."""
     root = fresh_dir(spark, "backfill-files")
     source_root, target_root = f"{root}/source", f"{root}/target"
     requests = tables.date_requests(spark, data_dir)
-    requested = publication.valid_requested_days(requests).where(F.col("job") == "file")
-    file_job.ingest_observations_by_day(_days_of(_obs(spark, data_dir), requested), source_root)
+    listing = tables.published_days(spark, data_dir)
+    pending = publication.pending_requested_days(requests, listing).where(F.col("job") == TARGET_FILE)
+    file_job.ingest_observations_by_day(_days_of(_obs(spark, data_dir), pending), source_root)
     run = file_job.backfill_files(
         spark,
         requests,
         source_root,
         target_root,
-        listing=tables.published_days(spark, data_dir),
+        listing=listing,
     )
+    file_job.log_report(run)
     return file_job.read_published_days(spark, target_root, run.published)
 
 
@@ -365,13 +390,21 @@ def repair_half_written_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_job.read_published_days(spark, target_root, run.published)
 
 
+def _observation_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations as the table job reads them: a table of the session's catalog."""
+    name = fresh_table_name("observations")
+    spark.catalog.createTable(name, path=tables.table_path(data_dir, tables.OBSERVATIONS), source="parquet")
+    return scan_catalog_table(spark, name)
+
+
 def publish_day_table(spark: SparkSession, data_dir: str, date_arg: str = DEFAULT_DATE_ARG) -> DataFrame:
     """Runs the table job for one date argument into a fresh table, treating ``published_days`` as the listing; returns the rows appended."""
     day = parse_date_arg_py(date_arg)
     table = fresh_table_name("station_day_averages")
     path = fresh_dir(spark, table)
     listing = tables.published_days(spark, data_dir)
-    if table_job.publish_day_table(spark, _obs(spark, data_dir), table, date_arg, listing=listing, path=path):
+    source = _observation_table(spark, data_dir)
+    if table_job.publish_day_table(spark, source, table, date_arg, listing=listing, path=path):
         return table_job.read_table_days(spark, table, [day])
     return spark.createDataFrame([], TABLE_AVERAGE_SCHEMA)
 
@@ -392,18 +425,30 @@ def backfill_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restate_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrites the table days that received late readings; returns the replacement rows."""
+    """Rewrites the table days that received late readings; returns the replacement rows.
+
+    The table first gets the published days as they stood at publication: averages
+    over the readings that had arrived by then."""
     table = fresh_table_name("station_day_averages")
     path = fresh_dir(spark, table)
-    days = table_job.restate_late_days(spark, tables.published_days(spark, data_dir), _obs(spark, data_dir), table, path=path)
+    listing = tables.published_days(spark, data_dir)
+    append_partitioned_table(table_job.averages_at_publication(listing, _obs(spark, data_dir)), table, path=path)
+    days = table_job.restate_late_days(spark, listing, _obs(spark, data_dir), table, path=path)
     return table_job.read_table_days(spark, table, days)
 
 
 def latest_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds the current-readings table keyed by reading id and returns it."""
+    """Builds the current-readings table keyed by reading id in two deliveries, the
+    earlier arrivals first, and returns it."""
     table = fresh_table_name("current_readings")
     path = fresh_dir(spark, table)
-    current_readings.upsert_latest(spark, _obs(spark, data_dir), table, path=path)
+    obs = _obs(spark, data_dir)
+    first, last = obs.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    if first is not None:
+        middle = F.lit(first + (last - first) / 2).cast("timestamp_ntz")
+        current_readings.upsert_latest(spark, obs.where(F.col("loaded_at") <= middle), table, path=path)
+        obs = obs.where(F.col("loaded_at") > middle)
+    current_readings.upsert_latest(spark, obs, table, path=path)
     return spark.table(table).select(*tables.observations(spark, data_dir).columns)
 
 
@@ -417,11 +462,13 @@ def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streaming ------------------------------------------------------------
 
 
-def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The observations table as a stream: a folder of files as it is, a single
-    file through a one-file pattern."""
+    file through a one-file pattern. A run takes several micro-batches over many
+    files, so a stopped one resumes part-way."""
     path = tables.table_path(data_dir, tables.OBSERVATIONS)
-    return observation_stream(spark, path if day_folders.is_directory(spark, path) else file_as_stream_path(path))
+    path = path if day_folders.is_directory(spark, path) else file_as_stream_path(path)
+    return observation_stream(spark, path, files_per_trigger)
 
 
 def stream_station_day_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,9 +477,10 @@ def stream_station_day_averages(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_closed_day_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station-day means published once, 48 hours after each day ends, by a stream."""
+    """Station-day means published once, 48 hours after each day ends, by a stream;
+    days still open when the input ends are added as they stand."""
     return rollups.run_closed_day_averages(
-        spark, _stream(spark, data_dir), fresh_dir(spark, "stream-closed-days"), source=_obs(spark, data_dir)
+        spark, _stream(spark, data_dir), fresh_dir(spark, "stream-closed-days"), include_open=True
     )
 
 

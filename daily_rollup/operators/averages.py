@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daily_rollup.functions.dates import day_date, day_filter
-from daily_rollup.functions.measures import avg_columns, means_from_sums, partial_sums
-from daily_rollup.schema import AVG_COLUMNS, DAY_KEYS, MEASURES, STATION
+from daily_rollup.functions.measures import avg_columns, clean, means_from_sums, partial_sums
+from daily_rollup.schema import AVG_COLUMNS, DAY_KEYS, MEASURES, STATION, avg_name
 
 
 def filter_day(df: DataFrame, day: dt.date) -> DataFrame:
@@ -57,6 +57,13 @@ def station_id_day_averages(obs: DataFrame) -> DataFrame:
     return project_averages(averages_by(obs, ["station_id", *DAY_KEYS]), with_day=True, station="station_id")
 
 
+def station_day_averages_clean(obs: DataFrame) -> DataFrame:
+    """The table job's averages and, per measure, the mean without NULL, NaN and the sentinel."""
+    cleaned = [F.avg(clean(m)).alias(f"clean_{avg_name(m)}") for m in MEASURES]
+    means = obs.groupBy(STATION, *DAY_KEYS).agg(*avg_columns(), *cleaned)
+    return means.select(*[c for c in means.columns if c not in DAY_KEYS], *DAY_KEYS)
+
+
 def station_month_averages(obs: DataFrame) -> DataFrame:
     return obs.groupBy(STATION, "year", "month").agg(F.count(F.lit(1)).alias("readings"), *avg_columns())
 

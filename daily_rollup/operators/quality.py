@@ -205,7 +205,7 @@ def station_hour_availability(obs: DataFrame, stations: DataFrame, start: dt.dat
     expected = operating.groupBy("station_id", "year", "month").agg((F.count(F.lit(1)) * 24).alias("expected_hours"))
     hours = (
         obs.where(F.col("station_id").isNotNull() & (F.col("obs_time") >= F.lit(start)) & (F.col("obs_time") < F.lit(end + dt.timedelta(days=1))))
-        .select("station_id", F.date_trunc("hour", "obs_time").alias("_hour"))
+        .select("station_id", F.window("obs_time", "1 hour")["start"].alias("_hour"))
         .distinct()
     )
     reported = hours.groupBy(
@@ -221,3 +221,9 @@ def station_hour_availability(obs: DataFrame, stations: DataFrame, start: dt.dat
         reported_hours.alias("reported_hours"),
         (reported_hours / F.col("expected_hours")).alias("availability"),
     )
+
+
+def station_rename_timeline(obs: DataFrame) -> DataFrame:
+    """Per station and exact spelling of its name, the first and last reading that carries it."""
+    named = obs.where(F.col("station_id").isNotNull() & F.col(STATION).isNotNull())
+    return named.groupBy("station_id", STATION).agg(F.min("obs_time").alias("first_obs"), F.max("obs_time").alias("last_obs"))

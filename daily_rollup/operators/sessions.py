@@ -23,8 +23,9 @@ def hour_summaries(obs: DataFrame, key: str = "station_id") -> DataFrame:
     """Per key and clock hour: first and last reading time and the count."""
     return (
         obs.where(F.col(key).isNotNull())
-        .groupBy(key, F.date_trunc("hour", "obs_time").alias("hour_start"))
+        .groupBy(key, F.window("obs_time", "1 hour").alias("hour"))
         .agg(F.min("obs_time").alias("first_obs"), F.max("obs_time").alias("last_obs"), F.count(F.lit(1)).alias("readings"))
+        .select(key, F.col("hour.start").alias("hour_start"), "first_obs", "last_obs", "readings")
     )
 
 
@@ -50,3 +51,25 @@ def sessions_from_hours(hours: DataFrame, gap_hours: int = SESSION_GAP_HOURS, ke
 def report_sessions(obs: DataFrame, gap_hours: int = SESSION_GAP_HOURS, key: str = "station_id") -> DataFrame:
     """Sessions of each station's readings split by gaps over ``gap_hours``."""
     return sessions_from_hours(hour_summaries(obs, key), gap_hours, key)
+
+
+def longest_gaps(obs: DataFrame, key: str = "station_id") -> DataFrame:
+    """Per key and month, the longest time between two successive readings, and when it began.
+
+    Silences inside a day are found within that day; those across midnight
+    between the days' first and last readings. So no task sorts more than one
+    day's reading times or one row per day of a station."""
+    times = obs.where(F.col(key).isNotNull()).select(key, "obs_time", F.to_date("obs_time").alias("date")).distinct()
+    in_day = Window.partitionBy(key, "date").orderBy("obs_time")
+    inside = times.select(key, F.col("obs_time").alias("gap_start"), F.lead("obs_time").over(in_day).alias("gap_end"))
+    days = times.groupBy(key, "date").agg(F.min("obs_time").alias("first"), F.max("obs_time").alias("gap_start"))
+    across = days.select(key, "gap_start", F.lead("first").over(Window.partitionBy(key).orderBy("date")).alias("gap_end"))
+    gaps = inside.unionByName(across).where(F.col("gap_end").isNotNull())
+    # Parts of the difference: converting the times themselves would depend on the session's time zone.
+    length = F.col("gap_end") - F.col("gap_start")
+    part = {p: F.extract(F.lit(p), length) for p in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    seconds = ((part["DAY"] * 24 + part["HOUR"]) * 60 + part["MINUTE"]) * 60 + part["SECOND"]
+    gaps = gaps.withColumn("hours", seconds.cast("double") / 3600)
+    longest = F.min(F.struct((-F.col("hours")).alias("shortest"), "gap_start", "gap_end", "hours")).alias("gap")
+    month = [F.year("gap_start").cast("int").alias("year"), F.month("gap_start").cast("int").alias("month")]
+    return gaps.groupBy(key, *month).agg(longest).select(key, "year", "month", "gap.gap_start", "gap.gap_end", F.col("gap.hours").alias("gap_hours"))

@@ -16,11 +16,13 @@ still reads it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daily_rollup.operators.averages import latest_versions
 from daily_rollup.schema import DAY_KEYS
-from daily_rollup.sources.catalog import insert_overwrite_days, table_exists
+from daily_rollup.sources.catalog import clear_days, insert_overwrite_days, table_exists
 from daily_rollup.workspace import ensure_checkpoint_dir
 
 KEYS = list(DAY_KEYS)
@@ -70,3 +72,6 @@ def upsert_latest(
     stored = current.join(touched, KEYS, "left_semi")
     merged = latest_versions(stored.unionByName(incoming), key, order).select(*cols).checkpoint()
     insert_overwrite_days(merged, table)
+    # Days that corrections have moved all readings away from; at most one entry per calendar day.
+    emptied = touched.join(merged.select(*KEYS).distinct(), KEYS, "left_anti").collect()
+    clear_days(spark, table, [dt.date(r["year"], r["month"], r["day"]) for r in emptied])

@@ -15,6 +15,7 @@ interrupted write and is replaced whole.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,9 @@ from daily_rollup.schema import DAY_KEYS, FILE_AVERAGE_SCHEMA, TABLE_AVERAGE_SCH
 from daily_rollup.sources import day_folders
 
 KEYS = list(DAY_KEYS)
+LOG = logging.getLogger(__name__)
+#: Rejected arguments that a run's log names, the most frequent first.
+REPORTED_ARGUMENTS = 100
 
 
 def ingest_observations_by_day(obs: DataFrame, root: str) -> None:
@@ -175,6 +179,16 @@ def backfill_files(
     return run
 
 
+def log_report(run: FilesRun) -> None:
+    """Names the days without input and the requests that were rejected, per distinct argument."""
+    if run.missing:
+        LOG.warning("no input for %s", ", ".join(d.isoformat() for d in run.missing))
+    if run.rejected is not None:
+        arguments = run.rejected.groupBy("date_arg").agg(F.count("*").alias("requests")).orderBy(F.desc("requests"), "date_arg")
+        for row in arguments.limit(REPORTED_ARGUMENTS).collect():
+            LOG.warning("rejected date argument %r in %d requests", row["date_arg"], row["requests"])
+
+
 def repair_half_written_days(
     spark: SparkSession, listing: DataFrame, source_root: str, target_root: str, compression: str = "none"
 ) -> FilesRun:

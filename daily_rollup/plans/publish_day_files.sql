@@ -1,4 +1,4 @@
--- Rows the file job writes for 20240115 (none if its marker is listed).
+-- Rows the file job writes for 20240211 (none if its marker is listed).
 SELECT branch_name,
   AVG(temp) AS avg_temp,
   AVG(rain) AS avg_rain,
@@ -13,6 +13,6 @@ SELECT branch_name,
   AVG(pressure_vaper) AS avg_pressure_vaper,
   AVG(dew_point) AS avg_dew_point
 FROM observations
-WHERE year = 2024 AND month = 1 AND day = 15
-  AND NOT EXISTS (SELECT 1 FROM published_days WHERE target = 'file' AND marker AND year = 2024 AND month = 1 AND day = 15)
+WHERE year = 2024 AND month = 2 AND day = 11
+  AND NOT EXISTS (SELECT 1 FROM published_days WHERE target = 'file' AND marker AND year = 2024 AND month = 2 AND day = 11)
 GROUP BY branch_name

@@ -16,13 +16,8 @@ from daily_rollup.operators.quality import REASON_CLEAN, with_quarantine_reason
 
 
 def write_quarantine_split(obs: DataFrame, root: str) -> None:
-    (
-        with_quarantine_reason(obs)
-        .hint("rebalance", "reason")
-        .write.mode("overwrite")
-        .partitionBy("reason")
-        .parquet(root)
-    )
+    # Without a shuffle each task writes at most one file per reason.
+    with_quarantine_reason(obs).write.mode("overwrite").partitionBy("reason").parquet(root)
 
 
 def read_clean(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daily_rollup.functions.dates import day_filter, parse_date_arg_py
+from daily_rollup.functions.dates import day_filter, days_filter, parse_date_arg_py
 from daily_rollup.operators.averages import avg_by_station_day, filter_day
 from daily_rollup.operators.publication import list_published_days, requested_days, stale_published_days
 from daily_rollup.operators.quality import require_observation_schema
@@ -68,17 +68,6 @@ class TableRun:
     rejected: DataFrame | None = None
 
 
-# Largest day list joined by broadcast; longer lists are shuffled instead.
-MAX_BROADCAST_DAYS = 100_000
-
-
-def _days_frame(spark: SparkSession, days: list[dt.date]) -> DataFrame:
-    """A day list (one row per calendar day, so bounded by the calendar) as a
-    join side, broadcast when it is within :data:`MAX_BROADCAST_DAYS`."""
-    frame = spark.createDataFrame([(d.year, d.month, d.day) for d in days], "year int, month int, day int")
-    return F.broadcast(frame) if len(days) <= MAX_BROADCAST_DAYS else frame
-
-
 def _collect_days(df: DataFrame) -> list[dt.date]:
     return sorted(dt.date(r["year"], r["month"], r["day"]) for r in df.select(*KEYS).distinct().collect())
 
@@ -97,8 +86,8 @@ def backfill_table(
 
     Days the table holds (or that ``listing`` shows for the table) are
     skipped. The pending days, at most one per calendar day, are fixed before
-    the append; the source is semi-joined with them (a small, broadcast side)
-    and averaged in one aggregation, so a rerun after a stop appends only the
+    the append; the source is filtered to them, which prunes a day-partitioned
+    source to their partitions, and averaged in one aggregation, so a rerun after a stop appends only the
     days still missing.
     """
     require_observation_schema(source)
@@ -111,7 +100,7 @@ def backfill_table(
     run = TableRun(requested=wanted, skipped=[d for d in wanted if d in held])
     run.rejected = parsed.where(~F.col("valid")).select("request_id", "date_arg")
     if pending:
-        todo = source.join(_days_frame(spark, pending), KEYS, "left_semi")
+        todo = source.where(days_filter(pending))
         # Days that have readings, from the three key columns only; the
         # others append nothing and stay pending. The append runs even when
         # empty, so that a missing destination table is created.
@@ -125,10 +114,17 @@ def read_table_days(spark: SparkSession, table: str, days: list[dt.date]) -> Dat
     """The destination's rows of ``days`` in the 16-column layout."""
     if not days or not table_exists(spark, table):
         return spark.createDataFrame([], TABLE_AVERAGE_SCHEMA)
-    rows = spark.table(table).join(_days_frame(spark, days), KEYS, "left_semi")
+    rows = spark.table(table).where(days_filter(days))
     return rows.select(*TABLE_AVERAGE_SCHEMA.fieldNames())
 
 
+def averages_at_publication(listing: DataFrame, obs: DataFrame) -> DataFrame:
+    """The averages of the days listed for the table over readings that had arrived when each was committed."""
+    committed = listing.where(F.col("target") == TARGET_TABLE).groupBy(*KEYS).agg(F.min("committed_at").alias("committed_at"))
+    arrived = F.col("committed_at").isNull() | (F.col("loaded_at") <= F.col("committed_at"))
+    return avg_by_station_day(obs.join(committed, KEYS).where(arrived))
+
+
 def restate_late_days(
     spark: SparkSession,
     listing: DataFrame,
@@ -147,6 +143,6 @@ def restate_late_days(
     stale = stale_published_days(listing, obs).where(F.col("target") == TARGET_TABLE)
     days = _collect_days(stale)
     if days:
-        fresh = avg_by_station_day(obs.join(_days_frame(spark, days), KEYS, "left_semi"))
+        fresh = avg_by_station_day(obs.where(days_filter(days)))
         overwrite_table_days(fresh, target_table, format=format, path=path)
     return days

@@ -7,6 +7,7 @@ addressed by name; a location may be given for a new table.
 
 from __future__ import annotations
 
+import datetime as dt
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,3 +81,12 @@ def insert_overwrite_days(df: DataFrame, table: str) -> None:
     cols = spark.table(table).columns
     with _dynamic_partition_overwrite(spark):
         df.select(*cols).hint("rebalance", *DAY_KEYS).write.insertInto(table, overwrite=True)
+
+
+def clear_days(spark: SparkSession, table: str, days: list[dt.date]) -> None:
+    """Removes all rows of the given days from a day-partitioned table. A dynamic
+    overwrite leaves partitions alone that get no rows; naming the partition clears it."""
+    columns = ", ".join(f"CAST(NULL AS {kind})" for c, kind in spark.table(table).dtypes if c not in DAY_KEYS)
+    for day in days:
+        partition = f"year={day.year}, month={day.month}, day={day.day}"
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition}) SELECT {columns} WHERE false")

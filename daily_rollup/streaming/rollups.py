@@ -16,9 +16,8 @@ from daily_rollup.functions.dates import day_close
 from daily_rollup.functions.measures import avg_columns, valid_temp
 from daily_rollup.operators.averages import avg_by_station_day
 from daily_rollup.operators.sessions import sessions_from_hours
-from daily_rollup.schema import DAY_KEYS, OBSERVATION_SCHEMA, STATION, TABLE_AVERAGE_SCHEMA
+from daily_rollup.schema import DAY_KEYS, MEASURES, OBSERVATION_SCHEMA, STATION, TABLE_AVERAGE_SCHEMA, avg_name
 from daily_rollup.sources.day_folders import path_exists
-from daily_rollup.streaming import closed_days
 from daily_rollup.streaming.sinks import BatchFolders, read_all, read_latest_by_key, run_to_end
 
 KEYS = list(DAY_KEYS)
@@ -39,6 +38,18 @@ def station_day_averages_stream(stream: DataFrame) -> DataFrame:
     return avg_by_station_day(stream)
 
 
+def on_time_averages_stream(stream: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
+    """The table job's averages over readings that arrived at most ``hours`` after their day ended,
+    with their number and the last arrival of any reading, late ones included."""
+    on_time = F.col("loaded_at") <= day_close(hours)
+    means = [F.avg(F.when(on_time, F.col(m))).alias(avg_name(m)) for m in MEASURES]
+    return (
+        stream.groupBy(STATION, *KEYS)
+        .agg(*means, F.count_if(on_time).alias("counted"), F.max("loaded_at").alias("last_loaded_at"))
+        .select(STATION, *(avg_name(m) for m in MEASURES), *KEYS, "counted", "last_loaded_at")
+    )
+
+
 def hourly_station_averages_stream(stream: DataFrame) -> DataFrame:
     """Tumbling one-hour windows of reading time per station; no watermark,
     so a reading counts however late it arrives."""
@@ -140,6 +151,7 @@ def hour_summaries_stream(stream: DataFrame) -> DataFrame:
 
 STATION_DAY_SCHEMA = TABLE_AVERAGE_SCHEMA
 _LONG, _DOUBLE, _INT, _TS = T.LongType(), T.DoubleType(), T.IntegerType(), T.TimestampNTZType()
+ON_TIME_SCHEMA = T.StructType([*STATION_DAY_SCHEMA.fields, *_schema(("counted", _LONG), ("last_loaded_at", _TS)).fields])
 HOURLY_SCHEMA = _schema(
     ("station_id", _LONG), ("window_start", _TS), ("readings", _LONG), ("avg_temp", _DOUBLE),
     ("avg_humidity", _DOUBLE), ("avg_wind_speed", _DOUBLE), ("avg_rain", _DOUBLE),
@@ -187,45 +199,33 @@ def run_report_sessions(spark: SparkSession, stream: DataFrame, root: str) -> Da
     return sessions_from_hours(hours)
 
 
-def run_closed_day_averages(
-    spark: SparkSession, stream: DataFrame, root: str, source: DataFrame | None = None
-) -> DataFrame:
-    """Publishes closed station-days to an append-only Parquet sink.
-
-    With ``source`` (the same readings as a batch DataFrame) the run treats
-    the end of the input as the end of time: days still open are published
-    too, once, by :func:`closed_days.still_open_days`. A later run over new
-    input skips station-days already in the sink.
-    """
-    out = f"{root}/out"
-    writer = closed_days.closed_day_averages(stream).writeStream.outputMode("append").foreachBatch(
-        _AppendNew(out, [STATION, *KEYS])
-    )
-    run_to_end(writer, f"{root}/checkpoint")
-    if source is not None:
-        clock = source.agg(F.max("loaded_at")).first()[0]
-        if clock is not None:
-            _AppendNew(out, [STATION, *KEYS])(closed_days.still_open_days(source, clock), -1)
-    return read_all(spark, out, STATION_DAY_SCHEMA)
-
-
-class _AppendNew:
-    """foreachBatch writer that appends only keys not yet in the sink, so a
-    station-day is published once even if a run is repeated."""
-
-    def __init__(self, root: str, keys):
-        self.root = root.rstrip("/")
-        self.keys = list(keys)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        folder = f"{self.root}/batch_id={batch_id}"
-        if path_exists(spark, self.root):
-            done = spark.read.parquet(self.root).where(F.col("batch_id") != batch_id).select(*self.keys)
-            done = done.select(*(F.col(k).alias(f"_done_{k}") for k in self.keys))
-            same = [batch[k].eqNullSafe(done[f"_done_{k}"]) for k in self.keys]
-            cond = same[0]
-            for c in same[1:]:
-                cond = cond & c
-            batch = batch.join(done, cond, "left_anti")
-        batch.write.mode("overwrite").parquet(folder)
+def run_closed_day_averages(spark: SparkSession, stream: DataFrame, root: str, include_open: bool = False) -> DataFrame:
+    """Publishes station-days once, after their day closes, and returns all published so far.
+
+    The stream keeps the averages of every station-day current; the greatest
+    ``loaded_at`` it has seen is the arrival clock. When the available input is
+    used up, station-days that the clock has closed are appended to the
+    published ones. With ``include_open`` the days still open are returned too,
+    as they stand, but never published."""
+    days = _run_update(spark, on_time_averages_stream(stream), root, [STATION, *KEYS], ON_TIME_SCHEMA)
+    clock = days.agg(F.max("last_loaded_at")).first()[0]
+    days = days.where("counted > 0")
+    closed = day_close(LATE_AFTER_HOURS) < F.lit(clock).cast("timestamp_ntz")
+    published = f"{root}/published"
+    done = _published(spark, published).select(*(F.col(c).alias(f"done_{c}") for c in [STATION, *KEYS]))
+    same = F.col(STATION).eqNullSafe(F.col(f"done_{STATION}"))
+    for key in KEYS:
+        same = same & (F.col(key) == F.col(f"done_{key}"))
+    fresh = days.where(closed).join(done, same, "left_anti").select(*STATION_DAY_SCHEMA.fieldNames())
+    # The first run's append makes the folder, even without a row.
+    fresh.write.mode("append").parquet(published)
+    result = _published(spark, published)
+    if include_open and clock is not None:
+        result = result.unionByName(days.where(~closed).select(*STATION_DAY_SCHEMA.fieldNames()))
+    return result
+
+
+def _published(spark: SparkSession, folder: str) -> DataFrame:
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], STATION_DAY_SCHEMA)
+    return spark.read.schema(STATION_DAY_SCHEMA).parquet(folder)

@@ -39,7 +39,7 @@ def run_to_end(stream_writer, checkpoint: str):
 
 def _read(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     if not path_exists(spark, root):
-        return spark.createDataFrame([], schema.add("batch_id", T.IntegerType()))
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())]))
     return spark.read.parquet(root)
 
 

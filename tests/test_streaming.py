@@ -5,6 +5,7 @@ import datetime as dt
 
 from daily_rollup.operators.averages import avg_by_station_day
 from daily_rollup.operators.sessions import report_sessions
+from daily_rollup.schema import OBSERVATION_SCHEMA
 from daily_rollup.streaming import rollups
 from daily_rollup.streaming.sources import observation_stream
 from tests.builders import observations_df, reading
@@ -29,27 +30,46 @@ def test_station_day_averages_survive_restart(spark, scratch):
     assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()]) is None
 
 
+def _days(rows):
+    return sorted((r["branch_name"], r["avg_temp"], r["day"]) for r in rows.collect())
+
+
 def test_closed_days_published_once_and_late_rows_dropped(spark, scratch):
     landing, root = f"{scratch}/landing", f"{scratch}/run"
-    d15 = dt.date(2024, 1, 15)
-    on_time = [reading("a", 1.0, obs_id=1, loaded_at=dt.datetime(2024, 1, 15, 13))]
+    _drop(spark, [reading("a", 1.0, obs_id=1, loaded_at=dt.datetime(2024, 1, 15, 13))], landing)
+    assert _days(rollups.run_closed_day_averages(spark, observation_stream(spark, landing), root)) == []
+    # An open day is returned on request and still published, complete, once it closes.
+    open_days = rollups.run_closed_day_averages(spark, observation_stream(spark, landing), root, include_open=True)
+    assert _days(open_days) == [("a", 1.0, 15)]
     later = [
         reading("a", 3.0, obs_id=2, loaded_at=dt.datetime(2024, 1, 17, 23)),
         # Arrives after the day closed (2024-01-18 00:00): dropped.
         reading("a", 100.0, obs_id=3, loaded_at=dt.datetime(2024, 1, 18, 1)),
         reading("b", 7.0, obs_id=4, day=dt.date(2024, 1, 17), loaded_at=dt.datetime(2024, 1, 18, 2)),
     ]
-    _drop(spark, on_time, landing)
-    out = rollups.run_closed_day_averages(spark, observation_stream(spark, landing), root)
-    assert out.count() == 0
     _drop(spark, later, landing)
-    out = rollups.run_closed_day_averages(spark, observation_stream(spark, landing), root)
-    assert [(r["branch_name"], r["avg_temp"], r["day"]) for r in out.collect()] == [("a", 2.0, d15.day)]
-    source = observations_df(spark, on_time + later)
-    out = rollups.run_closed_day_averages(spark, observation_stream(spark, landing), root, source=source)
-    assert sorted((r["branch_name"], r["avg_temp"], r["day"]) for r in out.collect()) == [("a", 2.0, 15), ("b", 7.0, 17)]
-    again = rollups.run_closed_day_averages(spark, observation_stream(spark, landing), root, source=source)
-    assert again.count() == 2
+    for _ in range(2):  # a rerun publishes nothing again
+        assert _days(rollups.run_closed_day_averages(spark, observation_stream(spark, landing), root)) == [("a", 2.0, 15)]
+    both = rollups.run_closed_day_averages(spark, observation_stream(spark, landing), root, include_open=True)
+    assert _days(both) == [("a", 2.0, 15), ("b", 7.0, 17)]
+
+
+def test_on_time_readings_count_across_micro_batches(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/run"
+    noon = dt.datetime(2024, 1, 16, 12)
+    # The second file ties with the first one's last arrival, the third is a minute older.
+    for i, at in enumerate([noon, noon, noon - dt.timedelta(minutes=1)]):
+        _drop(spark, [reading("a", float(i), obs_id=i, loaded_at=at)], landing)
+    _drop(spark, [reading("z", 1.0, obs_id=9, day=dt.date(2024, 1, 20), loaded_at=dt.datetime(2024, 1, 20, 1))], landing)
+    stream = observation_stream(spark, landing, max_files_per_trigger=1)
+    assert _days(rollups.run_closed_day_averages(spark, stream, root)) == [("a", 1.0, 15)]
+
+
+def test_empty_stream_leaves_the_shared_schema_alone(spark, scratch):
+    columns = rollups.STATION_DAY_SCHEMA.fieldNames()
+    spark.createDataFrame([], OBSERVATION_SCHEMA).write.parquet(f"{scratch}/landing")
+    assert _days(rollups.run_closed_day_averages(spark, observation_stream(spark, f"{scratch}/landing"), f"{scratch}/run")) == []
+    assert rollups.STATION_DAY_SCHEMA.fieldNames() == columns
 
 
 def test_first_versions_pass_each_id_once(spark, scratch):

@@ -4,7 +4,9 @@ import datetime as dt
 
 import pytest
 
+from daily_rollup.functions.dates import days_filter
 from daily_rollup.plans import table_job
+from daily_rollup.sources.catalog import append_partitioned_table, scan_catalog_table
 from daily_rollup.workspace import fresh_table_name
 from tests.builders import observations_df, reading
 
@@ -101,3 +103,41 @@ def test_schema_drift_stops_before_appending(spark, source, target):
     with pytest.raises(SchemaMismatch):
         table_job.publish_day_table(spark, source.withColumn("rain", F.col("rain").cast("string")), table, "20240115", path=path)
     assert not spark.catalog.tableExists(table)
+
+
+def test_several_days_prune_the_partitions_of_the_source(spark, source, scratch):
+    source.write.partitionBy("year", "month", "day").parquet(f"{scratch}/by-day")
+    by_day = spark.read.parquet(f"{scratch}/by-day")
+    plan = by_day.where(days_filter([D15, D16]))._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert "20240115" in filters and "20240116" in filters
+    assert by_day.where(days_filter([D15, D16])).count() == 3
+
+
+def test_source_is_read_from_a_catalog_table(spark, source, target):
+    table, path = target
+    name = fresh_table_name("readings")
+    source.write.option("path", f"{path}/source").saveAsTable(name)
+    assert table_job.publish_day_table(spark, scan_catalog_table(spark, name), table, "20240116", path=f"{path}/target")
+    assert _count(spark, table) == 1
+
+
+def test_restated_days_replace_what_was_published(spark, target):
+    table, path = target
+    late = dt.datetime(2024, 1, 17)
+    obs = observations_df(spark, [
+        reading("a", 1.0, obs_id=1, loaded_at=dt.datetime(2024, 1, 15, 13)), reading("a", 3.0, obs_id=2, loaded_at=late),
+        reading("b", 5.0, obs_id=3, day=D16, loaded_at=dt.datetime(2024, 1, 16, 13)),
+    ])
+    listing = spark.createDataFrame(
+        [("table", 2024, 1, d, None, 1, dt.datetime(2024, 1, d, 20)) for d in (15, 16)],
+        "target string, year int, month int, day int, marker boolean, file_count int, committed_at timestamp_ntz",
+    )
+    append_partitioned_table(table_job.averages_at_publication(listing, obs), table, path=path)
+
+    def state():
+        return sorted((r["branch_name"], r["avg_temp"], r["day"]) for r in spark.table(table).collect())
+
+    assert state() == [("a", 1.0, 15), ("b", 5.0, 16)]
+    assert table_job.restate_late_days(spark, listing, obs, table) == [D15]
+    assert state() == [("a", 2.0, 15), ("b", 5.0, 16)]

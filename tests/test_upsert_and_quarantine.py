@@ -57,3 +57,11 @@ def test_quarantine_splits_every_row_once(spark, scratch):
     assert everything.count() == len(rows)
     assert everything.select("obs_id").distinct().count() == len(rows)
     assert everything.where(F.col("reason").isNull()).count() == 0
+
+
+def test_correction_that_empties_its_old_day_leaves_one_row(spark, scratch):
+    table = fresh_table_name("current")
+    rows = _rows()
+    current_readings.upsert_latest(spark, observations_df(spark, [rows[4]]), table, path=scratch)
+    current_readings.upsert_latest(spark, observations_df(spark, [rows[5]]), table)
+    assert _state(spark, table) == [(3, 6.0, 14)]
