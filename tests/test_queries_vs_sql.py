@@ -42,6 +42,9 @@ CASES = {
     "missing_station_days": "operators/missing_station_days.sql",
     "station_hour_availability": "operators/station_hour_availability.sql",
     "station_report_sessions": "operators/station_report_sessions.sql",
+    "station_gap_report": "operators/station_gap_report.sql",
+    "station_day_averages_clean": "operators/station_day_averages_clean.sql",
+    "station_rename_timeline": "operators/station_rename_timeline.sql",
     "list_published_days": "operators/list_published_days.sql",
     "pending_days": "operators/pending_days.sql",
     "validate_date_arguments": "operators/validate_date_arguments.sql",
