@@ -36,7 +36,7 @@ from daily_rollup.llm.storage import documents, stored
 CAPACITY = 1024
 END_ID = 2
 #: White space outside ASCII, which the tokenizer's split rule also knows.
-WIDE_SPACE = "[\u0085   -     　]"
+WIDE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 #: Words whose ids a task remembers before it starts afresh.
 REMEMBERED = 2_000_000
 

@@ -33,7 +33,7 @@ BITS, VALUE_BITS = 62, 14
 DIGIT = 16
 LAST = (1 << BITS) - 1
 #: A cut may miss its median by this share of a shard.
-TOLERANCE = 0.001
+TOLERANCE = 0.005
 #: Rows of a shard that are numbered together.
 NUMBERED = 1_000_000
 
@@ -103,17 +103,17 @@ def find_cuts(placed: DataFrame, level: list[Node], dimensions: int) -> None:
         # Only rows of the bin that the last, coarser histogram found.
         bins = F.get(F.lit([start.get(n, -1) for n in range(len(level))]), F.col("node"))
         inside = placed.withColumn("position", _position(level, dimensions)).filter(F.shiftright("position", past) == bins)
-        counted = inside.groupBy("node", F.shiftright("position", shift).alias("bin")).agg(F.sum("size").alias("size"))
+        counted = inside.groupBy("node", F.shiftright("position", shift).alias("bin")).agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
         sums = F.sum("size").over(Window.partitionBy("node").orderBy("bin"))
         aim = F.get(F.lit([float(wanted.get(n, 0) - before.get(n, 0)) for n in range(len(level))]), F.col("node"))
-        crossed = counted.withColumn("upto", sums).filter(F.col("upto") >= aim).groupBy("node").agg(F.min(F.struct("bin", "upto", "size")).alias("at"))
+        crossed = counted.withColumn("upto", sums).filter(F.col("upto") >= aim).groupBy("node").agg(F.min(F.struct("bin", "upto", "size", "rows")).alias("at"))
         for row in crossed.collect():  # one row per node
-            n, (bin_, upto, size) = row["node"], row["at"]
+            n, (bin_, upto, size, rows) = row["node"], row["at"]
             rest = wanted[n] - before[n]
             closer = upto - rest <= rest - (upto - size)
             level[n].cut = ((bin_ + closer) << shift) - 1
             start[n], before[n] = bin_, before[n] + upto - size
-            if size <= TOLERANCE * wanted[n] / level[n].shards:
+            if rows == 1 or size <= TOLERANCE * wanted[n] / level[n].shards:
                 sizes.pop(n)
                 start[n] = -1
 
@@ -123,8 +123,9 @@ def assign_shards(docs: DataFrame, shards: int, dimensions: list[str]) -> DataFr
     level, placed = [Node(0, shards)], stored(positions(docs, dimensions).withColumn("node", F.lit(0)), "positions")
     while any(node.shards > 1 for node in level):
         find_cuts(placed, level, len(dimensions))
-        placed = stored(descend(placed, level, len(dimensions)), "positions")
-        level = grow(level)
+        placed, level = descend(placed, level, len(dimensions)), grow(level)
+        if any(node.shards > 1 for node in level):
+            placed = stored(placed, "positions")  # keeps the next searches' plans short
     shard = F.get(F.lit([node.first for node in level]), F.col("node"))
     placed = placed.select("doc_id", "size", "text_crc32", shard.cast("int").alias("shard"))
     # Numbers are given in parts of bounded size, each starting where the last one ends.
