@@ -119,7 +119,7 @@ def _passages(covered: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int]
         yield from zip(cuts[covered[cuts]].tolist(), ends[covered[cuts]].tolist())
 
 
-def _search(shared: Broadcast, last: bool) -> Callable:
+def _search(shared: Broadcast, keep_text: bool) -> Callable:
     """One pass over the documents, which adds what it finds to their passages and items."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +146,7 @@ def _search(shared: Broadcast, last: bool) -> Callable:
             items = [a + b for a, b in zip(batch.column("items").to_pylist(), items)]
             columns = [batch.column("row"), pa.array(words, pa.int64()), pa.array(passages, PASSAGES), pa.array(items, pa.list_(pa.string()))]
             names = ["row", "n_words", "passages", "items"]
-            if not last:
+            if keep_text:
                 columns.append(batch.column("text"))
                 names.append("text")
             yield pa.RecordBatch.from_arrays(columns, names=names)
@@ -168,21 +168,21 @@ def _slices(benchmark: DataFrame, window: int) -> Iterator[TestSuffixes]:
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """A row per document: its columns as the struct ``row``, ``n_words``, ``n_hit`` words inside passages,
+    """A row per document: its columns but the text as the struct ``row``, ``n_words``, ``n_hit`` words inside passages,
     the ``passages`` (first word, number of words) and the ``items`` they come from, as sorted strings."""
-    carried = [c for c in docs.columns if c != "text"]
-    return _find(docs.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"), "text"), benchmark, window)
+    return _find(docs, benchmark, window, keep_text=False)
 
 
-def _find(found: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    spark = found.sparkSession
+def _find(docs: DataFrame, benchmark: DataFrame, window: int, keep_text: bool) -> DataFrame:
+    spark = docs.sparkSession
+    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), "text")
     row = found.schema["row"].dataType.simpleString()
     found = found.withColumns({"passages": F.expr(f"cast(array() as {PASSAGES_SQL})"), "items": F.expr("cast(array() as array<string>)")})
     slices = [spark.sparkContext.broadcast(tests) for tests in _slices(benchmark, window)]
     for i, tests in enumerate(slices, 1):
-        last = i == len(slices)
-        found = found.mapInArrow(_search(tests, last), f"row {row}, n_words long, passages {PASSAGES_SQL}, items array<string>" + ", text string" * (not last))
-    return found.select("row", "n_words", _covered(F.array_sort("passages")).alias("n_hit"), "passages", F.array_sort(F.array_distinct("items")).alias("items"))
+        again = keep_text or i < len(slices)
+        found = found.mapInArrow(_search(tests, again), f"row {row}, n_words long, passages {PASSAGES_SQL}, items array<string>" + ", text string" * again)
+    return found.select("row", *["text"] * keep_text, "n_words", _covered(F.array_sort("passages")).alias("n_hit"), "passages", F.array_sort(F.array_distinct("items")).alias("items"))
 
 
 def _covered(passages: Column) -> Column:
@@ -203,8 +203,8 @@ def is_contaminated(share: float = SHARE) -> Column:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, share: float = SHARE) -> DataFrame:
     """The documents without those of which ``share`` or more stands in the benchmark, columns unchanged."""
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
-    return _find(whole, benchmark, window).filter(~is_contaminated(share)).select("row.*")
+    clean = _find(docs, benchmark, window, keep_text=True).filter(~is_contaminated(share))
+    return clean.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,7 +144,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = shared.value
         for batch in batches:
-            column = batch.column("text")
+            column = batch.column("row").field("text")
             lettered = pc.fill_null(pc.match_substring_regex(column, r"\pL"), False).to_numpy(zero_copy_only=False)
             found, scores = [], []
             for row, data, offsets in tx.blocks(*tx.flat(column)):
@@ -161,7 +161,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(found, pa.string()), pa.array(scores, pa.float64())], names=["row", "lang_pred", "score"])
 
     schema = f"row {docs.schema.simpleString()}, lang_pred string, score double"
-    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text").mapInArrow(run, schema)
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).mapInArrow(run, schema)
 
 
 def held_out() -> Column:
