@@ -51,8 +51,11 @@ def _header(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))
 
 
-def write_archive(pages: DataFrame, folder: str) -> None:
-    """Writes ``page_id, url, html`` as WARC files in a new folder."""
+def write_archive(pages: DataFrame, folder: str, compression: str = "none") -> None:
+    """Writes ``page_id, url, html`` as WARC files in a new folder.
+
+    With ``compression`` ``gzip`` a file takes about half the space, but is one gzip
+    member as a whole: damage then costs up to ``FILE_RECORDS`` records, not one."""
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), F.octet_length(html).alias("size"), F.sha2(html, 256).alias("digest"))
     firsts = pages.filter(F.col("size") >= LEAST_REVISIT).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
@@ -78,7 +81,7 @@ def write_archive(pages: DataFrame, folder: str) -> None:
         ).alias("value")
     )
     # The text writer closes each record with the blank lines that the format asks for.
-    records.write.option("lineSep", END).option("maxRecordsPerFile", FILE_RECORDS).text(folder)
+    records.write.option("lineSep", END).option("maxRecordsPerFile", FILE_RECORDS).option("compression", compression).text(folder)
 
 
 class Record(NamedTuple):
@@ -212,7 +215,7 @@ def quarantined(records: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page after a round trip through a WARC archive: its content's size and digest, and what it revisits."""
     folder = fresh_dir(spark, "web-archive")
-    write_archive(read_table(spark, data_dir, "pages"), folder)
+    write_archive(read_table(spark, data_dir, "pages"), folder, compression="gzip")
     records = read_archive(spark, folder, payloads=False).filter("problem is null")
     number = {c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1) for c in ("record_id", "refers_to")}
     return records.select(
