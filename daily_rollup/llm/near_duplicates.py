@@ -6,8 +6,10 @@ the least and the greatest hash of the set, so it needs half as many functions
 as values. Values are banded; documents that share a band are likely similar.
 
 1. Documents with equal sets become one class; only one stands for it later.
-2. In each band value, members point to its smallest one. Documents that
-   point to the same one at least twice fall into one family.
+2. In each band value, members point to its smallest one. All that pointers
+   connect are one family, so documents that share any band always meet. A
+   band joins so many values that documents which merely have a passage in
+   common rarely share one.
 3. Each family's full sets are compared, in blocks of bounded size, until all
    members that any link reaches are joined. A link needs
    ``intersection * 100 >= percent * union``.
@@ -36,9 +38,9 @@ from daily_rollup.llm.storage import documents, stored
 
 SHINGLE = 5
 PERCENT = 80
-BANDS = 40
+BANDS = 84
 #: Hash functions in a band; each gives two of its values.
-FUNCTIONS = 3
+FUNCTIONS = 5
 #: Shingles that one comparison holds from each of its two blocks.
 BLOCK_SHINGLES = 4_000_000
 
@@ -104,8 +106,8 @@ def families(classes: DataFrame) -> DataFrame:
     """``node, component``: which of the classes (``doc_id, bands``) may be similar."""
     members = classes.select("doc_id", F.explode("bands").alias("band"))
     first = members.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    pointers = members.join(first, "band").filter("doc_id != first").groupBy("doc_id", "first").count()
-    return connected_components(pointers.filter("count > 1").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    pointers = members.join(first, "band").filter("doc_id != first")
+    return connected_components(pointers.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:

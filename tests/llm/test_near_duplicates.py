@@ -48,6 +48,20 @@ def test_large_families_are_compared_in_blocks(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _brute_force(rows, 2)
 
 
+def test_near_copies_are_found_among_many_texts_with_common_passages(spark):
+    passages, draw = [prose(i, 12).split() for i in range(20)], random.Random(8)
+
+    def assembled(seed):
+        return [w for i in sorted(draw.sample(range(20), 10)) for w in passages[i]] + prose(seed, 10).split()
+
+    rows, pairs = [(i, " ".join(assembled(100 + i))) for i in range(3000)], range(3000, 3100, 2)
+    for first in pairs:
+        words = assembled(100 + first)
+        rows += [(first, " ".join(words)), (first + 1, " ".join(words[:-12] + prose(101 + first, 12).split()))]
+    found = {r["doc_id"]: r["component_id"] for r in group_near_duplicates(documents(spark, rows), shingle=2).collect()}
+    assert all(found[first] == found[first + 1] for first in pairs)
+
+
 def test_one_of_each_group_stays(spark):
     docs = documents(spark, [(3, prose(1, 50)), (1, prose(1, 50)), (2, prose(2, 50)), (4, None), (5, None)])
     kept = drop_near_duplicates(docs)
