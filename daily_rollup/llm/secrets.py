@@ -49,12 +49,19 @@ class Rule(NamedTuple):
                 yield match.span()
 
 
+#: A private key from its first line to its last. Without a last line, header lines and base64 that follow belong to it;
+#: line breaks may be written as escapes.
+PEM = (
+    r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----(?:(?:[^-]|-(?!----BEGIN ))*?-----END \1-----"
+    r"|(?:(?:\s|\\[rn])*(?:[A-Za-z-]+: [^\n\\]*|[A-Za-z0-9+/]{24,}={0,2}|[A-Za-z0-9+/]+={1,2}|(?:(?<=\n)|(?<=\\n))[A-Za-z0-9+/]+(?=[ \t\r]*(?:\n|\\[rn]|\Z))))*)"
+)
+
 RULES = (
     Rule("assign", 1, r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""", 2, 6, "(?i)password|passwd|secret|token|api_?key"),
     Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 20, "AKIA"),
     Rule("hex", 1, r"[0-9a-f]+", 0, 24, "[0-9a-f]{24}"),
     Rule("bearer", 1, r"(?i:bearer)\x20+([A-Za-z0-9._~+/=-]+)", 1, 20, "(?i)bearer"),
-    Rule("pem", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1, "PRIVATE KEY-----"),
+    Rule("pem", 2, PEM, 0, 1, "PRIVATE KEY-----"),
 )
 BASE = ("assign", "access", "hex")
 

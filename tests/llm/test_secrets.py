@@ -49,3 +49,19 @@ def test_redaction_masks_overlapping_spans_once(spark):
     rows = {r["doc_id"]: r for r in masked.collect()}
     assert rows[1]["text"] == "a [secret] b [secret]" and rows[1]["n_chars"] == 21
     assert rows[2]["text"] == "clean" and rows[3]["text"] is None
+
+
+def test_private_keys_are_masked_whole(spark):
+    begin, end, body = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "\n".join(["MIIEmadeUp+/" * 5] * 3 + ["c2hvcnQ="])
+    rows = [
+        (1, f"a {begin}\n{body}\n{end} b"),
+        (2, f"a {begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n{body}\n{end}\nb {begin}\n{body}\n{end}"),
+        (3, f"a {begin}\n{body}\nno last line"),
+        (4, f"a {begin}\\n{body}\\n{end}\\n b".replace("\n", "\\n")),
+        (5, f"a {begin} {body} b".replace("\n", " ")),
+        (6, f"a {begin}\n{body[:100]}"),
+    ]
+    masked = redact_secrets(documents(spark, rows), fresh_dir(spark, "ledger"))
+    assert {r["doc_id"]: r["text"] for r in masked.collect()} == {
+        1: "a [secret] b", 2: "a [secret]\nb [secret]", 3: "a [secret]\nno last line", 4: "a [secret]\\n b", 5: "a [secret] b", 6: "a [secret]",
+    }
