@@ -5,7 +5,8 @@ id; every vector is then assigned to its leaf. A query visits leaves best bin
 first: from a priority queue it takes the branch with the nearest centre and
 puts that branch's children in. How many leaves a query visits is calibrated:
 the number grows by quarters until the visited leaves hold the wanted share of true
-neighbours among the fitted vectors.
+neighbours among the fitted vectors. A query whose leaves hold too few vectors
+for a full result goes on to further leaves.
 
 Leaves are compared with their visitors in blocks of at most ``BLOCK_ROWS``
 vectors, so a leaf that holds many copies of one vector is spread over tasks.
@@ -85,17 +86,18 @@ class Tree:
                 pending += [(child, own[nearest == i]) for i, child in enumerate(below)]
         return at
 
-    def best_bins(self, row: np.ndarray, visits: int) -> list[int]:
-        """The first leaves that best-bin-first search reaches."""
+    def best_bins(self, row: np.ndarray, visits: int, sizes: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The first leaves that best-bin-first search reaches: ``visits``, and more until they hold ``least`` vectors by the leaves' ``sizes``."""
         distances = ((self.centres - row) ** 2).sum(axis=1)
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < visits:
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < visits or held < least):
             _, node = heapq.heappop(queue)
             if self.children[node]:
                 for child in self.children[node]:
                     heapq.heappush(queue, (float(distances[child]), child))
             else:
                 found.append(node)
+                held += sizes.get(node, 0) if sizes else 0
         return found
 
     def calibrate(self, rows: np.ndarray, k: int, recall: float) -> None:
@@ -158,7 +160,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, recall: float
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                leaves = [tree.value.best_bins(row, tree.value.visits) for row in _directions(_matrix(batch.column("embedding")))]
+                # One more than k, as the query may be among them.
+                leaves = [tree.value.best_bins(row, tree.value.visits, sizes.value, k + 1) for row in _directions(_matrix(batch.column("embedding")))]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int64()))], names=["query_id", "query", "leaves"])
 
     def compare(members: pa.Table, visitors: pa.Table) -> pa.Table:
@@ -176,7 +179,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, recall: float
 
     rows = rows.select(F.col("vec_id").cast("long"), "embedding")
     placed = stored(rows.mapInArrow(assign, "vec_id long, embedding array<double>, leaf long"), "leaves")
-    blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    counts = placed.groupBy("leaf").count()
+    sizes = rows.sparkSession.sparkContext.broadcast({r["leaf"]: r["count"] for r in counts.collect()})  # no more leaves than fitted vectors
+    blocks = counts.select("leaf", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
     members = placed.join(blocks, "leaf").select("leaf", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int").alias("block"), "vec_id", "embedding")
     visits = rows.filter(is_query).mapInArrow(visit, "query_id long, query array<double>, leaves array<long>")
     visits = visits.select("query_id", "query", F.explode("leaves").alias("leaf")).join(blocks, "leaf")

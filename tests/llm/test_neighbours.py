@@ -38,3 +38,12 @@ def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(50, [1.0, 0.0]), (1, [1.0, 1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r)[:3] for r in neighbours.nearest_vectors(table, F.col("vec_id") == 50, 5).collect()] == [(50, 1, 1)]
     assert neighbours.nearest_vectors(table.limit(0), F.col("vec_id") == 50, 5).count() == 0
+
+
+def test_queries_in_small_leaves_get_all_their_rows(spark):
+    draw = np.random.default_rng(3)
+    directions = draw.normal(size=(11, 8)).tolist()
+    vectors = [(i, directions[i % 10]) for i in range(1, 1000)] + [(5000, directions[10])]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(table, F.col("vec_id").isin(50, 5000), 5).collect()
+    assert sorted((r["query_id"], r["rank"]) for r in found) == [(q, rank) for q in (50, 5000) for rank in range(1, 6)]
