@@ -10,7 +10,8 @@ Reading: a record must have a version line, headers with its length, all its
 bytes, the closing blank lines and a block that matches its digest. Where one
 of these fails, the reader searches for the next version line (or, in
 compressed archives, the next gzip member) that starts a sound record, goes on
-from there, and reports the bytes in between as a gap.
+from there, and reports the bytes in between as a gap. A gzip member is unpacked
+as far as it goes, and its sound records are returned whatever else it holds.
 
 Rows: a null page is an empty one; a null url or id is left out of the record;
 pages that share the smallest id of their group are all responses; an empty
@@ -35,6 +36,8 @@ from daily_rollup.workspace import fresh_dir
 
 VERSION = b"WARC/1.1"
 LEAST_REVISIT = 100
+#: Compressed bytes that are unpacked at once.
+PIECE = 1 << 16
 #: Records in a file; a file is read by one task.
 FILE_RECORDS = 5000
 END = "\r\n\r\n"
@@ -51,11 +54,21 @@ def _header(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))
 
 
-def write_archive(pages: DataFrame, folder: str, compression: str = "none") -> None:
-    """Writes ``page_id, url, html`` as WARC files in a new folder.
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member without its last byte, a zero, which the text writer puts between rows.
 
-    With ``compression`` ``gzip`` a file takes about half the space, but is one gzip
-    member as a whole: damage then costs up to ``FILE_RECORDS`` records, not one."""
+    That byte is the highest of the member's size, so a record of 16 MB or more gets an empty member after it."""
+    for batch in batches:
+        members = []
+        for value in batch.column("value"):
+            member = zlib.compress(value.as_py().encode() + END.encode(), wbits=31)
+            member += b"" if member.endswith(b"\0") else zlib.compress(b"", wbits=31)
+            members.append(member[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["value"])
+
+
+def write_archive(pages: DataFrame, folder: str, compressed: bool = False) -> None:
+    """Writes ``page_id, url, html`` as WARC files in a new folder; ``compressed``: each record as a gzip member of its own."""
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), F.octet_length(html).alias("size"), F.sha2(html, 256).alias("digest"))
     firsts = pages.filter(F.col("size") >= LEAST_REVISIT).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
@@ -80,8 +93,10 @@ def write_archive(pages: DataFrame, folder: str, compression: str = "none") -> N
             F.col("block"),
         ).alias("value")
     )
-    # The text writer closes each record with the blank lines that the format asks for.
-    records.write.option("lineSep", END).option("maxRecordsPerFile", FILE_RECORDS).option("compression", compression).text(folder)
+    # The text writer closes each record with the blank lines that the format asks for, or each member with its last byte.
+    if compressed:
+        records = records.mapInArrow(_members, "value binary").select(F.col("value").cast("string"))
+    records.write.option("lineSep", "\0" if compressed else END).option("maxRecordsPerFile", FILE_RECORDS).option("compression", "none").text(folder)
 
 
 class Record(NamedTuple):
@@ -122,46 +137,67 @@ def parse_record(data: bytes, start: int) -> Record:
     return Record(end + 4, headers, block)
 
 
-def parse_member(data: bytes, start: int) -> tuple[int, list[Record]]:
-    """The end and the records of the gzip member at ``start``; Damaged if it isn't whole."""
-    unpack = zlib.decompressobj(wbits=31)
-    try:
-        plain = unpack.decompress(data[start:])
-    except zlib.error as error:
-        raise Damaged(f"gzip member: {error}") from error
-    if not unpack.eof:
-        raise Damaged("gzip member without an end")
-    records, at = [], 0
-    while at < len(plain):
-        records.append(parse_record(plain, at))
-        at = records[-1].end
-    return len(data) - len(unpack.unused_data), records
+def unpack_member(data: bytes, start: int) -> tuple[int, bytes, str]:
+    """Where the gzip member at ``start`` ends or breaks, what it holds up to there, and what is wrong with it, if anything."""
+    unpack, plain, at, step = zlib.decompressobj(wbits=31), [], start, PIECE
+    while at < len(data) and not unpack.eof:
+        before = unpack.copy()
+        try:
+            plain.append(unpack.decompress(data[at : at + step]))
+        except zlib.error as error:
+            if step == 1:
+                return at, b"".join(plain), f"gzip member: {error}"
+            unpack, step = before, 1  # once more, up to the very byte
+            continue
+        at = min(at + step, len(data))
+    return at - len(unpack.unused_data), b"".join(plain), "" if unpack.eof else "gzip member without an end"
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, Record | str]]:
-    """Offset, length and either the record or, for a gap, what was wrong at its start."""
+    """Offset, length and either the record or, for a gap, what was wrong at its start.
+
+    Records and gaps inside a gzip member have the member's place; the gap of a broken one reaches to the next."""
     packed = data[:2] == b"\x1f\x8b" or (VERSION[:5] not in data[:1024] and b"\x1f\x8b\x08" in data)
-    mark = b"\x1f\x8b\x08" if packed else VERSION[:5]
+    return _salvage_members(data) if packed else _salvage_records(data)
+
+
+def _salvage_records(data: bytes) -> Iterator[tuple[int, int, Record | str]]:
     at, gap, problem = 0, None, ""
     while at < len(data):
         try:
-            if packed:
-                end, records = parse_member(data, at)
-            else:
-                records = [parse_record(data, at)]
-                end = records[0].end
+            record = parse_record(data, at)
         except Damaged as error:
             if gap is None:
                 gap, problem = at, str(error)
-            found = data.find(mark, at + 1)
+            found = data.find(VERSION[:5], at + 1)
             at = found if found >= 0 else len(data)
             continue
         if gap is not None:
             yield gap, at - gap, problem
             gap = None
-        for record in records:
-            yield at, end - at, record
-        at = end
+        yield at, record.end - at, record
+        at = record.end
+    if gap is not None:
+        yield gap, len(data) - gap, problem
+
+
+def _salvage_members(data: bytes) -> Iterator[tuple[int, int, Record | str]]:
+    at, gap, problem = 0, None, ""
+    while at < len(data):
+        end, plain, broken = unpack_member(data, at)
+        found = [f for _, _, f in _salvage_records(plain)]
+        sound = any(isinstance(f, Record) for f in found)
+        if gap is not None and (sound or not broken):
+            yield gap, at - gap, problem
+            gap = None
+        for f in found:
+            if isinstance(f, Record) or not broken:
+                yield at, end - at, f
+        if broken:
+            if gap is None:
+                gap, problem = at, broken
+            end = data.find(b"\x1f\x8b\x08", at + 1)
+        at = end if end >= 0 else len(data)
     if gap is not None:
         yield gap, len(data) - gap, problem
 
@@ -215,7 +251,7 @@ def quarantined(records: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page after a round trip through a WARC archive: its content's size and digest, and what it revisits."""
     folder = fresh_dir(spark, "web-archive")
-    write_archive(read_table(spark, data_dir, "pages"), folder, compression="gzip")
+    write_archive(read_table(spark, data_dir, "pages"), folder, compressed=True)
     records = read_archive(spark, folder, payloads=False).filter("problem is null")
     number = {c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1) for c in ("record_id", "refers_to")}
     return records.select(

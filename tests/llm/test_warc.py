@@ -36,6 +36,28 @@ def test_compressed_archives_are_salvaged_by_member():
     assert _blocks(members[0] + broken + members[3]) == [b"first", (len(members[0]), len(broken)), b"last"]
 
 
+def test_sound_records_of_a_damaged_member_are_kept():
+    flipped = RECORDS[1].replace(b"holds", b"HOLDS")
+    whole = gzip.compress(RECORDS[0] + flipped + RECORDS[3])
+    assert _blocks(whole) == [b"first", (0, len(whole)), b"last"]
+    torn = gzip.compress(b"".join(RECORDS))[:-6]
+    assert _blocks(torn + whole) == [b"first", b"holds WARC/1.1\r\n inside", b"", b"last", (0, len(torn)), b"first", (len(torn), len(whole)), b"last"]
+
+
+def test_damage_in_a_compressed_archive_costs_one_page(spark):
+    folder = fresh_dir(spark, "warc")
+    pages = [(i, "http://a", f"page {i} " * 20) for i in range(30)] + [(30, "http://b", "long " * 3_500_000)]
+    write_archive(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), folder, compressed=True)
+    files = [bytes(r["content"]) for r in spark.read.format("binaryFile").load(folder).collect()]
+    assert sorted(len(f.block) for data in files for _, _, f in salvage(data)) == sorted(len(f.block) for data in files for _, _, f in salvage(gzip.decompress(data)))
+    data = max(files, key=lambda d: sum(1 for _ in salvage(d)))
+    places = [(at, length) for at, length, _ in salvage(data)]
+    at, length = places[1]
+    damaged = data[: at + length // 2] + b"\xff" * 8 + data[at + length // 2 + 8 :]
+    found = list(salvage(damaged))
+    assert [(a, n) for a, n, f in found if isinstance(f, str)] == [(at, length)] and len(found) == len(places)
+
+
 def test_round_trip_with_revisits_and_gaps(spark):
     long = "é" * 60
     rows = [(3, "http://a/x y", long), (1, None, long), (2, "http://b", "short"), (4, "http://c", "short"), (5, "http://d", None), (6, "http://e", long + "\r\n\r\nWARC/1.1\r\n")]
