@@ -8,11 +8,11 @@ of distinct followers) and tries a shorter context, where all followers of the
 longer one are excluded. As contexts start afresh at each word, a word costs
 the same everywhere and is scored once for the whole corpus.
 
-What is learned is a trie of contexts with counts. A branch is kept if its
-share of all bytes is at least ``LEAST_SHARE``, so a level has at most
-``1 / LEAST_SHARE`` branches for any corpus. Only this trie goes to all tasks.
-The vocabulary has no such bound: each block of texts gets the scores of its
-own words through joins.
+All contexts are kept, however rare, in a distributed table of byte runs with
+their counts. Runs that share the last ``SHARED`` bytes of context are scored
+together, as they hold all that their longer contexts have seen; counts for
+shorter contexts, of which there are few, go to all tasks. Words get the scores
+of their runs, and each block of texts those of its words, through joins.
 
 Rows: null and empty texts hold only the end; repeated rows teach and are
 scored once each; without any text to learn from all bytes are equally likely;
@@ -33,7 +33,9 @@ from daily_rollup.llm import text as tx
 from daily_rollup.llm.storage import documents, stored
 
 ORDER = 5
-LEAST_SHARE = 2.0**-22
+SHARED = 2
+#: Byte runs that are scored together, about.
+GROUP_GRAMS = 200_000
 #: The byte that closes a word, and the word that stands for the end of a text.
 CLOSE = 0x20
 END = "\n"
@@ -108,7 +110,7 @@ def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def gram_counts(vocabulary: DataFrame) -> DataFrame:
-    """``level, gram, count`` of all contexts up to ORDER bytes with their next byte, weighted by the words' counts."""
+    """``gram, count`` of all bytes with the ORDER bytes before them, weighted by the words' counts; 0 for those not learned."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,9 +119,13 @@ def gram_counts(vocabulary: DataFrame) -> DataFrame:
             counts = np.bincount(numbers, weights=batch.column("count").to_numpy()[own], minlength=len(first))
             yield pa.RecordBatch.from_arrays([pa.array(grams[first].view(np.int64)), pa.array(counts.astype(np.int64))], names=["gram", "count"])
 
-    longest = vocabulary.select("word", "count").mapInArrow(run, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
-    levels = F.array(*[F.struct(F.lit(j).alias("level"), F.col("gram").bitwiseAND(F.lit(int(_mask(j)))).alias("gram")) for j in range(ORDER + 1)])
-    return longest.select(F.explode(levels).alias("at"), "count").groupBy("at.level", "at.gram").agg(F.sum("count").alias("count"))
+    return vocabulary.select("word", "count").mapInArrow(run, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
+
+
+def level_counts(grams: np.ndarray, counts: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of ``level + 1`` bytes that the grams end in, and their counts."""
+    found, own = np.unique(grams & _mask(level), return_inverse=True)
+    return found, np.bincount(own, weights=counts, minlength=len(found))
 
 
 class ContextTrie:
@@ -172,27 +178,35 @@ def _find(keys: np.ndarray, wanted: np.ndarray, *values: np.ndarray) -> list[np.
     return [np.where(keys[at] == wanted, v[at], 0.0) for v in values]
 
 
-def train_trie(vocabulary: DataFrame) -> ContextTrie:
-    """The trie of a vocabulary of ``word, count``."""
-    counts = stored(gram_counts(vocabulary.filter("count > 0")), "gram-counts")
-    total = counts.filter("level = 0").agg(F.sum("count")).first()[0] or 0
-    kept = counts.filter(F.col("count") >= F.lit(total * LEAST_SHARE)).toArrow()  # at most 1 / LEAST_SHARE rows per level
-    level, gram, count = (kept.column(c).to_numpy() for c in ("level", "gram", "count"))
-    return ContextTrie([(gram[level == j].view(np.uint64), count[level == j]) for j in range(ORDER + 1)])
+def score_grams(counts: DataFrame) -> DataFrame:
+    """``gram, score``: the log10 probability of each gram's last byte, learned from all counts."""
+    ending = F.col("gram").bitwiseAND(F.lit(int(_mask(SHARED - 1)))).alias("gram")
+    short = counts.filter("count > 0").groupBy(ending).agg(F.sum("count").alias("count")).toArrow()  # at most 256 ** SHARED rows
+    short = short.column("gram").to_numpy().view(np.uint64), short.column("count").to_numpy()
+    shared = counts.sparkSession.sparkContext.broadcast([level_counts(*short, level) for level in range(SHARED)])
+
+    def score(group: pa.Table) -> pa.Table:
+        grams, seen = group.column("gram").to_numpy().view(np.uint64), group.column("count").to_numpy()
+        known = seen > 0
+        longer = [level_counts(grams[known], seen[known], level) for level in range(SHARED, ORDER + 1)]
+        return pa.table({"gram": group.column("gram"), "score": pa.array(ContextTrie([*shared.value, *longer]).log_probability(grams))})
 
+    groups = counts.count() // GROUP_GRAMS + 1
+    context = F.shiftright("gram", 8).bitwiseAND(F.lit(int(_mask(SHARED - 1))))
+    return counts.groupBy(F.pmod(F.xxhash64(context), F.lit(groups)).alias("group")).applyInArrow(score, "gram long, score double")
 
-def score_words(vocabulary: DataFrame, trie: ContextTrie) -> DataFrame:
-    """The vocabulary with each word's ``score``, its log10 probability."""
-    shared = vocabulary.sparkSession.sparkContext.broadcast(trie)
+
+def score_words(vocabulary: DataFrame) -> DataFrame:
+    """The vocabulary of ``word, count`` with each word's ``score``, its log10 probability."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams, own = word_grams(batch.column("word"))
-            numbers, first = tx.distinct(grams)
-            scores = np.bincount(own, weights=shared.value.log_probability(grams[first])[numbers], minlength=batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("count"), pa.array(scores, pa.float64())], names=["word", "count", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("word").take(pa.array(own)), pa.array(grams.view(np.int64))], names=["word", "gram"])
 
-    return vocabulary.select("word", "count").mapInArrow(run, "word string, count long, score double")
+    scores = score_grams(stored(gram_counts(vocabulary), "gram-counts"))
+    runs = vocabulary.select("word").mapInArrow(run, "word string, gram long")
+    return vocabulary.select("word", "count").join(runs.join(scores, "gram").groupBy("word").agg(F.sum("score").alias("score")), "word")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -203,7 +217,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     words = blocks.filter("word is not null").select("block", "number", "word", "count")
     vocabulary = stored(words.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
     size = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count_if(F.col("count") > 0).alias("distinct")).first()
-    scored = score_words(vocabulary, train_trie(vocabulary))
+    scored = stored(score_words(vocabulary), "word-scores")
     base = F.log10((F.col("count") + 0.5) / F.lit(size["tokens"] + 0.5 * (size["distinct"] + 1)))
     scored = scored.select("word", (F.col("count") > 0).alias("known"), base.alias("base_score"), "score")
     scored = words.drop("count").join(scored, "word").drop("word")

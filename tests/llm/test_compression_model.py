@@ -35,6 +35,16 @@ def test_escape_excludes_what_the_longer_context_has_seen():
     assert abs(found - math.log10(1 / 2 * 1 / (7 + 4))) < 1e-9
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(model, "GROUP_GRAMS", 20)
+    words = {"the": 10**9, "zebra": 3, "zebras": 2, "breathe": 40, "\n": 10**7, "unseen": 0}
+    found = {r["word"]: r["score"] for r in model.score_words(spark.createDataFrame(list(words.items()), "word string, count long")).collect()}
+    trie = _trie({w: n for w, n in words.items() if n})
+    grams, own = model.word_grams(pa.array(list(words)))
+    expected = np.bincount(own, weights=trie.log_probability(grams))
+    assert np.allclose([found[w] for w in words], expected)
+
+
 def test_base_and_counts_match_plain_counting(spark):
     texts = {1: "The cat  the", 2: None, 3: "", 4: "a cat sat", 5: "unseen the", 6: prose(1, 300), 7: prose(1, 300)}
     teaches = {1, 2, 4, 6}
