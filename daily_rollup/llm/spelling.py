@@ -14,7 +14,9 @@ the other. Near words are found by pivotal grams, without comparing all pairs:
    word's two pivots. One edit moves a bigram by at most one place, and only in
    the direction in which it changes the length. Of two near words, that whose
    prefix ends with the rarer bigram always finds the other.
-4. What the index returns is verified by edit distance inside the join.
+4. What the index returns is verified inside the join: first by the letters that
+   both words hold once or more, and twice or more, of which one edit changes
+   two at most; then by edit distance.
 
 A word's ``form`` is its most frequent near word (ties: the first in code-point
 order), if that is at least ``RATIO`` times as frequent; ``root`` follows forms
@@ -26,8 +28,9 @@ empty table gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
-from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,15 +42,33 @@ LETTERS = "[A-Za-zÀ-ÿ]+"
 LEAST_LENGTH = 6
 LEAST_COUNT = 5
 RATIO = 5
+#: Distinct words that a task counts before it passes them on.
+HELD_WORDS = 500_000
 #: How one edit can change a word's length, and the place of a bigram that it leaves whole.
 SHIFTS = ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word, n``: every word that is long and frequent enough."""
-    runs = docs.select(F.explode(F.regexp_extract_all("text", F.lit(f"({LETTERS})"))).alias("run")).groupBy("run").count()
-    words = runs.groupBy(F.translate("run", ascii_uppercase, ascii_lowercase).alias("word")).agg(F.sum("count").alias("n"))
-    return words.filter((F.length("word") >= LEAST_LENGTH) & (F.col("n") >= LEAST_COUNT))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch.column("text"):
+                # As bytes, only A-Z change.
+                counts.update(re.findall(LETTERS, text.as_buffer().to_pybytes().lower().decode()))
+                if len(counts) > HELD_WORDS:
+                    yield _long_words(counts)
+                    counts.clear()
+        yield _long_words(counts)
+
+    found = docs.select("text").filter("text is not null").mapInArrow(run, "word string, n long")
+    return found.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)
+
+
+def _long_words(counts: Counter[str]) -> pa.RecordBatch:
+    words = [word for word in counts if len(word) >= LEAST_LENGTH]
+    return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([counts[w] for w in words], pa.int64())], names=["word", "n"])
 
 
 def bigram_weights(words: DataFrame) -> dict[str, int]:
@@ -71,39 +92,51 @@ def pivots(prefix: list[tuple[int, int]], wanted: int = 2) -> list[int]:
     return best[-1][wanted][1]
 
 
+def letter_bits(word: str) -> int:
+    """Which letters a word holds (lower 32 bits) and which it holds repeatedly (upper ones); some letters share a bit."""
+    once = twice = 0
+    for letter in word:
+        bit = 1 << (ord(letter) & 31)
+        twice |= once & bit
+        once |= bit
+    return (once | twice << 32) - (twice >> 31 << 64)
+
+
 def index_entries(words: DataFrame) -> DataFrame:
-    """``word, n, last`` (the prefix's most frequent bigram) and the bigrams of prefix and pivots with their places."""
+    """``word, n, letters, last`` (the prefix's most frequent bigram) and the bigrams of prefix and pivots with their places."""
     weights = bigram_weights(words)
     order = {gram: i for i, gram in enumerate(sorted(weights, key=lambda g: (weights[g], g)))}
     entry = pa.list_(pa.struct([("gram", pa.int32()), ("at", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            last, prefixes, chosen = [], [], []
+            letters, last, prefixes, chosen = [], [], [], []
             for word in batch.column("word").to_pylist():
+                letters.append(letter_bits(word))
                 grams = [word[i : i + 2] for i in range(len(word) - 1)]
                 ranks = [order[gram] for gram in grams]
                 last.append(sorted(ranks)[2])
                 places = [i for i, rank in enumerate(ranks) if rank <= last[-1]]
                 prefixes.append([(ranks[i], i) for i in places])
                 chosen.append([(ranks[i], i) for i in pivots([(i, weights[grams[i]]) for i in places])])
-            columns = [*batch.columns, pa.array(last, pa.int32()), pa.array(prefixes, entry), pa.array(chosen, entry)]
-            yield pa.RecordBatch.from_arrays(columns, names=["word", "n", "last", "prefix", "pivots"])
+            columns = [*batch.columns, pa.array(letters, pa.int64()), pa.array(last, pa.int32()), pa.array(prefixes, entry), pa.array(chosen, entry)]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "n", "letters", "last", "prefix", "pivots"])
 
     entries = "array<struct<gram: int, at: int>>"
-    return words.select("word", "n").mapInArrow(run, f"word string, n long, last int, prefix {entries}, pivots {entries}")
+    return words.select("word", "n").mapInArrow(run, f"word string, n long, letters long, last int, prefix {entries}, pivots {entries}")
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """``word, near, near_n``: each word with every word that is one edit away."""
     entries = stored(index_entries(words), "word-index").withColumn("length", F.length("word"))
     shifts = F.explode(F.array(*(F.struct(F.lit(length).alias("length"), F.lit(at).alias("at")) for length, at in SHIFTS)))
-    asked = entries.select("word", "n", "last", "length", F.explode("pivots").alias("pivot")).withColumn("shift", shifts)
-    asked = asked.select("word", "n", "last", F.col("pivot.gram").alias("gram"), (F.col("pivot.at") + F.col("shift.at")).alias("at"), (F.col("length") + F.col("shift.length")).alias("length")).alias("a")
-    held = entries.select("word", "n", "last", "length", F.inline("prefix")).alias("b")
+    asked = entries.select("word", "n", "letters", "last", "length", F.explode("pivots").alias("pivot")).withColumn("shift", shifts)
+    asked = asked.select("word", "n", "letters", "last", F.col("pivot.gram").alias("gram"), (F.col("pivot.at") + F.col("shift.at")).alias("at"), (F.col("length") + F.col("shift.length")).alias("length")).alias("a")
+    held = entries.select("word", "n", "letters", "last", "length", F.inline("prefix")).alias("b")
     same_entry = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("gram", "at", "length")]
+    same_letters = F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= 2
     one_edit = F.levenshtein("a.word", "b.word", 1) == 1
-    pairs = asked.join(held, [*same_entry, F.col("a.last") <= F.col("b.last"), one_edit])
+    pairs = asked.join(held, [*same_entry, F.col("a.last") <= F.col("b.last"), same_letters, one_edit])
     both = F.explode(F.array(F.struct(F.col("a.word").alias("word"), F.col("b.word").alias("near"), F.col("b.n").alias("near_n")), F.struct(F.col("b.word").alias("word"), F.col("a.word").alias("near"), F.col("a.n").alias("near_n"))))
     return pairs.select(both.alias("pair")).select("pair.*").distinct()
 
