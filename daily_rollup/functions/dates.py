@@ -69,6 +69,12 @@ def day_close(hours_after_end: int, year: str = "year", month: str = "month", da
     return end + F.make_interval(hours=F.lit(hours_after_end))
 
 
+def wall_clock(value: dt.datetime | None) -> Column:
+    """A TIMESTAMP_NTZ literal. It is written as text, because a ``datetime``
+    passed to ``lit`` goes through the machine's and the session's time zones."""
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_parts(date_col: Column) -> list[Column]:
     """``year, month, day`` integer columns of a DATE column."""
     return [

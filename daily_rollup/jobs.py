@@ -15,12 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daily_rollup.functions.dates import day_filter, days_filter, parse_date_arg_py
+from daily_rollup.functions.dates import day_filter, days_filter, parse_date_arg_py, wall_clock
 from daily_rollup.operators import approx, averages, climate, publication, quality, sessions, views
 from daily_rollup.plans import current_readings, file_job, quarantine, table_job
 from daily_rollup.schema import FILE_AVERAGE_SCHEMA, STATION, TABLE_AVERAGE_SCHEMA, TARGET_FILE
 from daily_rollup.sources import day_folders, tables
-from daily_rollup.sources.catalog import append_partitioned_table, scan_catalog_table
+from daily_rollup.sources.catalog import append_partitioned_table, folder_as_table
 from daily_rollup.streaming import rollups
 from daily_rollup.streaming.sources import file_as_stream_path, observation_stream
 from daily_rollup.workspace import fresh_dir, fresh_table_name
@@ -29,9 +29,9 @@ from daily_rollup.workspace import fresh_dir, fresh_table_name
 DEFAULT_DAY = dt.date(2024, 1, 15)
 # Date argument of the publishing jobs when none is given: a day that both targets lack.
 DEFAULT_DATE_ARG = "20240211"
-# Calendar year covered by the register-based and status reports.
 # Files that a stream takes into one micro-batch.
 FILES_PER_TRIGGER = 1000
+# Calendar year covered by the register-based and status reports.
 REPORT_START = dt.date(2024, 1, 1)
 REPORT_END = dt.date(2024, 12, 31)
 
@@ -390,22 +390,16 @@ def repair_half_written_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_job.read_published_days(spark, target_root, run.published)
 
 
-def _observation_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations as the table job reads them: a table of the session's catalog."""
-    name = fresh_table_name("observations")
-    spark.catalog.createTable(name, path=tables.table_path(data_dir, tables.OBSERVATIONS), source="parquet")
-    return scan_catalog_table(spark, name)
-
-
 def publish_day_table(spark: SparkSession, data_dir: str, date_arg: str = DEFAULT_DATE_ARG) -> DataFrame:
     """Runs the table job for one date argument into a fresh table, treating ``published_days`` as the listing; returns the rows appended."""
     day = parse_date_arg_py(date_arg)
     table = fresh_table_name("station_day_averages")
     path = fresh_dir(spark, table)
     listing = tables.published_days(spark, data_dir)
-    source = _observation_table(spark, data_dir)
-    if table_job.publish_day_table(spark, source, table, date_arg, listing=listing, path=path):
-        return table_job.read_table_days(spark, table, [day])
+    readings = tables.table_path(data_dir, tables.OBSERVATIONS)
+    with folder_as_table(spark, readings, fresh_table_name("observations")) as source:
+        if table_job.publish_day_table(spark, source, table, date_arg, listing=listing, path=path):
+            return table_job.read_table_days(spark, table, [day])
     return spark.createDataFrame([], TABLE_AVERAGE_SCHEMA)
 
 
@@ -445,7 +439,7 @@ def latest_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = _obs(spark, data_dir)
     first, last = obs.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     if first is not None:
-        middle = F.lit(first + (last - first) / 2).cast("timestamp_ntz")
+        middle = wall_clock(first + (last - first) / 2)
         current_readings.upsert_latest(spark, obs.where(F.col("loaded_at") <= middle), table, path=path)
         obs = obs.where(F.col("loaded_at") > middle)
     current_readings.upsert_latest(spark, obs, table, path=path)

@@ -19,6 +19,22 @@ def scan_catalog_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
+@contextmanager
+def folder_as_table(spark: SparkSession, path: str, table: str):
+    """Parquet files under ``path`` as a catalog table for the time of a ``with`` block.
+
+    A folder partitioned by name (``year=2024/...``) has its partitions registered;
+    without that the table would look empty. Leaving the block drops the catalog
+    entry and keeps the files."""
+    spark.catalog.createTable(table, path=path, source="parquet")
+    try:
+        if any(column.isPartition for column in spark.catalog.listColumns(table)):
+            spark.catalog.recoverPartitions(table)
+        yield scan_catalog_table(spark, table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 

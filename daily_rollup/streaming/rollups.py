@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daily_rollup.functions.dates import day_close
+from daily_rollup.functions.dates import day_close, wall_clock
 from daily_rollup.functions.measures import avg_columns, valid_temp
 from daily_rollup.operators.averages import avg_by_station_day
 from daily_rollup.operators.sessions import sessions_from_hours
 from daily_rollup.schema import DAY_KEYS, MEASURES, OBSERVATION_SCHEMA, STATION, TABLE_AVERAGE_SCHEMA, avg_name
 from daily_rollup.sources.day_folders import path_exists
-from daily_rollup.streaming.sinks import BatchFolders, read_all, read_latest_by_key, run_to_end
+from daily_rollup.streaming.sinks import BatchFolders, read_latest_by_key, run_to_end
 
 KEYS = list(DAY_KEYS)
 
@@ -115,20 +115,20 @@ def late_readings_stream(stream: DataFrame, hours: int = LATE_AFTER_HOURS) -> Da
 
 
 def first_versions_stream(stream: DataFrame, key: str = "obs_id", order: str = "loaded_at") -> DataFrame:
-    """Each reading id passed on once: its earliest version in the first
-    micro-batch that carries it.
+    """Each reading id passed on once, in its earliest version.
 
-    The state keeps one aggregate per id. Every row carries its micro-batch
-    time; the aggregate keeps the earliest one, so an id is emitted only in
-    the batch where it first appears, and later re-sends or corrections
-    update state without being passed on again.
+    The state keeps the earliest version of each id and the time of the
+    micro-batch that brought it. Only versions of the current micro-batch are
+    passed on, so later re-sends and corrections are held back. If files come
+    out of order, an id is passed on again when an earlier version turns up,
+    which then replaces the one before; equal arrival times don't.
     """
     cols = stream.columns
     tagged = stream.withColumn("_batch_time", F.current_timestamp())
     firsts = tagged.groupBy(key).agg(
-        F.min_by(F.struct(*cols), F.col(order)).alias("_row"), F.min("_batch_time").alias("_first_batch")
+        F.min_by(F.struct(*cols, "_batch_time"), F.struct(order, "_batch_time")).alias("_row")
     )
-    return firsts.where(F.col("_first_batch") == F.current_timestamp()).select("_row.*")
+    return firsts.where(F.col("_row._batch_time") == F.current_timestamp()).select(*(f"_row.{c}" for c in cols))
 
 
 def hour_summaries_stream(stream: DataFrame) -> DataFrame:
@@ -187,9 +187,7 @@ def run_late_readings(spark: SparkSession, stream: DataFrame, root: str) -> Data
 
 
 def run_first_versions(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    writer = first_versions_stream(stream).writeStream.outputMode("update").foreachBatch(BatchFolders(f"{root}/out"))
-    run_to_end(writer, f"{root}/checkpoint")
-    return read_all(spark, f"{root}/out", OBSERVATION_SCHEMA)
+    return _run_update(spark, first_versions_stream(stream), root, ["obs_id"], OBSERVATION_SCHEMA)
 
 
 def run_report_sessions(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
@@ -210,7 +208,7 @@ def run_closed_day_averages(spark: SparkSession, stream: DataFrame, root: str, i
     days = _run_update(spark, on_time_averages_stream(stream), root, [STATION, *KEYS], ON_TIME_SCHEMA)
     clock = days.agg(F.max("last_loaded_at")).first()[0]
     days = days.where("counted > 0")
-    closed = day_close(LATE_AFTER_HOURS) < F.lit(clock).cast("timestamp_ntz")
+    closed = day_close(LATE_AFTER_HOURS) < wall_clock(clock)
     published = f"{root}/published"
     done = _published(spark, published).select(*(F.col(c).alias(f"done_{c}") for c in [STATION, *KEYS]))
     same = F.col(STATION).eqNullSafe(F.col(f"done_{STATION}"))

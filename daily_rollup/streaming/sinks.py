@@ -4,10 +4,8 @@
 ``<root>/batch_id=n`` with overwrite, so a batch replayed after a failure
 replaces its own earlier attempt and nothing is counted twice.
 
-* For update-mode aggregations each folder holds the keys changed in that
-  batch; the current result is the newest row per key
-  (:func:`read_latest_by_key`, a partial ``max_by`` aggregate).
-* For append-only outputs every folder holds new rows (:func:`read_all`).
+Each folder holds the keys changed in that batch; the current result is the
+newest row per key (:func:`read_latest_by_key`, a partial ``max_by`` aggregate).
 """
 
 from __future__ import annotations
@@ -43,10 +41,6 @@ def _read(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     return spark.read.parquet(root)
 
 
-def read_all(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    return _read(spark, root, schema).select(*schema.fieldNames())
-
-
 def read_latest_by_key(spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     cols = schema.fieldNames()
     df = _read(spark, root, schema)

@@ -2,6 +2,9 @@
 nor re-count rows, and each closed day is published once."""
 
 import datetime as dt
+import time
+
+import pytest
 
 from daily_rollup.operators.averages import avg_by_station_day
 from daily_rollup.operators.sessions import report_sessions
@@ -54,6 +57,24 @@ def test_closed_days_published_once_and_late_rows_dropped(spark, scratch):
     assert _days(both) == [("a", 2.0, 15), ("b", 7.0, 17)]
 
 
+@pytest.fixture()
+def seoul(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_days_close_at_the_same_time_in_every_time_zone(spark, scratch, seoul):
+    landing, root = f"{scratch}/landing", f"{scratch}/run"
+    # The day closes at 2024-01-18 00:00; in a session nine hours ahead it is still open at 20:00 before.
+    for i, at in enumerate([dt.datetime(2024, 1, 17, 20), dt.datetime(2024, 1, 17, 23)]):
+        _drop(spark, [reading("a", 1.0 + 2 * i, obs_id=i, loaded_at=at)], landing)
+        assert _days(rollups.run_closed_day_averages(spark, observation_stream(spark, landing), root)) == []
+    _drop(spark, [reading("b", 7.0, obs_id=4, day=dt.date(2024, 1, 17), loaded_at=dt.datetime(2024, 1, 18, 2))], landing)
+    assert _days(rollups.run_closed_day_averages(spark, observation_stream(spark, landing), root)) == [("a", 2.0, 15)]
+
+
 def test_on_time_readings_count_across_micro_batches(spark, scratch):
     landing, root = f"{scratch}/landing", f"{scratch}/run"
     noon = dt.datetime(2024, 1, 16, 12)
@@ -82,6 +103,18 @@ def test_first_versions_pass_each_id_once(spark, scratch):
     assert got.count() == 2
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2, 1000])
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 0, 2)])
+def test_first_versions_do_not_depend_on_files_or_batches(spark, scratch, order, files_per_batch):
+    landing = f"{scratch}/landing"
+    versions = [reading("a", float(i), obs_id=1, loaded_at=T0 + dt.timedelta(hours=i)) for i in range(3)]
+    for i in order:
+        _drop(spark, [versions[i], reading("b", 5.0, obs_id=10 + i)], landing)
+        time.sleep(0.01)  # file times tell the stream their order
+    got = rollups.run_first_versions(spark, observation_stream(spark, landing, files_per_batch), f"{scratch}/run")
+    assert sorted((r["obs_id"], r["temp"]) for r in got.collect()) == [(1, 0.0), (10, 5.0), (11, 5.0), (12, 5.0)]
+
+
 def test_sessions_split_only_on_gaps_over_three_hours(spark, scratch):
     times = [T0, T0 + dt.timedelta(hours=3), T0 + dt.timedelta(hours=6, seconds=1), T0 + dt.timedelta(hours=6, seconds=1)]
     rows = [reading("a", 1.0, obs_id=i, obs_time=t) for i, t in enumerate(times)]

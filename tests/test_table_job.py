@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from daily_rollup import jobs
 from daily_rollup.functions.dates import days_filter
 from daily_rollup.plans import table_job
 from daily_rollup.sources.catalog import append_partitioned_table, scan_catalog_table
@@ -141,3 +142,14 @@ def test_restated_days_replace_what_was_published(spark, target):
     assert state() == [("a", 1.0, 15), ("b", 5.0, 16)]
     assert table_job.restate_late_days(spark, listing, obs, table) == [D15]
     assert state() == [("a", 2.0, 15), ("b", 5.0, 16)]
+
+
+def test_a_source_partitioned_by_day_publishes_its_rows(spark, source, scratch):
+    """The source folder may be one file or a folder per day; both publish the same, and no table is left over."""
+    for name, keys in (("plain", []), ("by_day", ["year", "month", "day"])):
+        source.write.partitionBy(*keys).parquet(f"{scratch}/{name}/observations.parquet")
+        spark.createDataFrame([], "target string, year int, month int, day int, marker boolean, file_count int, committed_at timestamp_ntz").write.parquet(f"{scratch}/{name}/published_days.parquet")
+        rows = jobs.publish_day_table(spark, f"{scratch}/{name}", "20240115").collect()
+        assert sorted((r["branch_name"], r["avg_temp"]) for r in rows) == [("a", 1.0), ("b", 3.0)]
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("observations_")]
+    assert spark.read.parquet(f"{scratch}/by_day/observations.parquet").count() == 4
