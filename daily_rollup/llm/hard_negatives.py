@@ -12,9 +12,9 @@ split into disjoint slots instead:
 3. Read from the top, a window is its own slot and all slots below it, so its
    best rows are the best of these slots' rows, down to its lower limit.
 
-All rows are scored against all anchors in blocks: anchors are dealt to groups of
-about ``ANCHOR_ROWS``, and each group meets all rows in ``PARTS`` parts, which
-stream past it. What tasks return grows with the anchors alone.
+All rows are scored against all anchors in blocks: a group of anchors meets all
+rows in a fixed number of parts, which stream past it. What tasks return grows
+with the anchors alone.
 
 Scores are inner products of components scaled by ``SCALE`` and rounded down, so
 they are whole numbers that no order of summation changes; they must fit a long.
@@ -35,6 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daily_rollup.llm.ranking import Best, dealt, matrix
 from daily_rollup.llm.storage import stored
 
 SCALE = 256
@@ -42,8 +43,6 @@ POSITIVES = 5
 NEGATIVES = 3
 LOW = 50
 HIGH = 95
-ANCHOR_ROWS = 4096
-PARTS = 32
 #: Scores that a task holds at once.
 SCORES = 1 << 21
 #: Sums of products below this are exact in double precision.
@@ -63,42 +62,10 @@ def scaled_vectors(vectors: DataFrame) -> DataFrame:
     return rows.filter(F.size("vector") == (common["n"] if common else 0))
 
 
-class SlotBest:
-    """The best ``k`` rows of each anchor and slot so far; ties go to the smaller id."""
-
-    def __init__(self, anchors: int, slots: int, k: int):
-        self.k = k
-        self.kept = np.zeros((4, 0), dtype=np.int64)  # anchor, slot, score, id
-        self.least = np.full((anchors, slots), np.iinfo(np.int64).min)  # what a row must reach to enter
-
-    def add(self, scores: np.ndarray, slots: np.ndarray, ids: np.ndarray) -> None:
-        """``scores`` and ``slots`` by anchor and row; rows in slot -1 don't count."""
-        anchor, row = np.nonzero((slots >= 0) & (scores >= np.take_along_axis(self.least, np.maximum(slots, 0), axis=1)))
-        new = np.stack([anchor, slots[anchor, row], scores[anchor, row].astype(np.int64), ids[row]])
-        rows = np.concatenate([self.kept, new], axis=1)
-        rows = rows[:, np.lexsort((rows[3], -rows[2], rows[1], rows[0]))]
-        group = rows[0] * self.least.shape[1] + rows[1]
-        rank = np.arange(len(group)) - np.searchsorted(group, group)
-        self.kept = rows[:, rank < self.k]
-        full = rows[:, rank == self.k - 1]
-        self.least[full[0], full[1]] = full[2]
-
-
-def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-
-
 def best_in_slots(rows: DataFrame, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
     """``anchor_id, slot, vec_id, score``: the k best rows for each anchor and slot, of the anchor's label or of all others.
 
     ``anchors`` has its slots' upper limits in ``limits``, falling; without any, all scores are one slot."""
-    blocks = max(1, -(-anchors.count() // ANCHOR_ROWS))
-    own_block, own_part = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"), F.pmod(F.xxhash64("vec_id"), F.lit(PARTS)).cast("int")
-    each_block, each_part = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (blocks, PARTS))
-    columns = ["vec_id", "label", "vector"]
-    asking = anchors.select(own_block.alias("block"), each_part.alias("part"), F.lit(0).alias("kind"), *columns, "limits")
-    asked = rows.select(each_block.alias("block"), own_part.alias("part"), F.lit(1).alias("kind"), *columns, F.lit(None).cast("array<long>").alias("limits"))
-    dealt = asking.unionAll(asked).repartition("block", "part").sortWithinPartitions("block", "part", "kind")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, best = [], None
@@ -110,16 +77,16 @@ def best_in_slots(rows: DataFrame, anchors: DataFrame, k: int, same_label: bool)
                 continue
             if best is None:
                 ids, labels = (np.concatenate([b.column(c).to_numpy() for b in waiting]) for c in ("vec_id", "label"))
-                vectors = np.concatenate([_matrix(b.column("vector")) for b in waiting])
+                vectors = np.concatenate([matrix(b.column("vector")) for b in waiting])
                 limits = [x for b in waiting for x in b.column("limits").to_pylist()]
                 slots = max(1, *map(len, limits))
                 # Slots that an anchor lacks end below every score.
                 limits = np.array([[*x, *[np.iinfo(np.int64).min] * (slots - len(x))] for x in limits]) if any(limits) else None
-                best = SlotBest(len(ids), slots, k)
+                best = Best(len(ids) * slots, k, np.int64)
             step = max(1, SCORES // len(ids))
             for start in range(first, batch.num_rows, step):
                 part = batch.slice(start, step)
-                others = _matrix(part.column("vector"))
+                others = matrix(part.column("vector"))
                 largest = float(np.abs(vectors.astype(np.float64)).max(initial=0)) * float(np.abs(others.astype(np.float64)).max(initial=0))
                 number = np.float64 if largest * vectors.shape[1] < EXACT else np.int64
                 scores = vectors.astype(number) @ others.astype(number).T
@@ -130,13 +97,15 @@ def best_in_slots(rows: DataFrame, anchors: DataFrame, k: int, same_label: bool)
                         slot += scores <= limits[:, i, None]
                 other_ids = part.column("vec_id").to_numpy()
                 alike = labels[:, None] == part.column("label").to_numpy()
-                slot[(alike != same_label) | (ids[:, None] == other_ids)] = -1
-                best.add(scores, slot, other_ids)
+                counts = (slot >= 0) & (alike == same_label) & (ids[:, None] != other_ids)
+                group = np.arange(len(ids))[:, None] * slots + slot
+                anchor, row = np.nonzero(counts & (scores >= best.least[group]))
+                best.add(group[anchor, row], scores[anchor, row].astype(np.int64), other_ids[row])
         if best is not None:
-            anchor, slot, score, vec_id = best.kept
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[anchor], slot, vec_id, score)], names=["anchor_id", "slot", "vec_id", "score"])
+            found = [ids[best.group // slots], best.group % slots, best.ids, best.scores]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["anchor_id", "slot", "vec_id", "score"])
 
-    found = dealt.groupBy("block", "part").applyInArrow(search, "anchor_id long, slot long, vec_id long, score long")
+    found = dealt(anchors, rows).groupBy("block", "part").applyInArrow(search, "anchor_id long, slot long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("anchor_id", "slot").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k)
 

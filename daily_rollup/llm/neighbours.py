@@ -8,9 +8,11 @@ the number grows by quarters until the visited leaves hold the wanted share of t
 neighbours among the fitted vectors. A query whose leaves hold too few vectors
 for a full result goes on to further leaves.
 
-Leaves are compared with their visitors in blocks of at most ``BLOCK_ROWS``
-vectors, so a leaf that holds many copies of one vector is spread over tasks.
-Similarities are exact cosines of the original vectors in double precision.
+All vectors are dealt to a fixed number of parts, whatever their leaf, so a leaf
+that holds many copies of one vector is spread over tasks. A task compares a
+group of queries with the leaves that they visit in its part and returns each
+query's best, so what is returned grows with the queries alone. Similarities are
+exact cosines of the original vectors in double precision.
 
 Rows: vectors that are null, zero, of a length other than the most common one,
 or that hold null or non-finite numbers take no part; equal similarities go to
@@ -28,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daily_rollup.llm.ranking import Best, dealt
 from daily_rollup.llm.storage import stored
 from daily_rollup.sources.tables import read_table
 
@@ -37,7 +40,10 @@ LEAF_ROWS = 64
 RECALL = 0.95
 #: Fitted vectors that calibration looks up.
 TRIALS = 300
-BLOCK_ROWS = 4096
+#: Vectors of a leaf that are compared at once.
+BLOCK_ROWS = 512
+#: More than matrix products can differ from the sums that count.
+ROUNDING = 1e-9
 
 
 class Tree:
@@ -162,31 +168,42 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, recall: float
             if batch.num_rows:
                 # One more than k, as the query may be among them.
                 leaves = [tree.value.best_bins(row, tree.value.visits, sizes.value, k + 1) for row in _directions(_matrix(batch.column("embedding")))]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int64()))], names=["query_id", "query", "leaves"])
-
-    def compare(members: pa.Table, visitors: pa.Table) -> pa.Table:
-        found = {"query_id": [], "vec_id": [], "score": []}
-        if members.num_rows and visitors.num_rows:
-            ids, own = members.column("vec_id").to_numpy(), _directions(_matrix(members.column("embedding")))
-            for query_id, query in zip(visitors.column("query_id").to_pylist(), _directions(_matrix(visitors.column("query")))):
-                scores = (own * query).sum(axis=1)  # in the same order for each row, so that equal vectors tie
-                best = np.lexsort((ids, -scores))
-                best = best[ids[best] != query_id][:k]
-                found["query_id"] += [query_id] * len(best)
-                found["vec_id"] += ids[best].tolist()
-                found["score"] += np.clip(scores[best], -1, 1).tolist()
-        return pa.table({"query_id": pa.array(found["query_id"], pa.int64()), "vec_id": pa.array(found["vec_id"], pa.int64()), "score": pa.array(found["score"], pa.float64())})
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int64()))], names=["vec_id", "embedding", "leaves"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, best = [], None
+        for batch in batches:
+            first = int(np.searchsorted(batch.column("kind").to_numpy(), 1))
+            if first:
+                waiting.append(batch.slice(0, first))
+            if first == batch.num_rows or not waiting:
+                continue
+            if best is None:
+                ids = np.concatenate([b.column("vec_id").to_numpy() for b in waiting])
+                queries = np.concatenate([_directions(_matrix(b.column("embedding"))) for b in waiting])
+                visits = [(leaf, i) for i, leaves in enumerate(x for b in waiting for x in b.column("leaves").to_pylist()) for leaf in leaves]
+                leaves, visitors = np.array(sorted(visits)).T
+                best = Best(len(ids), k, np.float64)
+            rows = batch.slice(first)
+            other_ids, others, at = rows.column("vec_id").to_numpy(), _directions(_matrix(rows.column("embedding"))), rows.column("leaf").to_numpy()
+            starts = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+            for start, end in zip(starts, np.append(starts[1:], len(at))):
+                here = visitors[slice(*np.searchsorted(leaves, [at[start], at[start] + 1]))]
+                for i in range(0, len(here) and end - start, BLOCK_ROWS):
+                    block = slice(start + i, min(start + i + BLOCK_ROWS, end))
+                    near = queries[here] @ others[block].T >= best.least[here, None] - ROUNDING
+                    query, row = np.nonzero(near & (ids[here, None] != other_ids[block]))
+                    query, row = here[query], row + block.start
+                    # Summed in the same order for each pair, so that equal vectors tie.
+                    best.add(query, np.clip((queries[query] * others[row]).sum(axis=1), -1, 1), other_ids[row])
+        if best is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(ids[best.group]), pa.array(best.ids), pa.array(best.scores)], names=["query_id", "vec_id", "score"])
 
     rows = rows.select(F.col("vec_id").cast("long"), "embedding")
     placed = stored(rows.mapInArrow(assign, "vec_id long, embedding array<double>, leaf long"), "leaves")
-    counts = placed.groupBy("leaf").count()
-    sizes = rows.sparkSession.sparkContext.broadcast({r["leaf"]: r["count"] for r in counts.collect()})  # no more leaves than fitted vectors
-    blocks = counts.select("leaf", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
-    members = placed.join(blocks, "leaf").select("leaf", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int").alias("block"), "vec_id", "embedding")
-    visits = rows.filter(is_query).mapInArrow(visit, "query_id long, query array<double>, leaves array<long>")
-    visits = visits.select("query_id", "query", F.explode("leaves").alias("leaf")).join(blocks, "leaf")
-    visits = visits.select(F.col("leaf").alias("to_leaf"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("to_block"), "query_id", "query")
-    found = members.groupBy("leaf", "block").cogroup(visits.groupBy("to_leaf", "to_block")).applyInArrow(compare, "query_id long, vec_id long, score double")
+    sizes = rows.sparkSession.sparkContext.broadcast(dict(placed.groupBy("leaf").count().collect()))  # no more leaves than fitted vectors
+    queries = rows.filter(is_query).mapInArrow(visit, "vec_id long, embedding array<double>, leaves array<long>")
+    found = dealt(queries, placed, "leaf").groupBy("block", "part").applyInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from daily_rollup.llm import hard_negatives
+from daily_rollup.llm import hard_negatives, ranking
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string, rank int, slot int, vector string"
 
@@ -39,7 +39,7 @@ def _rows():
 
 @pytest.mark.parametrize("anchor_rows,scores,exact", [(4096, 1 << 21, 1 << 53), (7, 300, 1)])
 def test_negatives_match_a_comparison_of_all_rows(spark, monkeypatch, anchor_rows, scores, exact):
-    monkeypatch.setattr(hard_negatives, "ANCHOR_ROWS", anchor_rows)
+    monkeypatch.setattr(ranking, "QUERY_ROWS", anchor_rows)
     monkeypatch.setattr(hard_negatives, "SCORES", scores)
     monkeypatch.setattr(hard_negatives, "EXACT", exact)
     found = hard_negatives.mine_hard_negatives(_vectors(spark, _rows()), F.col("vec_id") % 10 == 0).collect()

@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from daily_rollup.llm import neighbours
+from daily_rollup.llm import neighbours, ranking
 
 
 def _exact(vectors, queries, k):
@@ -18,12 +18,14 @@ def _exact(vectors, queries, k):
 
 def test_recall_ties_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(ranking, "QUERY_ROWS", 7)
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(12, 16))
     vectors = {i: (centres[i % 12] + 0.3 * draw.normal(size=16)).tolist() for i in range(1500)}
     vectors |= {2000 + i: vectors[50] for i in range(90)}  # many copies of one vector
     odd = [(9000, None), (9001, [0.0] * 16), (9002, [float("nan")] * 16), (9003, [1.0, None] * 8), (9004, [1.0]), (9050, []), (100, vectors[100])]
-    table = spark.createDataFrame([*vectors.items(), *odd], "vec_id long, embedding array<double>")
+    clashing = "leaf string, leaves string, kind string, part string, score string, query_id string"
+    table = spark.createDataFrame([(*row, *[None] * 6) for row in [*vectors.items(), *odd]], f"vec_id long, embedding array<double>, {clashing}")
     found = neighbours.nearest_vectors(table, F.col("vec_id") % 50 == 0, 5).collect()
     queries = [i for i in vectors if i % 50 == 0]
     exact, got = _exact(vectors, queries, 5), {q: [] for q in queries}
