@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daily_rollup.functions.dates import day_filter, days_filter, parse_date_arg_py, wall_clock
-from daily_rollup.operators import approx, averages, climate, publication, quality, sessions, views
-from daily_rollup.plans import current_readings, file_job, quarantine, table_job
+from daily_rollup.operators import approx, arrivals, averages, climate, network, publication, quality, sessions, views, yearbook
+from daily_rollup.plans import current_readings, file_job, quarantine, replay, table_job
 from daily_rollup.schema import FILE_AVERAGE_SCHEMA, STATION, TABLE_AVERAGE_SCHEMA, TARGET_FILE
 from daily_rollup.sources import day_folders, tables
 from daily_rollup.sources.catalog import append_partitioned_table, folder_as_table
@@ -178,6 +178,29 @@ def monthly_station_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.monthly_station_extremes(_obs(spark, data_dir))
 
 
+def regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperatures per station, province and network, by month and by year."""
+    return yearbook.regional_rollup(_obs(spark, data_dir), tables.stations(spark, data_dir))
+
+
+# --- stations beside their province ---------------------------------------
+
+
+def complete_station_hour_temps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly temperatures of every registered station, silent hours estimated from its province."""
+    return network.complete_station_hour_temps(_obs(spark, data_dir), tables.stations(spark, data_dir), REPORT_START, REPORT_END)
+
+
+def sensor_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the most likely shift of its temperatures against its province."""
+    return network.sensor_shifts(_obs(spark, data_dir), tables.stations(spark, data_dir))
+
+
+def overlapping_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province and day, how many stations were silent at once, and when."""
+    return network.overlapping_outages(_obs(spark, data_dir), tables.stations(spark, data_dir))
+
+
 # --- approximate statistics -----------------------------------------------
 
 
@@ -316,6 +339,19 @@ def station_rename_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.station_rename_timeline(_obs(spark, data_dir))
 
 
+# --- arrival of readings --------------------------------------------------
+
+
+def day_arrival_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When 50, 90, 99 and 100 per cent of each day's readings had arrived."""
+    return arrivals.day_arrival_progress(_obs(spark, data_dir))
+
+
+def reading_before_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid request, the newest reading of its day that had arrived by then."""
+    return arrivals.reading_before_request(tables.date_requests(spark, data_dir), _obs(spark, data_dir))
+
+
 # --- publishing jobs ------------------------------------------------------
 
 
@@ -418,6 +454,17 @@ def backfill_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_job.read_table_days(spark, table, run.appended)
 
 
+def replay_table_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replays all requests of the table job into a fresh table and returns it; rejected arguments are logged."""
+    table = fresh_table_name("station_day_averages")
+    path = fresh_dir(spark, table)
+    readings = tables.table_path(data_dir, tables.OBSERVATIONS)
+    with folder_as_table(spark, readings, fresh_table_name("observations")) as source:
+        rejected = replay.replay_table_requests(spark, tables.date_requests(spark, data_dir), source, table, path=path)
+    file_job.log_rejected(rejected)
+    return spark.table(table).select(*TABLE_AVERAGE_SCHEMA.fieldNames(), "published_at")
+
+
 def restate_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrites the table days that received late readings; returns the replacement rows.
 

@@ -184,9 +184,13 @@ def log_report(run: FilesRun) -> None:
     if run.missing:
         LOG.warning("no input for %s", ", ".join(d.isoformat() for d in run.missing))
     if run.rejected is not None:
-        arguments = run.rejected.groupBy("date_arg").agg(F.count("*").alias("requests")).orderBy(F.desc("requests"), "date_arg")
-        for row in arguments.limit(REPORTED_ARGUMENTS).collect():
-            LOG.warning("rejected date argument %r in %d requests", row["date_arg"], row["requests"])
+        log_rejected(run.rejected)
+
+
+def log_rejected(rejected: DataFrame) -> None:
+    arguments = rejected.groupBy("date_arg").agg(F.count("*").alias("requests")).orderBy(F.desc("requests"), "date_arg")
+    for row in arguments.limit(REPORTED_ARGUMENTS).collect():
+        LOG.warning("rejected date argument %r in %d requests", row["date_arg"], row["requests"])
 
 
 def repair_half_written_days(

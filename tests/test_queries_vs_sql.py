@@ -8,6 +8,13 @@ from daily_rollup.expected_sql import sql_text
 from tests.compare import check_against_sql
 
 CASES = {
+    "regional_rollup": "operators/regional_rollup.sql",
+    "complete_station_hour_temps": "operators/complete_station_hour_temps.sql",
+    "sensor_shifts": "operators/sensor_shifts.sql",
+    "overlapping_outages": "operators/overlapping_outages.sql",
+    "day_arrival_progress": "operators/day_arrival_progress.sql",
+    "reading_before_request": "operators/reading_before_request.sql",
+    "replay_table_requests": "plans/replay_table_requests.sql",
     "station_averages_for_day": "operators/station_averages_for_day.sql",
     "station_day_averages": "operators/station_day_averages.sql",
     "preview_day_averages": "operators/preview_day_averages.sql",
