@@ -4,9 +4,9 @@ The tree is fitted on at most ``FIT_ROWS`` vectors, chosen by a hash of their
 id; every vector is then assigned to its leaf. A query visits leaves best bin
 first: from a priority queue it takes the branch with the nearest centre and
 puts that branch's children in. How many leaves a query visits is calibrated:
-the number grows by quarters until the visited leaves hold the wanted share of true
-neighbours among the fitted vectors. A query whose leaves hold too few vectors
-for a full result goes on to further leaves.
+``TRIALS`` vectors are compared with all others, and searches are widened until
+they reach the wanted share of these true neighbours. A query whose leaves hold
+too few vectors for a full result goes on to further leaves.
 
 All vectors are dealt to a fixed number of parts, whatever their leaf, so a leaf
 that holds many copies of one vector is spread over tasks. A task compares a
@@ -23,10 +23,12 @@ result; other columns are ignored.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,11 +38,11 @@ from daily_rollup.sources.tables import read_table
 
 FIT_ROWS = 20_000
 BRANCHES = 16
-LEAF_ROWS = 64
+LEAF_ROWS = 128
 RECALL = 0.95
-#: Fitted vectors that calibration looks up.
+#: Vectors that calibration compares with all others.
 TRIALS = 300
-#: Vectors of a leaf that are compared at once.
+#: Vectors that are compared with a task's queries at once; sorted by leaf, they lie in few leaves.
 BLOCK_ROWS = 512
 #: More than matrix products can differ from the sums that count.
 ROUNDING = 1e-9
@@ -63,7 +65,6 @@ class Tree:
                     work.append((len(self.centres) - 1, part))
         self.leaves = [i for i, below in enumerate(self.children) if not below]
         self.centres = np.array(self.centres)
-        self.visits = 1
 
     def split(self, rows: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """k-means; no parts if all rows are alike."""
@@ -106,23 +107,6 @@ class Tree:
                 held += sizes.get(node, 0) if sizes else 0
         return found
 
-    def calibrate(self, rows: np.ndarray, k: int, recall: float) -> None:
-        """Widens the search until it finds ``recall`` of the k nearest among the rows."""
-        trials = np.arange(0, len(rows), max(1, len(rows) // TRIALS))
-        near = rows[trials] @ rows.T
-        near[np.arange(len(trials)), trials] = -np.inf
-        k = min(k, len(rows) - 1)
-        if k < 1:
-            return
-        least = np.partition(near, -k, axis=1)[:, -k]
-        leaves = self.leaf_of(rows)
-        order = [self.best_bins(rows[i], len(self.leaves)) for i in trials]
-        while self.visits < len(self.leaves):
-            found = [min(k, int((near[i][np.isin(leaves, bins[: self.visits])] >= least[i] - 1e-9).sum())) for i, bins in enumerate(order)]
-            if sum(found) >= recall * k * len(trials):
-                return
-            self.visits = min(1 + self.visits * 5 // 4, len(self.leaves))
-
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -142,34 +126,26 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.filter(F.size("embedding") == (common["n"] if common else 0)).dropDuplicates(["vec_id"])
 
 
-def fit_tree(rows: DataFrame, k: int, recall: float = RECALL) -> Tree | None:
+def fit_tree(rows: DataFrame) -> Tree | None:
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS).select("embedding").toArrow()
-    if not sample.num_rows:
-        return None
-    fitted = _directions(_matrix(sample.column("embedding")))
-    tree = Tree(fitted)
-    tree.calibrate(fitted, k, recall)
-    return tree
-
+    return Tree(_directions(_matrix(sample.column("embedding")))) if sample.num_rows else None
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, recall: float = RECALL) -> DataFrame:
-    """The k nearest other vectors of each vector that ``is_query`` selects: ``query_id, rank, vec_id, score``."""
-    rows = stored(usable_vectors(vectors), "vectors")
-    tree = rows.sparkSession.sparkContext.broadcast(fit_tree(rows, k, recall))
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                leaves = tree.value.leaf_of(_directions(_matrix(batch.column("embedding"))))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves)], names=["vec_id", "embedding", "leaf"])
+def visited_leaves(rows: DataFrame, tree: Broadcast[Tree], visits: int, sizes: dict[int, int] | None = None, least: int = 0) -> DataFrame:
+    """The rows with ``leaves``, those that each one's search visits, best first."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                # One more than k, as the query may be among them.
-                leaves = [tree.value.best_bins(row, tree.value.visits, sizes.value, k + 1) for row in _directions(_matrix(batch.column("embedding")))]
+                leaves = [tree.value.best_bins(row, visits, sizes, least) for row in _directions(_matrix(batch.column("embedding")))]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int64()))], names=["vec_id", "embedding", "leaves"])
 
+    return rows.mapInArrow(visit, "vec_id long, embedding array<double>, leaves array<long>")
+
+
+def search_leaves(placed: DataFrame, queries: DataFrame, tree: Broadcast[Tree], k: int) -> DataFrame:
+    """The k nearest other rows of each query among those in its ``leaves``: ``query_id, rank, vec_id, score``."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, best = [], None
         for batch in batches:
@@ -181,33 +157,64 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, recall: float
             if best is None:
                 ids = np.concatenate([b.column("vec_id").to_numpy() for b in waiting])
                 queries = np.concatenate([_directions(_matrix(b.column("embedding"))) for b in waiting])
-                visits = [(leaf, i) for i, leaves in enumerate(x for b in waiting for x in b.column("leaves").to_pylist()) for leaf in leaves]
-                leaves, visitors = np.array(sorted(visits)).T
+                visited = np.zeros((len(ids), len(tree.value.children)), dtype=bool)
+                for i, leaves in enumerate(x for b in waiting for x in b.column("leaves").to_pylist()):
+                    visited[i, leaves] = True
                 best = Best(len(ids), k, np.float64)
-            rows = batch.slice(first)
-            other_ids, others, at = rows.column("vec_id").to_numpy(), _directions(_matrix(rows.column("embedding"))), rows.column("leaf").to_numpy()
-            starts = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-            for start, end in zip(starts, np.append(starts[1:], len(at))):
-                here = visitors[slice(*np.searchsorted(leaves, [at[start], at[start] + 1]))]
-                for i in range(0, len(here) and end - start, BLOCK_ROWS):
-                    block = slice(start + i, min(start + i + BLOCK_ROWS, end))
-                    near = queries[here] @ others[block].T >= best.least[here, None] - ROUNDING
-                    query, row = np.nonzero(near & (ids[here, None] != other_ids[block]))
-                    query, row = here[query], row + block.start
-                    # Summed in the same order for each pair, so that equal vectors tie.
-                    best.add(query, np.clip((queries[query] * others[row]).sum(axis=1), -1, 1), other_ids[row])
+            for start in range(first, batch.num_rows, BLOCK_ROWS):
+                part = batch.slice(start, BLOCK_ROWS)
+                other_ids, others, leaves = part.column("vec_id").to_numpy(), _directions(_matrix(part.column("embedding"))), part.column("leaf").to_numpy()
+                here = np.flatnonzero(visited[:, np.unique(leaves)].any(axis=1))
+                near = queries[here] @ others.T
+                near[~visited[np.ix_(here, leaves)] | (ids[here, None] == other_ids)] = -np.inf
+                least = best.least[here]
+                if len(other_ids) > k:
+                    least = np.maximum(least, np.partition(near, -k, axis=1)[:, -k])
+                query, row = np.nonzero((near >= least[:, None] - ROUNDING) & (near > -np.inf))
+                query = here[query]
+                # Summed in the same order for each pair, so that equal vectors tie.
+                best.add(query, np.clip((queries[query] * others[row]).sum(axis=1), -1, 1), other_ids[row])
         if best is not None:
             yield pa.RecordBatch.from_arrays([pa.array(ids[best.group]), pa.array(best.ids), pa.array(best.scores)], names=["query_id", "vec_id", "score"])
 
-    rows = rows.select(F.col("vec_id").cast("long"), "embedding")
-    placed = stored(rows.mapInArrow(assign, "vec_id long, embedding array<double>, leaf long"), "leaves")
-    sizes = rows.sparkSession.sparkContext.broadcast(dict(placed.groupBy("leaf").count().collect()))  # no more leaves than fitted vectors
-    queries = rows.filter(is_query).mapInArrow(visit, "vec_id long, embedding array<double>, leaves array<long>")
     found = dealt(queries, placed, "leaf").groupBy("block", "part").applyInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def calibrated_visits(placed: DataFrame, tree: Broadcast[Tree], k: int, recall: float) -> int:
+    """How many leaves a search must visit to find the wanted share of true neighbours among all rows.
+
+    Some rows are looked up in all leaves, which is exact; each true neighbour then
+    tells how far down the search would have had to go to reach its leaf."""
+    trials = placed.orderBy(F.xxhash64("vec_id", F.lit("trial")), "vec_id").limit(TRIALS).select("vec_id", "embedding")
+    trials = stored(visited_leaves(trials, tree, len(tree.value.leaves)), "trials")
+    near = search_leaves(placed, trials, tree, k).join(placed.select("vec_id", "leaf"), "vec_id")
+    depth = F.array_position("leaves", F.col("leaf")).alias("depth")
+    depths = sorted(r["depth"] for r in near.join(trials.select(F.col("vec_id").alias("query_id"), "leaves"), "query_id").select(depth).collect())
+    return depths[math.ceil(recall * len(depths)) - 1] if depths else 1
+
+
+def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, recall: float = RECALL) -> DataFrame:
+    """The k nearest other vectors of each vector that ``is_query`` selects: ``query_id, rank, vec_id, score``."""
+    rows = stored(usable_vectors(vectors).withColumn("vec_id", F.col("vec_id").cast("long")), "vectors")
+    context = rows.sparkSession.sparkContext
+    tree = context.broadcast(fit_tree(rows))
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                leaves = tree.value.leaf_of(_directions(_matrix(batch.column("embedding"))))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves)], names=["vec_id", "embedding", "leaf"])
+
+    placed = stored(rows.mapInArrow(assign, "vec_id long, embedding array<double>, leaf long"), "leaves")
+    sizes = dict(placed.groupBy("leaf").count().collect())  # no more leaves than fitted vectors
+    visits = calibrated_visits(placed, tree, k, recall) if sizes else 1
+    # One more than k, as the query may be among them.
+    queries = visited_leaves(rows.filter(is_query), tree, visits, sizes, k + 1)
+    return search_leaves(placed, queries, tree, k)
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, among all vectors."""
     return nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
