@@ -1,18 +1,21 @@
-"""Scores texts by prediction by partial matching over the bytes of their tokens.
-
-Tokens are the lower-cased words that white space separates, then one end per
-text. The model codes each word byte by byte, closed by a space. It predicts a
-byte from the ``ORDER`` bytes before it in the word; if these have never been
-followed by the byte, it pays for an escape (as likely as the context's share
-of distinct followers) and tries a shorter context, where all followers of the
-longer one are excluded. As contexts start afresh at each word, a word costs
-the same everywhere and is scored once for the whole corpus.
-
-All contexts are kept, however rare, in a distributed table of byte runs with
-their counts. Runs that share the last ``SHARED`` bytes of context are scored
-together, as they hold all that their longer contexts have seen; counts for
-shorter contexts, of which there are few, go to all tasks. Words get the scores
-of their runs, and each block of texts those of its words, through joins.
+"""Scores texts by prediction by partial matching over their bytes.
+
+A text is coded as its lower-cased words, each closed by a space, and one end. The
+model predicts each byte from the ``ORDER`` bytes before it, across words. If these
+have never been followed by the byte, it pays for an escape (as likely as the
+context's share of distinct followers) and tries a shorter context, where all
+followers of the longer one are excluded.
+
+All contexts are kept, however rare, and none of them passes through the driver:
+
+1. Texts are taken in blocks of one Arrow batch. Each block asks for the distinct
+   byte runs (``ORDER`` bytes and the one after them) and words that it holds, with
+   their counts in texts that teach. Requests are packed into one row for each of
+   ``BUCKETS`` buckets; runs with the same ``SHARED`` bytes of context share one.
+2. Each bucket adds up the requests of all blocks. As a bucket holds all that its
+   longer contexts have seen, it can score its runs by itself; counts for shorter
+   contexts, of which there are few, go to all tasks.
+3. Each bucket answers the blocks one by one, and each block adds up its texts.
 
 Rows: null and empty texts hold only the end; repeated rows teach and are
 scored once each; without any text to learn from all bytes are equally likely;
@@ -34,92 +37,141 @@ from daily_rollup.llm.storage import documents, stored
 
 ORDER = 5
 SHARED = 2
-#: Byte runs that are scored together, about.
-GROUP_GRAMS = 200_000
-#: The byte that closes a word, and the word that stands for the end of a text.
+BUCKETS = 256
+#: The byte that closes a word, and the one that ends a text.
 CLOSE = 0x20
-END = "\n"
+END = 0x0A
+#: Stands for the end among the hashes of words.
+END_KEY = np.uint64(0)
 SYMBOLS = 256
+RUNS, WORDS = 0, 1
 
-BLOCKS = "block long, doc_id long, n_words long, codes binary, number int, word string, count long"
+BLOCKS = "block long, doc_id long, text string, kind int, bucket int, keys binary, counts binary"
+#: A request or what its bucket knows: sorted keys and a count for each.
+PACKED = {"kind": pa.int32(), "bucket": pa.int32(), "keys": pa.binary(), "counts": pa.binary()}
 
 
 def _mask(order: int) -> np.uint64:
-    """Selects the last ``order + 1`` bytes of a gram: a context and what follows it."""
+    """Selects the last ``order + 1`` bytes of a run: a context and what follows it."""
     return np.uint64((1 << (8 * (order + 1))) - 1)
 
 
-def _runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of the spans in a row, and where each begins there (and the last ends)."""
-    bounds = np.concatenate([[0], np.cumsum(ends - starts)])
-    return data[np.repeat(starts - bounds[:-1], ends - starts) + np.arange(bounds[-1])], bounds
+def byte_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each coded byte of the texts with the ORDER bytes before it, as one number, and the text it belongs to."""
+    rows, starts, ends = tx.words(data, offsets, tx.NOT_WHITE)
+    lengths, texts = ends - starts, len(offsets) - 1
+    before = np.cumsum(lengths + 1) - lengths - 1 + rows  # closed words and ends that come first
+    sizes = np.bincount(rows, weights=lengths + 1, minlength=texts).astype(np.int64) + 1
+    coded = np.full(sizes.sum(), CLOSE, dtype=np.uint8)
+    inside = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    coded[np.repeat(before, lengths) + inside] = data[np.repeat(starts, lengths) + inside]
+    coded[np.cumsum(sizes) - 1] = END
+    place = np.arange(len(coded)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    runs = coded.astype(np.uint64)
+    for i in range(1, ORDER + 1):
+        earlier = np.zeros(len(coded), dtype=np.uint64)
+        earlier[i:] = coded[:-i]
+        runs |= np.where(place >= i, earlier, np.uint64(0)) << np.uint64(8 * i)
+    return runs, np.repeat(np.arange(texts), sizes)
+
+
+def text_keys(column: pa.Array) -> Iterator[tuple[int, int, int, np.ndarray, np.ndarray]]:
+    """Kind, first text, number of texts, and keys with their texts (counted from the first), in small portions."""
+    for row, data, offsets in tx.blocks(*tx.flat(column)):
+        data, texts = tx.LOWER[data], len(offsets) - 1
+        yield RUNS, row, texts, *byte_runs(data, offsets)
+        rows, starts, ends = tx.words(data, offsets, tx.NOT_WHITE)
+        yield WORDS, row, texts, np.append(tx.hashes(data, starts, ends), np.full(texts, END_KEY)), np.append(rows, np.arange(texts))
+
 
+def _added_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, and the sum of each one's counts."""
+    found, own = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(own, weights=np.concatenate(counts), minlength=len(found)).astype(np.int64)
 
-def coded_blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of texts in two kinds of rows: a text with its words as numbers, and a word of the block with
-    its number and its count in texts that teach. ``docs``: ``doc_id, text, teaches``."""
+
+def bucket_of(kind: int, keys: np.ndarray) -> np.ndarray:
+    context = (keys >> np.uint64(8)) & _mask(SHARED - 1) if kind == RUNS else keys
+    return (tx.mix(context) % np.uint64(BUCKETS)).astype(np.int64)
+
+
+def block_requests(column: pa.Array, teaches: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each kind the buckets, distinct keys and counts of a block, by bucket and key."""
+    found: dict[int, tuple[list, list]] = {RUNS: ([], []), WORDS: ([], [])}
+    for kind, row, _, keys, rows in text_keys(column):
+        numbers, first = tx.distinct(keys)
+        found[kind][0].append(keys[first])
+        found[kind][1].append(np.bincount(numbers[teaches[rows + row]], minlength=len(first)))
+    requests = {}
+    for kind, (keys, counts) in found.items():
+        keys, counts = _added_up(keys, counts)
+        buckets = bucket_of(kind, keys)
+        order = np.argsort(buckets, kind="stable")
+        requests[kind] = buckets[order], keys[order], counts[order]
+    return requests
+
+
+def asking_blocks(docs: DataFrame) -> DataFrame:
+    """Blocks of texts in two kinds of rows: a text, and a packed request. ``docs``: ``doc_id, text, teaches``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for n, batch in enumerate(batches):
+            if not batch.num_rows:
+                continue
             block = (TaskContext.get().partitionId() << 32) + n
-            data, offsets = tx.flat(batch.column("text"))
-            data = tx.LOWER[data]
-            parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
-            for row, own, bounds in tx.blocks(data, offsets):
-                rows, starts, ends = tx.words(own, bounds, tx.NOT_WHITE)
-                parts.append((rows + row, starts + offsets[row], ends + offsets[row], tx.hashes(own, starts, ends)))
-            rows, starts, ends, keys = (np.concatenate(p) for p in zip(*parts))
-            numbers, first = tx.distinct(keys)
+            yield _block_rows(block, batch.num_rows, {"doc_id": batch.column("doc_id"), "text": batch.column("text")})
             teaches = batch.column("teaches").to_numpy(zero_copy_only=False).astype(bool)
-            counts = np.bincount(numbers[teaches[rows]], minlength=len(first))
-            bounds = np.searchsorted(rows, np.arange(len(offsets)))
-            texts = len(offsets) - 1
-            codes = pa.Array.from_buffers(pa.large_binary(), texts, [None, pa.py_buffer(bounds.astype(np.int64) * 4), pa.py_buffer(numbers.astype("<i4"))])
-            columns = {"doc_id": batch.column("doc_id"), "n_words": pa.array(np.diff(bounds), pa.int64()), "codes": codes.cast(pa.binary())}
-            yield _block_rows(block, texts, columns)
-            letters, ends_at = _runs(data, starts[first], ends[first])
-            words = pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(ends_at.astype(np.int64)), pa.py_buffer(letters)])
-            words = pa.concat_arrays([words.cast(pa.string()), pa.array([END])])
-            counts = np.append(counts, teaches.sum())
-            yield _block_rows(block, len(words), {"number": pa.array(np.arange(len(words)), pa.int32()), "word": words, "count": pa.array(counts, pa.int64())})
+            for kind, (buckets, keys, counts) in block_requests(batch.column("text"), teaches).items():
+                asked, starts = np.unique(buckets, return_index=True)
+                parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(buckets)])]
+                columns = {"kind": [kind] * len(asked), "bucket": asked, "keys": [keys[p].tobytes() for p in parts], "counts": [counts[p].tobytes() for p in parts]}
+                yield _block_rows(block, len(asked), {name: pa.array(values, PACKED[name]) for name, values in columns.items()})
 
     return docs.select(F.col("doc_id").cast("long"), "text", "teaches").mapInArrow(run, BLOCKS)
 
 
 def _block_rows(block: int, rows: int, columns: dict[str, pa.Array]) -> pa.RecordBatch:
-    kinds = {"block": pa.int64(), "doc_id": pa.int64(), "n_words": pa.int64(), "codes": pa.binary(), "number": pa.int32(), "word": pa.string(), "count": pa.int64()}
+    kinds = {"block": pa.int64(), "doc_id": pa.int64(), "text": pa.string()} | PACKED
     columns = {"block": pa.array(np.full(rows, block), pa.int64())} | columns
     return pa.RecordBatch.from_arrays([columns[n] if n in columns else pa.nulls(rows, kind) for n, kind in kinds.items()], names=list(kinds))
 
 
-def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of the words with the ORDER bytes before it, as one number, and the word it belongs to."""
-    data, offsets = tx.flat(words)
-    ends = np.flatnonzero(data[np.maximum(offsets[1:] - 1, 0)] != ord(END)) if len(data) else np.zeros(0, np.int64)
-    data = np.insert(data, offsets[1:][ends], CLOSE)
-    lengths = np.diff(offsets)
-    lengths[ends] += 1
-    own = np.repeat(np.arange(len(lengths)), lengths)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    grams = data.astype(np.uint64)
-    for i in range(1, ORDER + 1):
-        before = np.zeros(len(data), dtype=np.uint64)
-        before[i:] = data[:-i]
-        grams |= np.where(place >= i, before, np.uint64(0)) << np.uint64(8 * i)
-    return grams, own
+def _unpacked(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = (batch.column(name)[row].as_buffer() for name in ("keys", "counts"))
+    return np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int64)
 
 
-def gram_counts(vocabulary: DataFrame) -> DataFrame:
-    """``gram, count`` of all bytes with the ORDER bytes before them, weighted by the words' counts; 0 for those not learned."""
+def learned_counts(requests: DataFrame) -> DataFrame:
+    """``kind, bucket, keys, counts``: what each bucket's requests have seen in texts that teach."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, known = [], [], 0
+        for batch in batches:
+            for row in range(batch.num_rows):
+                own, seen = _unpacked(batch, row)
+                keys.append(own[seen > 0])
+                counts.append(seen[seen > 0])
+                if sum(map(len, keys[1:])) > known:  # twice as much as is known
+                    own, seen = _added_up(keys, counts)
+                    keys, counts, known = [own], [seen], len(own)
+            kind, bucket = batch.column("kind")[0], batch.column("bucket")[0]
+        own, seen = _added_up(keys, counts)
+        yield pa.RecordBatch.from_arrays([pa.array([kind.as_py()], pa.int32()), pa.array([bucket.as_py()], pa.int32()), pa.array([own.tobytes()]), pa.array([seen.tobytes()])], names=list(PACKED))
+
+    return requests.select(*PACKED).groupBy("kind", "bucket").applyInArrow(add, "kind int, bucket int, keys binary, counts binary")
+
+
+def short_counts(learned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The last ``SHARED`` bytes of all runs and their counts: at most 256 ** SHARED rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, own = word_grams(batch.column("word"))
-            numbers, first = tx.distinct(grams)
-            counts = np.bincount(numbers, weights=batch.column("count").to_numpy()[own], minlength=len(first))
-            yield pa.RecordBatch.from_arrays([pa.array(grams[first].view(np.int64)), pa.array(counts.astype(np.int64))], names=["gram", "count"])
+            for row in range(batch.num_rows):
+                yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in level_counts(*_unpacked(batch, row), SHARED - 1)], names=["run", "count"])
 
-    return vocabulary.select("word", "count").mapInArrow(run, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
+    rows = learned.filter(F.col("kind") == RUNS).select("keys", "counts").mapInArrow(run, "run long, count long")
+    rows = rows.groupBy("run").agg(F.sum("count").alias("count")).toArrow()
+    return rows.column("run").to_numpy().astype(np.uint64), rows.column("count").to_numpy()
 
 
 def level_counts(grams: np.ndarray, counts: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
@@ -178,68 +230,82 @@ def _find(keys: np.ndarray, wanted: np.ndarray, *values: np.ndarray) -> list[np.
     return [np.where(keys[at] == wanted, v[at], 0.0) for v in values]
 
 
-def score_grams(counts: DataFrame) -> DataFrame:
-    """``gram, score``: the log10 probability of each gram's last byte, learned from all counts."""
-    ending = F.col("gram").bitwiseAND(F.lit(int(_mask(SHARED - 1)))).alias("gram")
-    short = counts.filter("count > 0").groupBy(ending).agg(F.sum("count").alias("count")).toArrow()  # at most 256 ** SHARED rows
-    short = short.column("gram").to_numpy().view(np.uint64), short.column("count").to_numpy()
-    shared = counts.sparkSession.sparkContext.broadcast([level_counts(*short, level) for level in range(SHARED)])
-
-    def score(group: pa.Table) -> pa.Table:
-        grams, seen = group.column("gram").to_numpy().view(np.uint64), group.column("count").to_numpy()
-        known = seen > 0
-        longer = [level_counts(grams[known], seen[known], level) for level in range(SHARED, ORDER + 1)]
-        return pa.table({"gram": group.column("gram"), "score": pa.array(ContextTrie([*shared.value, *longer]).log_probability(grams))})
-
-    groups = counts.count() // GROUP_GRAMS + 1
-    context = F.shiftright("gram", 8).bitwiseAND(F.lit(int(_mask(SHARED - 1))))
-    return counts.groupBy(F.pmod(F.xxhash64(context), F.lit(groups)).alias("group")).applyInArrow(score, "gram long, score double")
+def answers(requests: DataFrame, learned: DataFrame) -> DataFrame:
+    """``block, kind, bucket, answers``: for each key of a request its score (runs) or its count (words), as doubles or singles."""
+    short = short_counts(learned)
+    shared = learned.sparkSession.sparkContext.broadcast([level_counts(*short, level) for level in range(SHARED)])
 
-
-def score_words(vocabulary: DataFrame) -> DataFrame:
-    """The vocabulary of ``word, count`` with each word's ``score``, its log10 probability."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = None
         for batch in batches:
-            grams, own = word_grams(batch.column("word"))
-            yield pa.RecordBatch.from_arrays([batch.column("word").take(pa.array(own)), pa.array(grams.view(np.int64))], names=["word", "gram"])
-
-    scores = score_grams(stored(gram_counts(vocabulary), "gram-counts"))
-    runs = vocabulary.select("word").mapInArrow(run, "word string, gram long")
-    return vocabulary.select("word", "count").join(runs.join(scores, "gram").groupBy("word").agg(F.sum("score").alias("score")), "word")
+            found = []
+            for row in range(batch.num_rows):
+                keys, counts = _unpacked(batch, row)
+                kind = batch.column("kind")[row].as_py()
+                if known is None:  # the bucket's own row comes first
+                    known = (keys, counts) if kind == WORDS else ContextTrie([*shared.value, *(level_counts(keys, counts, level) for level in range(SHARED, ORDER + 1))])
+                elif kind == WORDS:
+                    found.append(_find(known[0], keys, known[1])[0].tobytes())
+                else:
+                    found.append(known.log_probability(keys).astype(np.float32).tobytes())
+            rows = batch.slice(batch.num_rows - len(found))
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("block", "kind", "bucket")), pa.array(found, pa.binary())], names=["block", "kind", "bucket", "answers"])
+
+    rows = learned.withColumn("block", F.lit(None).cast("long")).unionByName(requests.select("block", *PACKED))
+    rows = rows.repartition("kind", "bucket").sortWithinPartitions("kind", "bucket", F.col("block").asc_nulls_first())
+    return rows.groupBy("kind", "bucket").applyInArrow(answer, "block long, kind int, bucket int, answers binary")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
     """Scores every text of ``docs`` (``doc_id, text, teaches``) by what the teaching ones hold:
     ``doc_id, n_tokens, n_known, train_tokens, base_score, score``. The base is the tokens' smoothed
     frequency, each count raised by a half; both scores are log10 probabilities of all tokens."""
-    blocks = stored(coded_blocks(docs), "coded-blocks")
-    words = blocks.filter("word is not null").select("block", "number", "word", "count")
-    vocabulary = stored(words.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    size = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count_if(F.col("count") > 0).alias("distinct")).first()
-    scored = stored(score_words(vocabulary), "word-scores")
-    base = F.log10((F.col("count") + 0.5) / F.lit(size["tokens"] + 0.5 * (size["distinct"] + 1)))
-    scored = scored.select("word", (F.col("count") > 0).alias("known"), base.alias("base_score"), "score")
-    scored = words.drop("count").join(scored, "word").drop("word")
-
-    def add_up(texts: pa.Table, scores: pa.Table) -> pa.Table:
-        order = np.argsort(scores.column("number").to_numpy())  # the last is the end
-        codes = [np.frombuffer(c, dtype="<i4") for c in texts.column("codes").to_pylist()]
-        sums = {}
-        for name in ("known", "base_score", "score"):
-            values = scores.column(name).to_numpy()[order].astype(np.float64)
-            sums[name] = np.array([values[c].sum() for c in codes]) + values[-1]
+    blocks = stored(asking_blocks(docs), "blocks")
+    requests = blocks.filter("kind is not null")
+    learned = stored(learned_counts(requests), "learned-counts")
+
+    def size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [_unpacked(batch, row)[1] for row in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays([pa.array([int(c.sum()) for c in counts], pa.int64()), pa.array([len(c) for c in counts], pa.int64())], names=["tokens", "words"])
+
+    sizes = learned.filter(F.col("kind") == WORDS).select("keys", "counts").mapInArrow(size, "tokens long, words long")
+    tokens, distinct = sizes.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+
+    def add_up(texts: pa.Table, answered: pa.Table) -> pa.Table:
+        column = texts.column("text").combine_chunks()
+        column = pa.concat_arrays(column.chunks) if isinstance(column, pa.ChunkedArray) else column
+        asked = block_requests(column, np.zeros(len(column), dtype=bool))
+        values = {}
+        for kind, number in ((RUNS, np.float32), (WORDS, np.float64)):
+            rows = sorted((bucket, value) for k, bucket, value in zip(*(answered.column(c).to_pylist() for c in ("kind", "bucket", "answers"))) if k == kind)
+            values[kind] = np.frombuffer(b"".join(value for _, value in rows), number).astype(np.float64)
+            order = np.argsort(asked[kind][1])
+            asked[kind], values[kind] = asked[kind][1][order], values[kind][order]
+        score, base, n_tokens, n_known = np.zeros((4, len(column)))
+        for kind, row, size, keys, rows in text_keys(column):
+            numbers, first = tx.distinct(keys)
+            found = values[kind][np.searchsorted(asked[kind], keys[first])][numbers]
+            add = lambda weights: np.bincount(rows, weights=weights, minlength=size)
+            own = slice(row, row + size)
+            if kind == RUNS:
+                score[own] += add(found)
+            else:
+                base[own] += add(np.log10((found + 0.5) / (tokens + 0.5 * (distinct + 1))))
+                n_tokens[own] += add(None)
+                n_known[own] += add(found > 0)
         return pa.table({
             "doc_id": texts.column("doc_id"),
-            "n_tokens": pa.array(texts.column("n_words").to_numpy() + 1, pa.int64()),
-            "n_known": pa.array(sums["known"].astype(np.int64)),
-            "base_score": pa.array(sums["base_score"]),
-            "score": pa.array(sums["score"]),
+            "n_tokens": pa.array(n_tokens.astype(np.int64)),
+            "n_known": pa.array(n_known.astype(np.int64)),
+            "base_score": pa.array(base),
+            "score": pa.array(score),
         })
 
-    texts = blocks.filter("word is null").select(F.col("block").alias("text_block"), "doc_id", "n_words", "codes")
-    added = texts.groupBy("text_block").cogroup(scored.groupBy("block")).applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-    return added.withColumn("train_tokens", F.lit(size["tokens"]).cast("long"))
+    texts = blocks.filter("kind is null").select(F.col("block").alias("text_block"), "doc_id", "text")
+    answered = answers(requests, learned)
+    added = texts.groupBy("text_block").cogroup(answered.groupBy("block")).applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return added.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
