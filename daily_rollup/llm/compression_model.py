@@ -38,9 +38,8 @@ from daily_rollup.llm.storage import documents, stored
 ORDER = 5
 SHARED = 2
 BUCKETS = 256
-#: The byte that closes a word, and the one that ends a text.
-CLOSE = 0x20
-END = 0x0A
+#: Stands before each text, so that its first bytes have a context as well.
+BEFORE = bytes(7)
 #: Stands for the end among the hashes of words.
 END_KEY = np.uint64(0)
 SYMBOLS = 256
@@ -57,37 +56,56 @@ def _mask(order: int) -> np.uint64:
 
 
 def byte_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each coded byte of the texts with the ORDER bytes before it, as one number, and the text it belongs to."""
-    rows, starts, ends = tx.words(data, offsets, tx.NOT_WHITE)
-    lengths, texts = ends - starts, len(offsets) - 1
-    before = np.cumsum(lengths + 1) - lengths - 1 + rows  # closed words and ends that come first
-    sizes = np.bincount(rows, weights=lengths + 1, minlength=texts).astype(np.int64) + 1
-    coded = np.full(sizes.sum(), CLOSE, dtype=np.uint8)
-    inside = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    coded[np.repeat(before, lengths) + inside] = data[np.repeat(starts, lengths) + inside]
-    coded[np.cumsum(sizes) - 1] = END
-    place = np.arange(len(coded)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    runs = coded.astype(np.uint64)
-    for i in range(1, ORDER + 1):
-        earlier = np.zeros(len(coded), dtype=np.uint64)
-        earlier[i:] = coded[:-i]
-        runs |= np.where(place >= i, earlier, np.uint64(0)) << np.uint64(8 * i)
-    return runs, np.repeat(np.arange(texts), sizes)
-
-
-def text_keys(column: pa.Array) -> Iterator[tuple[int, int, int, np.ndarray, np.ndarray]]:
-    """Kind, first text, number of texts, and keys with their texts (counted from the first), in small portions."""
+    """Each coded byte of the texts with the ORDER bytes before it, as one number, and how many each text has."""
+    raw, edges = data.tobytes(), offsets.tolist()
+    texts = [b" ".join(raw[a:b].split()) for a, b in zip(edges, edges[1:])]
+    coded = b"".join([part for text in texts for part in (BEFORE, text, b" \n" if text else b"\n")])
+    sizes = np.array([len(text) + 2 if text else 1 for text in texts], dtype=np.int64)
+    # A number of eight bytes at every place, the later byte lower; those that end before a text begins are left out.
+    windows = np.ndarray(max(0, len(coded) - 7), ">u8", coded, strides=(1,)).astype(np.uint64)
+    pieces = np.stack([sizes, np.full(len(sizes), len(BEFORE))], axis=1).ravel()[:-1]
+    return windows[np.repeat(np.arange(len(pieces)) % 2 == 0, pieces)] & _mask(ORDER), sizes
+
+
+def text_keys(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Kind, first text, the texts' numbers of keys, and the keys, in small portions."""
     for row, data, offsets in tx.blocks(*tx.flat(column)):
         data, texts = tx.LOWER[data], len(offsets) - 1
-        yield RUNS, row, texts, *byte_runs(data, offsets)
+        runs, sizes = byte_runs(data, offsets)
+        yield RUNS, row, sizes, runs
         rows, starts, ends = tx.words(data, offsets, tx.NOT_WHITE)
-        yield WORDS, row, texts, np.append(tx.hashes(data, starts, ends), np.full(texts, END_KEY)), np.append(rows, np.arange(texts))
+        sizes = np.bincount(rows, minlength=texts)
+        yield WORDS, row, sizes + 1, np.insert(tx.hashes(data, starts, ends), np.cumsum(sizes), END_KEY)
 
 
-def _added_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, sorted, and the sum of each one's counts."""
-    found, own = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(own, weights=np.concatenate(counts), minlength=len(found)).astype(np.int64)
+def counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, and how often each occurs."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.diff(np.append(first, len(keys)))
+
+
+class Tally:
+    """Adds up counts by key. Keys wait until they are as many as those known, so memory follows the distinct ones."""
+
+    def __init__(self):
+        self.keys, self.counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.waiting.append((keys, counts))
+        if sum(len(k) for k, _ in self.waiting) > max(len(self.keys), 1 << 20):
+            self.settle()
+
+    def settle(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys so far, sorted, and their counts."""
+        keys, counts = (np.concatenate(x) for x in zip((self.keys, self.counts), *self.waiting))
+        self.waiting = []
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+        self.keys, self.counts = keys[first], np.add.reduceat(counts, first) if len(keys) else counts
+        return self.keys, self.counts
 
 
 def bucket_of(kind: int, keys: np.ndarray) -> np.ndarray:
@@ -95,20 +113,11 @@ def bucket_of(kind: int, keys: np.ndarray) -> np.ndarray:
     return (tx.mix(context) % np.uint64(BUCKETS)).astype(np.int64)
 
 
-def block_requests(column: pa.Array, teaches: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each kind the buckets, distinct keys and counts of a block, by bucket and key."""
-    found: dict[int, tuple[list, list]] = {RUNS: ([], []), WORDS: ([], [])}
-    for kind, row, _, keys, rows in text_keys(column):
-        numbers, first = tx.distinct(keys)
-        found[kind][0].append(keys[first])
-        found[kind][1].append(np.bincount(numbers[teaches[rows + row]], minlength=len(first)))
-    requests = {}
-    for kind, (keys, counts) in found.items():
-        keys, counts = _added_up(keys, counts)
-        buckets = bucket_of(kind, keys)
-        order = np.argsort(buckets, kind="stable")
-        requests[kind] = buckets[order], keys[order], counts[order]
-    return requests
+def by_bucket(kind: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of sorted keys in a block's requests, and their buckets in that order."""
+    buckets = bucket_of(kind, keys)
+    order = np.argsort(buckets, kind="stable")
+    return order, buckets[order]
 
 
 def asking_blocks(docs: DataFrame) -> DataFrame:
@@ -121,7 +130,16 @@ def asking_blocks(docs: DataFrame) -> DataFrame:
             block = (TaskContext.get().partitionId() << 32) + n
             yield _block_rows(block, batch.num_rows, {"doc_id": batch.column("doc_id"), "text": batch.column("text")})
             teaches = batch.column("teaches").to_numpy(zero_copy_only=False).astype(bool)
-            for kind, (buckets, keys, counts) in block_requests(batch.column("text"), teaches).items():
+            tallies = {RUNS: Tally(), WORDS: Tally()}
+            for kind, row, sizes, keys in text_keys(batch.column("text")):
+                taught = np.repeat(teaches[row : row + len(sizes)], sizes)
+                for some, learned in ((keys[taught], 1), (keys[~taught], 0)):
+                    found, counts = counted(some)
+                    tallies[kind].add(found, counts * learned)
+            for kind, tally in tallies.items():
+                keys, counts = tally.settle()
+                order, buckets = by_bucket(kind, keys)
+                keys, counts = keys[order], counts[order]
                 asked, starts = np.unique(buckets, return_index=True)
                 parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(buckets)])]
                 columns = {"kind": [kind] * len(asked), "bucket": asked, "keys": [keys[p].tobytes() for p in parts], "counts": [counts[p].tobytes() for p in parts]}
@@ -145,17 +163,13 @@ def learned_counts(requests: DataFrame) -> DataFrame:
     """``kind, bucket, keys, counts``: what each bucket's requests have seen in texts that teach."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, known = [], [], 0
+        tally = Tally()
         for batch in batches:
             for row in range(batch.num_rows):
-                own, seen = _unpacked(batch, row)
-                keys.append(own[seen > 0])
-                counts.append(seen[seen > 0])
-                if sum(map(len, keys[1:])) > known:  # twice as much as is known
-                    own, seen = _added_up(keys, counts)
-                    keys, counts, known = [own], [seen], len(own)
+                keys, counts = _unpacked(batch, row)
+                tally.add(keys[counts > 0], counts[counts > 0])
             kind, bucket = batch.column("kind")[0], batch.column("bucket")[0]
-        own, seen = _added_up(keys, counts)
+        own, seen = tally.settle()
         yield pa.RecordBatch.from_arrays([pa.array([kind.as_py()], pa.int32()), pa.array([bucket.as_py()], pa.int32()), pa.array([own.tobytes()]), pa.array([seen.tobytes()])], names=list(PACKED))
 
     return requests.select(*PACKED).groupBy("kind", "bucket").applyInArrow(add, "kind int, bucket int, keys binary, counts binary")
@@ -273,27 +287,28 @@ def score_texts(docs: DataFrame) -> DataFrame:
     tokens, distinct = sizes.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
 
     def add_up(texts: pa.Table, answered: pa.Table) -> pa.Table:
-        column = texts.column("text").combine_chunks()
-        column = pa.concat_arrays(column.chunks) if isinstance(column, pa.ChunkedArray) else column
-        asked = block_requests(column, np.zeros(len(column), dtype=bool))
+        column = pa.concat_arrays(texts.column("text").chunks)
+        tallies, portions = {RUNS: Tally(), WORDS: Tally()}, []
+        for kind, row, sizes, keys in text_keys(column):
+            numbers, first = tx.distinct(keys)
+            tallies[kind].add(keys[first], np.zeros(len(first), dtype=np.int64))
+            portions.append((kind, row, sizes, numbers.astype(np.int32), keys[first]))
         values = {}
         for kind, number in ((RUNS, np.float32), (WORDS, np.float64)):
             rows = sorted((bucket, value) for k, bucket, value in zip(*(answered.column(c).to_pylist() for c in ("kind", "bucket", "answers"))) if k == kind)
-            values[kind] = np.frombuffer(b"".join(value for _, value in rows), number).astype(np.float64)
-            order = np.argsort(asked[kind][1])
-            asked[kind], values[kind] = asked[kind][1][order], values[kind][order]
+            order, _ = by_bucket(kind, tallies[kind].settle()[0])
+            values[kind] = np.zeros(len(order))
+            values[kind][order] = np.frombuffer(b"".join(value for _, value in rows), number)
         score, base, n_tokens, n_known = np.zeros((4, len(column)))
-        for kind, row, size, keys, rows in text_keys(column):
-            numbers, first = tx.distinct(keys)
-            found = values[kind][np.searchsorted(asked[kind], keys[first])][numbers]
-            add = lambda weights: np.bincount(rows, weights=weights, minlength=size)
-            own = slice(row, row + size)
+        for kind, row, sizes, numbers, keys in portions:
+            found = values[kind][np.searchsorted(tallies[kind].keys, keys)]
+            starts, own = np.cumsum(sizes) - sizes, slice(row, row + len(sizes))
             if kind == RUNS:
-                score[own] += add(found)
+                score[own] = np.add.reduceat(found[numbers], starts)
             else:
-                base[own] += add(np.log10((found + 0.5) / (tokens + 0.5 * (distinct + 1))))
-                n_tokens[own] += add(None)
-                n_known[own] += add(found > 0)
+                base[own] = np.add.reduceat(np.log10((found + 0.5) / (tokens + 0.5 * (distinct + 1)))[numbers], starts)
+                n_tokens[own] = sizes
+                n_known[own] = np.add.reduceat(found[numbers] > 0, starts, dtype=np.int64)
         return pa.table({
             "doc_id": texts.column("doc_id"),
             "n_tokens": pa.array(n_tokens.astype(np.int64)),

@@ -13,8 +13,8 @@ from tests.llm.builders import VOCABULARY, documents, prose
 def _trie(texts):
     """The model of some texts, each repeated as often as given."""
     data, offsets = tx.flat(pa.array(list(texts)))
-    runs, own = model.byte_runs(data, offsets)
-    return model.ContextTrie([model.level_counts(runs, np.array(list(texts.values()))[own], level) for level in range(model.ORDER + 1)])
+    runs, sizes = model.byte_runs(data, offsets)
+    return model.ContextTrie([model.level_counts(runs, np.repeat(list(texts.values()), sizes), level) for level in range(model.ORDER + 1)])
 
 
 def test_chances_of_all_next_bytes_sum_to_one():
@@ -36,7 +36,8 @@ def test_escape_excludes_what_the_longer_context_has_seen():
 def test_scores_match_a_model_held_in_one_place(spark, monkeypatch):
     texts = [*(prose(i, 60) for i in range(12)), "", None, "The  END", "the\nend", "unseen ÿ 한국"]
     data, offsets = tx.flat(pa.array(texts))
-    runs, own = model.byte_runs(tx.LOWER[data], offsets)
+    runs, sizes = model.byte_runs(tx.LOWER[data], offsets)
+    own = np.repeat(np.arange(len(texts)), sizes)
     taught = own < 10
     trie = model.ContextTrie([model.level_counts(runs[taught], np.ones(taught.sum()), level) for level in range(model.ORDER + 1)])
     expected = np.bincount(own, weights=trie.log_probability(runs))
