@@ -288,11 +288,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def add_up(texts: pa.Table, answered: pa.Table) -> pa.Table:
         column = pa.concat_arrays(texts.column("text").chunks)
-        tallies, portions = {RUNS: Tally(), WORDS: Tally()}, []
-        for kind, row, sizes, keys in text_keys(column):
-            numbers, first = tx.distinct(keys)
-            tallies[kind].add(keys[first], np.zeros(len(first), dtype=np.int64))
-            portions.append((kind, row, sizes, numbers.astype(np.int32), keys[first]))
+        tallies = {RUNS: Tally(), WORDS: Tally()}
+        for kind, _, _, keys in text_keys(column):
+            tallies[kind].add(*counted(keys))
         values = {}
         for kind, number in ((RUNS, np.float32), (WORDS, np.float64)):
             rows = sorted((bucket, value) for k, bucket, value in zip(*(answered.column(c).to_pylist() for c in ("kind", "bucket", "answers"))) if k == kind)
@@ -300,8 +298,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
             values[kind] = np.zeros(len(order))
             values[kind][order] = np.frombuffer(b"".join(value for _, value in rows), number)
         score, base, n_tokens, n_known = np.zeros((4, len(column)))
-        for kind, row, sizes, numbers, keys in portions:
-            found = values[kind][np.searchsorted(tallies[kind].keys, keys)]
+        for kind, row, sizes, keys in text_keys(column):  # again, as keeping all keys would take more memory
+            numbers, first = tx.distinct(keys)
+            found = values[kind][np.searchsorted(tallies[kind].keys, keys[first])]
             starts, own = np.cumsum(sizes) - sizes, slice(row, row + len(sizes))
             if kind == RUNS:
                 score[own] = np.add.reduceat(found[numbers], starts)
