@@ -32,9 +32,9 @@ from daily_rollup.llm.storage import documents
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
-#: Labelled texts per language that the network learns from, and characters of each.
+#: Labelled texts per language that the network learns from, and windows of each, spread over the whole text.
 TRAIN_TEXTS = 400
-TRAIN_CHARS = 1500
+TRAIN_WINDOWS = 6
 EPOCHS = 4
 BATCH = 64
 RATE = 0.01
@@ -126,14 +126,17 @@ def train_network(labelled: DataFrame) -> ByteNetwork | None:
     chosen = known.select("doc_id", "lang").withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= TRAIN_TEXTS)
     # At most TRAIN_TEXTS ids per language.
     texts = known.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
-    rows = texts.join(chosen, "doc_id").select("lang", F.xxhash64("doc_id").alias("key"), F.substring("text", 1, TRAIN_CHARS).alias("text")).orderBy("lang", "key", "text").collect()
+    start = lambda i: (1 + i * F.greatest(F.length("text") - WINDOW, F.lit(0)) / (TRAIN_WINDOWS - 1)).cast("int")
+    pieces = F.array_distinct(F.array(*(F.substring("text", start(i), F.lit(WINDOW)) for i in range(TRAIN_WINDOWS))))
+    rows = texts.join(chosen, "doc_id").select("lang", F.xxhash64("doc_id").alias("key"), pieces.alias("pieces")).orderBy("lang", "key", "pieces").collect()
     if not rows:
         return None
     classes = sorted({r["lang"] for r in rows})
-    data, offsets = tx.flat(pa.array([r["text"] for r in rows], pa.string()))
+    langs = [r["lang"] for r in rows for _ in r["pieces"]]
+    data, offsets = tx.flat(pa.array([piece for r in rows for piece in r["pieces"]], pa.string()))
     windows, own, _ = cut_windows(tx.LOWER[data], offsets)
     network = ByteNetwork(classes)
-    network.train(windows, np.array([classes.index(rows[i]["lang"]) for i in own]))
+    network.train(windows, np.array([classes.index(langs[i]) for i in own]))
     return network
 
 

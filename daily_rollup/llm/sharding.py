@@ -3,14 +3,14 @@
 A node that holds several shards is cut along its widest dimension, at the
 weighted median (or at the share that its shards' numbers ask for), until each
 leaf is one shard of the target size. Documents with like metadata thus end up
-in the same shards, and equal texts with equal metadata stay together unless a
-cut must pass through them.
+in the same shards. All copies of a text take the metadata of the copy with the
+smallest id, so they stay in one shard unless they fill a good part of it.
 
 A position in a dimension is a number of 62 bits: 14 bits for the value within
-its range, then 24 bits of the text's checksum and 24 bits of a hash of the id,
-so that documents with the same value can be cut too. Medians are searched on
-histograms of 16 bits at a time: rows stay where they are, and the driver sees
-one row per node.
+its range, then 34 bits of the text's hash and 14 bits of a hash of the id, so
+that documents with the same value can be cut too. Medians are searched on
+histograms of 16 bits at a time, and only copies that fill too much of a shard
+are cut by id. Rows stay where they are, and the driver sees one row per node.
 
 Rows: a null text counts ``OVERHEAD`` bytes; null metadata is a value of its
 own, below all others; repeated rows are placed one by one; an empty table
@@ -29,11 +29,14 @@ from daily_rollup.llm.storage import documents, stored
 #: Bytes that a document takes besides its text.
 OVERHEAD = 16
 #: Bits of a position, and of the value in it.
-BITS, VALUE_BITS = 62, 14
+BITS, VALUE_BITS, ID_BITS = 62, 14, 14
 DIGIT = 16
 LAST = (1 << BITS) - 1
 #: A cut may miss its median by this share of a shard.
 TOLERANCE = 0.005
+#: Copies of one text are not cut if they take at most this share of a shard, or that share of all shards on
+#: one side of the cut, over which the difference is then spread.
+TOGETHER, TOGETHER_SIDE = 0.25, 0.1
 #: Rows of a shard that are numbered together.
 NUMBERED = 1_000_000
 
@@ -53,10 +56,14 @@ def positions(docs: DataFrame, dimensions: list[str]) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     kinds = dict(docs.dtypes)  # strings go by their checksum, which keeps equal ones together
     values = [(F.crc32(d) if kinds[d] == "string" else F.col(d)).cast("double").alias(f"v{i}") for i, d in enumerate(dimensions)]
-    rows = docs.select("doc_id", (F.octet_length(text) + OVERHEAD).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), *values)
+    rows = docs.select("doc_id", (F.octet_length(text) + OVERHEAD).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"), *values)
     rows = stored(rows, "metadata")
+    names, same_text = [f"v{i}" for i in range(len(dimensions))], ["text_hash", "text_crc32", "size"]
+    first = rows.groupBy(*same_text).agg(F.min(F.struct("doc_id", *names)).alias("first"))
+    rows = rows.drop(*names).join(first, same_text).select("doc_id", *same_text, *(F.col(f"first.{v}").alias(v) for v in names))
     ends = rows.agg(*[f(f"v{i}").alias(f"{n}{i}") for i in range(len(dimensions)) for n, f in (("min", F.min), ("max", F.max))]).first()
-    tie = F.shiftleft(F.shiftright("text_crc32", 8), 24).bitwiseOR(F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 24) - 1)))
+    text_bits = F.col("text_hash").bitwiseAND(F.lit((1 << (BITS - VALUE_BITS - ID_BITS)) - 1))
+    tie = F.shiftleft(text_bits, ID_BITS).bitwiseOR(F.xxhash64("doc_id").bitwiseAND(F.lit((1 << ID_BITS) - 1)))
     placed = []
     for i in range(len(dimensions)):
         low, width = ends[f"min{i}"] or 0.0, (ends[f"max{i}"] or 0.0) - (ends[f"min{i}"] or 0.0)
@@ -113,7 +120,9 @@ def find_cuts(placed: DataFrame, level: list[Node], dimensions: int) -> None:
             closer = upto - rest <= rest - (upto - size)
             level[n].cut = ((bin_ + closer) << shift) - 1
             start[n], before[n] = bin_, before[n] + upto - size
-            if rows == 1 or size <= TOLERANCE * wanted[n] / level[n].shards:
+            left, right = level[n].shards - level[n].shards // 2, level[n].shards // 2
+            spared = max(TOGETHER, TOGETHER_SIDE * right) if shift == ID_BITS else TOLERANCE
+            if rows == 1 or size <= spared * wanted[n] / left:
                 sizes.pop(n)
                 start[n] = -1
 

@@ -26,6 +26,15 @@ def test_held_out_texts_are_recognised(spark):
     assert all(by_id[i]["lang_pred"] == "und" and by_id[i]["score"] == 0 for i in (90, 91, 92))
 
 
+def test_texts_with_the_same_long_opening_are_told_apart(spark):
+    opening = _text("aa", "opening", 400) + " "
+    rows = [(i, opening + _text(lang, i, 600), lang) for i, lang in enumerate(["bb", "cc"] * 30)]
+    network = language.train_network(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    tests = [(i, _text(lang, i + 1000, 200)) for i, lang in enumerate(["bb", "cc"] * 10)]
+    found = language.identify_languages(documents(spark, tests), network).select("row.doc_id", "lang_pred").collect()
+    assert all(lang == ["bb", "cc"][i % 2] for i, lang in found)
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert language.train_network(docs) is None

@@ -16,6 +16,16 @@ def test_shards_are_near_equal_and_slots_gapless(spark):
     assert all(sorted(own) == list(range(len(own))) for _, own in found.groupby("shard").slot)
 
 
+def test_copies_of_a_text_stay_in_one_shard(spark):
+    """Their metadata differ; only the copies that fill more than a shard are dealt out."""
+    rows = [(i, prose(i % 400, 40), f"s{i % 7}") for i in range(2000)] + [(5000 + i, prose(999, 40), f"s{i % 5}") for i in range(900)]
+    found = assign_shards(spark.createDataFrame(rows, "doc_id long, text string, source string"), 8, ["source", "doc_id"]).toPandas()
+    shards = found.groupby("text_crc32").shard.nunique()
+    assert shards.pop(zlib.crc32(prose(999, 40).encode())) > 1 and set(shards) == {1}
+    sizes = found.groupby("shard")["size"].sum()
+    assert sizes.max() < 1.1 * sizes.min()
+
+
 def test_small_inputs(spark):
     assert assign_shards(documents(spark, []), 4, ["doc_id"]).count() == 0
     assert assign_shards(documents(spark, [(1, "a"), (2, None)]), 4, ["doc_id", "score"]).count() == 2
