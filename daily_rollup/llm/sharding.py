@@ -36,7 +36,7 @@ LAST = (1 << BITS) - 1
 TOLERANCE = 0.005
 #: Copies of one text are not cut if they take at most this share of a shard, or that share of all shards on
 #: one side of the cut, over which the difference is then spread.
-TOGETHER, TOGETHER_SIDE = 0.25, 0.1
+TOGETHER, TOGETHER_SIDE = 0.25, 0.05
 #: Rows of a shard that are numbered together.
 NUMBERED = 1_000_000
 

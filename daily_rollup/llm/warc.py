@@ -8,9 +8,9 @@ wherever Spark can write.
 
 Reading: a record must have a version line, headers with its length, all its
 bytes, the closing blank lines and a block that matches its digest. Where one
-of these fails, the reader searches for the next version line (or, in
-compressed archives, the next gzip member) that starts a sound record, goes on
-from there, and reports the bytes in between as a gap. A gzip member is unpacked
+of these fails, the reader searches for the next version line or gzip member
+that starts a sound record, goes on from there, and reports the bytes in between
+as a gap. A gzip member is unpacked
 as far as it goes, and its sound records are returned whatever else it holds.
 
 Rows: a null page is an empty one; a null url or id is left out of the record;
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import logging
 import re
 import zlib
 from collections.abc import Iterator
@@ -31,15 +32,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daily_rollup.llm.storage import stored
 from daily_rollup.sources.tables import read_table
 from daily_rollup.workspace import fresh_dir
 
+LOG = logging.getLogger(__name__)
+
 VERSION = b"WARC/1.1"
+GZIP = b"\x1f\x8b\x08"
+#: Where a record or a gzip member may start.
+_START = re.compile(re.escape(VERSION[:5]) + b"|" + re.escape(GZIP))
 LEAST_REVISIT = 100
 #: Compressed bytes that are unpacked at once.
 PIECE = 1 << 16
 #: Records in a file; a file is read by one task.
 FILE_RECORDS = 5000
+#: Archives whose gaps are logged.
+LOGGED_FILES = 20
 END = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -156,9 +165,36 @@ def unpack_member(data: bytes, start: int) -> tuple[int, bytes, str]:
 def salvage(data: bytes) -> Iterator[tuple[int, int, Record | str]]:
     """Offset, length and either the record or, for a gap, what was wrong at its start.
 
-    Records and gaps inside a gzip member have the member's place; the gap of a broken one reaches to the next."""
-    packed = data[:2] == b"\x1f\x8b" or (VERSION[:5] not in data[:1024] and b"\x1f\x8b\x08" in data)
-    return _salvage_members(data) if packed else _salvage_records(data)
+    Plain records and gzip members are looked for alike at every place, so neither damage
+    at a file's start nor packed contents decide how the rest is read. Records and gaps
+    inside a member have the member's place; the gap of a broken one reaches to the next start."""
+    at, gap, problem = 0, None, ""
+    while at < len(data):
+        if data.startswith(GZIP, at):
+            end, plain, broken = unpack_member(data, at)
+            found = [f for _, _, f in _salvage_records(plain)]
+        else:
+            try:
+                record = parse_record(data, at)
+                end, found, broken = record.end, [record], ""
+            except Damaged as error:
+                end, found, broken = at, [], str(error)
+        sound = any(isinstance(f, Record) for f in found)
+        if gap is not None and sound:
+            yield gap, at - gap, problem
+            gap = None
+        if gap is None:
+            for f in found:
+                if isinstance(f, Record) or not broken:
+                    yield at, end - at, f
+            if not broken:
+                at = end
+                continue
+            gap, problem = at, broken
+        start = _START.search(data, at + 1)
+        at = start.start() if start else len(data)
+    if gap is not None:
+        yield gap, len(data) - gap, problem
 
 
 def _salvage_records(data: bytes) -> Iterator[tuple[int, int, Record | str]]:
@@ -181,27 +217,6 @@ def _salvage_records(data: bytes) -> Iterator[tuple[int, int, Record | str]]:
         yield gap, len(data) - gap, problem
 
 
-def _salvage_members(data: bytes) -> Iterator[tuple[int, int, Record | str]]:
-    at, gap, problem = 0, None, ""
-    while at < len(data):
-        end, plain, broken = unpack_member(data, at)
-        found = [f for _, _, f in _salvage_records(plain)]
-        sound = any(isinstance(f, Record) for f in found)
-        if gap is not None and (sound or not broken):
-            yield gap, at - gap, problem
-            gap = None
-        for f in found:
-            if isinstance(f, Record) or not broken:
-                yield at, end - at, f
-        if broken:
-            if gap is None:
-                gap, problem = at, broken
-            end = data.find(b"\x1f\x8b\x08", at + 1)
-        at = end if end >= 0 else len(data)
-    if gap is not None:
-        yield gap, len(data) - gap, problem
-
-
 def _row(file: str, offset: int, length: int, found: Record | str) -> dict:
     row = {"file": file, "offset": offset, "length": length}
     if isinstance(found, str):
@@ -248,11 +263,20 @@ def quarantined(records: DataFrame) -> DataFrame:
     return records.filter("problem is not null").select("file", "offset", "length", "problem")
 
 
+def log_gaps(records: DataFrame) -> None:
+    """Logs how many gaps there are in each archive and how many bytes they take, the worst first."""
+    gaps = quarantined(records).groupBy("file").agg(F.count("*").alias("gaps"), F.sum("length").alias("bytes"))
+    for row in gaps.orderBy(F.desc("bytes"), "file").limit(LOGGED_FILES).collect():
+        LOG.warning("%s: %d gaps, %d bytes", row["file"], row["gaps"], row["bytes"])
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page after a round trip through a WARC archive: its content's size and digest, and what it revisits."""
     folder = fresh_dir(spark, "web-archive")
     write_archive(read_table(spark, data_dir, "pages"), folder, compressed=True)
-    records = read_archive(spark, folder, payloads=False).filter("problem is null")
+    records = stored(read_archive(spark, folder, payloads=False), "archived-records")
+    log_gaps(records)
+    records = records.filter("problem is null")
     number = {c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1) for c in ("record_id", "refers_to")}
     return records.select(
         F.when(number["record_id"] != "", number["record_id"]).cast("long").alias("page_id"),

@@ -3,7 +3,7 @@
 import gzip
 import hashlib
 
-from daily_rollup.llm.warc import archived_pages, quarantined, read_archive, salvage, write_archive
+from daily_rollup.llm.warc import archived_pages, log_gaps, quarantined, read_archive, salvage, write_archive
 from daily_rollup.workspace import fresh_dir
 
 
@@ -29,6 +29,18 @@ def test_reader_goes_on_after_damage():
     assert _blocks(b"no archive") == [(0, 10)] and _blocks(b"") == []
 
 
+def test_a_damaged_start_costs_only_the_damaged_bytes(caplog, spark):
+    packed = gzip.compress(b"packed page") * 3
+    records = [_record(b"x" * 3000), *(_record(packed + bytes([i])) for i in range(10))]
+    data = b"".join(records)
+    assert _blocks(b"\xff" * 2000 + data[2000:]) == [(0, len(records[0])), *(packed + bytes([i]) for i in range(10))]
+    members = b"".join(map(gzip.compress, records))
+    assert _blocks(b"\xff" * 5 + members[5:])[1:] == [packed + bytes([i]) for i in range(10)]
+    gaps = spark.createDataFrame([("a.warc", 0, 70, "torn"), ("a.warc", 90, 5, "torn"), ("b.warc", 0, 9, None)], "file string, offset long, length long, problem string")
+    log_gaps(gaps)
+    assert caplog.messages == ["a.warc: 2 gaps, 75 bytes"]
+
+
 def test_compressed_archives_are_salvaged_by_member():
     members = [gzip.compress(r) for r in RECORDS]
     broken = members[1][:20] + b"\x00\x01\x02" + members[1][23:]
