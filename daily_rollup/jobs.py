@@ -21,7 +21,7 @@ from daily_rollup.plans import current_readings, file_job, quarantine, replay, t
 from daily_rollup.schema import FILE_AVERAGE_SCHEMA, STATION, TABLE_AVERAGE_SCHEMA, TARGET_FILE
 from daily_rollup.sources import day_folders, tables
 from daily_rollup.sources.catalog import append_partitioned_table, folder_as_table
-from daily_rollup.streaming import rollups
+from daily_rollup.streaming import missed, rollups
 from daily_rollup.streaming.sources import file_as_stream_path, observation_stream
 from daily_rollup.workspace import fresh_dir, fresh_table_name
 
@@ -503,13 +503,16 @@ def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streaming ------------------------------------------------------------
 
 
+def _stream_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A table as a stream's input: a folder of files as it is, a single file through a one-file pattern."""
+    path = tables.table_path(data_dir, table)
+    return path if day_folders.is_directory(spark, path) else file_as_stream_path(path)
+
+
 def _stream(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """The observations table as a stream: a folder of files as it is, a single
-    file through a one-file pattern. A run takes several micro-batches over many
+    """The observations table as a stream. A run takes several micro-batches over many
     files, so a stopped one resumes part-way."""
-    path = tables.table_path(data_dir, tables.OBSERVATIONS)
-    path = path if day_folders.is_directory(spark, path) else file_as_stream_path(path)
-    return observation_stream(spark, path, files_per_trigger)
+    return observation_stream(spark, _stream_path(spark, data_dir, tables.OBSERVATIONS), files_per_trigger)
 
 
 def stream_station_day_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -535,6 +538,12 @@ def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.run_first_versions(spark, _stream(spark, data_dir), fresh_dir(spark, "stream-dedup"))
 
 
+def stream_missed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid request, readings of its day that arrive in the ten days after it, by joining two streams."""
+    requests = spark.readStream.schema(missed.REQUEST_SCHEMA).parquet(_stream_path(spark, data_dir, tables.DATE_REQUESTS))
+    return missed.run_missed_readings(spark, requests, _stream(spark, data_dir), fresh_dir(spark, "stream-missed"))
+
+
 def stream_hourly_station_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hour window means per station, kept by a stream."""
     return rollups.run_hourly_station_averages(spark, _stream(spark, data_dir), fresh_dir(spark, "stream-hourly"))

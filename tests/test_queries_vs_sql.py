@@ -72,6 +72,7 @@ CASES = {
     "stream_station_day_averages": "operators/station_day_averages.sql",
     "stream_closed_day_averages": "streaming/closed_day_averages.sql",
     "stream_late_readings": "streaming/late_readings.sql",
+    "stream_missed_readings": "streaming/missed_readings.sql",
     "stream_dedup_readings": "streaming/first_versions.sql",
     "stream_hourly_station_averages": "streaming/hourly_station_averages.sql",
     "stream_sliding_24h_temp": "streaming/sliding_24h_temp.sql",
