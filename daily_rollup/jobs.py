@@ -16,8 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daily_rollup.functions.dates import day_filter, days_filter, parse_date_arg_py, wall_clock
-from daily_rollup.operators import approx, arrivals, averages, climate, network, publication, quality, sessions, views, yearbook
-from daily_rollup.plans import current_readings, file_job, quarantine, replay, table_job
+from daily_rollup.operators import (
+    approx,
+    arrivals,
+    averages,
+    climate,
+    corrections,
+    network,
+    publication,
+    quality,
+    sessions,
+    storms,
+    temperature_map,
+    views,
+    yearbook,
+)
+from daily_rollup.plans import current_readings, file_job, forecast, quarantine, replay, table_job, temperature_percentiles
 from daily_rollup.schema import FILE_AVERAGE_SCHEMA, STATION, TABLE_AVERAGE_SCHEMA, TARGET_FILE
 from daily_rollup.sources import day_folders, tables
 from daily_rollup.sources.catalog import append_partitioned_table, folder_as_table
@@ -31,6 +45,8 @@ DEFAULT_DAY = dt.date(2024, 1, 15)
 DEFAULT_DATE_ARG = "20240211"
 # Files that a stream takes into one micro-batch.
 FILES_PER_TRIGGER = 1000
+# First day that the temperature forecast is made for; it is learned from the days before.
+FORECAST_START = dt.date(2024, 10, 1)
 # Calendar year covered by the register-based and status reports.
 REPORT_START = dt.date(2024, 1, 1)
 REPORT_END = dt.date(2024, 12, 31)
@@ -183,6 +199,35 @@ def regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearbook.regional_rollup(_obs(spark, data_dir), tables.stations(spark, data_dir))
 
 
+def pressure_tendency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-hour change of the sea-level pressure at every reading."""
+    return storms.pressure_tendency(_obs(spark, data_dir))
+
+
+def peak_rain_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greatest rainfall per station within 1, 3, 6, 12 and 24 hours."""
+    return storms.peak_rain_by_duration(_obs(spark, data_dir))
+
+
+def daily_temperature_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean temperatures on a regular grid, interpolated from the nearest stations."""
+    return temperature_map.daily_temperature_map(_obs(spark, data_dir), tables.stations(spark, data_dir))
+
+
+def rolling_temp_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature percentiles per province over the last 30 days, from one stored sketch per day."""
+    table = fresh_table_name("temperature_sketches")
+    temperature_percentiles.add_day_sketches(spark, _obs(spark, data_dir), tables.stations(spark, data_dir), table, path=fresh_dir(spark, table))
+    return temperature_percentiles.rolling_percentiles(spark.table(table))
+
+
+def forecast_next_day_temp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station temperatures forecast one day ahead by a stored model, beside the guess that nothing changes."""
+    model = fresh_dir(spark, "temperature-forecast")
+    forecast.learn_forecast(_obs(spark, data_dir), FORECAST_START, model)
+    return forecast.forecast_next_day_temp(_obs(spark, data_dir), model, FORECAST_START)
+
+
 # --- stations beside their province ---------------------------------------
 
 
@@ -279,6 +324,11 @@ def station_report_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.report_sessions(_obs(spark, data_dir))
 
 
+def reading_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which measures changed between deliveries of a reading, from what to what."""
+    return corrections.reading_corrections(_obs(spark, data_dir))
+
+
 # --- publication state ----------------------------------------------------
 
 
@@ -312,6 +362,11 @@ def stale_published_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return publication.stale_published_days(tables.published_days(spark, data_dir), _obs(spark, data_dir))
 
 
+def published_average_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far readings that came after publication would move the published averages."""
+    return corrections.published_average_drift(tables.published_days(spark, data_dir), _obs(spark, data_dir))
+
+
 def publication_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of the report year: readings, requests and the state of both targets."""
     return publication.publication_status_by_day(

@@ -101,21 +101,20 @@ def target_divergence(listing: DataFrame) -> DataFrame:
     return per_day.where(F.col("_n") == 1).select(*KEYS, "held_by")
 
 
+def committed_days(listing: DataFrame) -> DataFrame:
+    """``target, year, month, day, committed_at``: the earliest non-null commit time of each published day's listings."""
+    committed = counting_listings(listing).where(F.col("committed_at").isNotNull())
+    return committed.groupBy("target", *KEYS).agg(F.min("committed_at").alias("committed_at"))
+
+
 def stale_published_days(listing: DataFrame, obs: DataFrame) -> DataFrame:
     """Published days that received readings after they were committed.
 
-    ``committed_at`` is the earliest non-null commit time of the day's counting
-    listings. The day list is small (one row per target and day), so the join
-    with readings is a broadcast hash join chosen by Spark from its measured size.
+    The day list is small (one row per target and day), so the join with
+    readings is a broadcast hash join chosen by Spark from its measured size.
     """
-    committed = (
-        counting_listings(listing)
-        .where(F.col("committed_at").isNotNull())
-        .groupBy("target", *KEYS)
-        .agg(F.min("committed_at").alias("committed_at"))
-    )
     readings = obs.select(*KEYS, "loaded_at")
-    late = readings.join(committed, KEYS, "inner").where(F.col("loaded_at") > F.col("committed_at"))
+    late = readings.join(committed_days(listing), KEYS).where(F.col("loaded_at") > F.col("committed_at"))
     return late.groupBy("target", *KEYS).agg(
         F.min("committed_at").alias("committed_at"),
         F.count(F.lit(1)).alias("late_rows"),

@@ -8,6 +8,11 @@ from daily_rollup.expected_sql import sql_text
 from tests.compare import check_against_sql
 
 CASES = {
+    "pressure_tendency": "operators/pressure_tendency.sql",
+    "peak_rain_by_duration": "operators/peak_rain_by_duration.sql",
+    "daily_temperature_map": "operators/daily_temperature_map.sql",
+    "reading_corrections": "operators/reading_corrections.sql",
+    "published_average_drift": "operators/published_average_drift.sql",
     "regional_rollup": "operators/regional_rollup.sql",
     "complete_station_hour_temps": "operators/complete_station_hour_temps.sql",
     "sensor_shifts": "operators/sensor_shifts.sql",
