@@ -3,7 +3,7 @@
 Each block of documents is one shard. Its suffix array holds the positions of
 the shard's words, sorted by the words that follow; every test suffix is then
 binary-searched in it, which gives all places where a test window stands word
-for word. Overlapping places join into the longest verbatim passages.
+for word. Overlapping places of one item join into the longest verbatim passages.
 
 Words are longest runs of lower-cased letters, digits and characters outside
 ASCII. A window is ``window`` consecutive words of an item; a shorter item is
@@ -11,7 +11,8 @@ one window as a whole. Words that no item has end every match, so suffixes
 that begin with one are left out of the array.
 
 The items reach the tasks in slices of about ``SLICE_CHARS`` characters, one pass
-each, so what a task holds is bounded for any benchmark.
+each. A pass is written before the next slice is sent, so neither the driver nor a
+task ever holds more than two slices, however many items there are.
 
 Rows: null and empty texts have no words and no matches, as documents and as
 items; repeated items count once by ``item_id``; repeated documents are judged
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daily_rollup.llm import text as tx
-from daily_rollup.llm.storage import documents
+from daily_rollup.llm.storage import documents, stored
 from daily_rollup.sources.tables import read_table
 
 WINDOW = 13
@@ -41,8 +42,8 @@ SLICE_CHARS = 8 << 20
 #: The number of words that no item has, and of the gaps between texts.
 BREAK = 0
 
-PASSAGES = pa.list_(pa.struct([("first_word", pa.int64()), ("words", pa.int64())]))
-PASSAGES_SQL = "array<struct<first_word:bigint,words:bigint>>"
+PASSAGES = pa.list_(pa.struct([("first_word", pa.int64()), ("words", pa.int64()), ("item", pa.string())]))
+PASSAGES_SQL = "array<struct<first_word:bigint,words:bigint,item:string>>"
 
 
 class TestSuffixes:
@@ -56,20 +57,21 @@ class TestSuffixes:
         self.window = window
         self.vocabulary = np.unique(keys)
         numbers = np.searchsorted(self.vocabulary, keys).astype(np.uint32) + np.uint32(1)
-        found: dict[tuple[int, ...], set[int]] = {}
-        for row in np.unique(rows):
-            own = numbers[rows == row].tolist()
-            for i in range(max(1, len(own) - window + 1)):
-                found.setdefault(tuple(own[i : i + window]), set()).add(int(row))
-        self.lengths = np.array([len(w) for w in found], dtype=np.int64)
+        # A window starts where enough words are left, or at the head of a shorter text.
+        places = np.arange(len(rows))
+        left = np.searchsorted(rows, rows, "right") - places
+        heads = np.flatnonzero((left >= window) | (np.searchsorted(rows, rows) == places))
+        lengths = np.minimum(left[heads], window)
+        words = numbers[np.minimum(heads[:, None] + np.arange(window), len(rows) - 1)]
+        inside = np.arange(window) < lengths[:, None]
+        low, first, found = np.unique(_sortable(np.where(inside, words, 0)), return_index=True, return_inverse=True)
+        self.low, self.high = low, _sortable(np.where(inside, words, 0xFFFFFFFF)[first])
+        self.lengths = lengths[first]
+        self.least = int(lengths.min()) if len(heads) else window
+        # The items of window i: item_rows[item_starts[i] : item_starts[i + 1]].
+        pairs = np.unique(np.stack([found, rows[heads]], axis=1), axis=0)
+        self.item_starts, self.item_rows = np.searchsorted(pairs[:, 0], np.arange(len(low) + 1)), pairs[:, 1]
         self.names = [str(name) for name, _ in items]
-        self.items = [sorted(rows) for rows in found.values()]
-        self.least = int(self.lengths.min()) if len(found) else window
-        low = np.zeros((len(found), window), dtype=np.uint32)
-        high = np.full((len(found), window), 0xFFFFFFFF, dtype=np.uint32)
-        for i, words in enumerate(found):
-            low[i, : len(words)] = high[i, : len(words)] = words
-        self.low, self.high = _sortable(low), _sortable(high)
 
     def numbers(self, keys: np.ndarray) -> np.ndarray:
         """The number of each word, BREAK for words that no item has."""
@@ -105,47 +107,49 @@ def search_shard(numbers: np.ndarray, rows: np.ndarray, tests: TestSuffixes) ->
     first, past = np.searchsorted(keys, tests.low, "left"), np.searchsorted(keys, tests.high, "right")
     counts = past - first
     windows = np.repeat(np.arange(len(counts)), counts)
-    hits = array[np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(int(counts.sum()))]
+    hits = array[_ranges(first, counts)]
     return np.searchsorted(place, hits), windows
 
 
-def _passages(covered: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int]]:
-    """First and past-the-last word of each unbroken covered stretch of a text."""
-    if len(rows):
-        new = np.ones(len(rows), dtype=bool)
-        new[1:] = (covered[1:] != covered[:-1]) | (rows[1:] != rows[:-1])
-        cuts = np.flatnonzero(new)
-        ends = np.append(cuts[1:], len(rows))
-        yield from zip(cuts[covered[cuts]].tolist(), ends[covered[cuts]].tolist())
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers ``start, start + 1, ...`` of each start, as many as its count."""
+    return np.arange(int(counts.sum())) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
+def verbatim_passages(at: np.ndarray, windows: np.ndarray, rows: np.ndarray, tests: TestSuffixes) -> Iterator[tuple[int, int, int]]:
+    """First and past-the-last word, and item, of each unbroken stretch of one item's windows in one text."""
+    counts = np.diff(tests.item_starts)[windows]
+    items = tests.item_rows[_ranges(tests.item_starts[windows], counts)]
+    starts, lengths = np.repeat(at, counts), np.repeat(tests.lengths[windows], counts)
+    order = np.lexsort((starts, items))
+    items, starts, ends = items[order], starts[order], (starts + lengths)[order]
+    new = np.ones(len(starts), dtype=bool)
+    new[1:] = (items[1:] != items[:-1]) | (rows[starts[1:]] != rows[starts[:-1]]) | (starts[1:] > ends[:-1])
+    cuts = np.flatnonzero(new)
+    # An item's windows are equally long, so the last one ends last.
+    yield from zip(starts[cuts].tolist(), ends[np.append(cuts[1:], len(starts)) - 1].tolist() if len(cuts) else [], items[cuts].tolist())
 
 
 def _search(shared: Broadcast, keep_text: bool) -> Callable:
-    """One pass over the documents, which adds what it finds to their passages and items."""
+    """One pass over the documents, which adds what it finds to their passages."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tests: TestSuffixes = shared.value
         for batch in batches:
-            words, passages, items = [], [], []
+            words, passages = [], []
             for _, data, offsets in tx.blocks(*tx.flat(batch.column("text"))):
                 data = tx.LOWER[data]
                 rows, starts, ends = tx.words(data, offsets, tx.ALPHANUMERIC)
                 at, windows = search_shard(tests.numbers(tx.hashes(data, starts, ends)), rows, tests)
                 bounds = np.searchsorted(rows, np.arange(len(offsets)))
-                own, found = [[] for _ in offsets[1:]], [set() for _ in offsets[1:]]
-                depth = np.zeros(len(rows) + 1, dtype=np.int64)
-                np.add.at(depth, at, 1)
-                np.add.at(depth, at + tests.lengths[windows], -1)
-                for a, b in _passages(np.cumsum(depth[:-1]) > 0, rows):
-                    own[rows[a]].append({"first_word": a - int(bounds[rows[a]]), "words": b - a})
-                for row, window in set(zip(rows[at].tolist(), windows.tolist())):
-                    found[row].update(tests.items[window])
+                own = [[] for _ in offsets[1:]]
+                for a, b, item in verbatim_passages(at, windows, rows, tests):
+                    own[rows[a]].append({"first_word": a - int(bounds[rows[a]]), "words": b - a, "item": tests.names[item]})
                 words.extend(np.diff(bounds).tolist())
                 passages.extend(own)
-                items.extend(sorted(tests.names[i] for i in f) for f in found)
             passages = [a + b for a, b in zip(batch.column("passages").to_pylist(), passages)]
-            items = [a + b for a, b in zip(batch.column("items").to_pylist(), items)]
-            columns = [batch.column("row"), pa.array(words, pa.int64()), pa.array(passages, PASSAGES), pa.array(items, pa.list_(pa.string()))]
-            names = ["row", "n_words", "passages", "items"]
+            columns = [batch.column("row"), pa.array(words, pa.int64()), pa.array(passages, PASSAGES)]
+            names = ["row", "n_words", "passages"]
             if keep_text:
                 columns.append(batch.column("text"))
                 names.append("text")
@@ -169,7 +173,7 @@ def _slices(benchmark: DataFrame, window: int) -> Iterator[TestSuffixes]:
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """A row per document: its columns but the text as the struct ``row``, ``n_words``, ``n_hit`` words inside passages,
-    the ``passages`` (first word, number of words) and the ``items`` they come from, as sorted strings."""
+    the ``passages`` (first word, number of words, item) and their distinct ``items``, as sorted strings."""
     return _find(docs, benchmark, window, keep_text=False)
 
 
@@ -177,12 +181,19 @@ def _find(docs: DataFrame, benchmark: DataFrame, window: int, keep_text: bool) -
     spark = docs.sparkSession
     found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), "text")
     row = found.schema["row"].dataType.simpleString()
-    found = found.withColumns({"passages": F.expr(f"cast(array() as {PASSAGES_SQL})"), "items": F.expr("cast(array() as array<string>)")})
-    slices = [spark.sparkContext.broadcast(tests) for tests in _slices(benchmark, window)]
-    for i, tests in enumerate(slices, 1):
-        again = keep_text or i < len(slices)
-        found = found.mapInArrow(_search(tests, again), f"row {row}, n_words long, passages {PASSAGES_SQL}, items array<string>" + ", text string" * again)
-    return found.select("row", *["text"] * keep_text, "n_words", _covered(F.array_sort("passages")).alias("n_hit"), "passages", F.array_sort(F.array_distinct("items")).alias("items"))
+    found = found.withColumn("passages", F.expr(f"cast(array() as {PASSAGES_SQL})"))
+    slices = _slices(benchmark, window)
+    tests = next(slices)
+    while tests is not None:
+        following = next(slices, None)
+        shared, again = spark.sparkContext.broadcast(tests), keep_text or following is not None
+        found = found.mapInArrow(_search(shared, again), f"row {row}, n_words long, passages {PASSAGES_SQL}" + ", text string" * again)
+        if following is not None:
+            found = stored(found, "passages")
+            shared.destroy()
+        tests = following
+    items = F.array_sort(F.array_distinct("passages.item"))
+    return found.select("row", *["text"] * keep_text, "n_words", _covered(F.array_sort("passages")).alias("n_hit"), "passages", items.alias("items"))
 
 
 def _covered(passages: Column) -> Column:

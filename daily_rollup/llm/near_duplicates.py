@@ -14,7 +14,9 @@ as values. Values are banded; documents that share a band are likely similar.
    members that any link reaches are joined. A link needs
    ``intersection * 100 >= percent * union``.
 
-The bands miss a pair at exactly 80 % in about one of ten thousand cases.
+The bands miss a pair at exactly 80 % in about one of ten thousand cases. In small
+sets a hash is less likely to agree, so sets of up to ``SMALL_SET`` shingles also get
+narrower bands, which miss practically none.
 
 Rows: null texts and texts without words have no shingles and stay alone; a
 text with fewer words than a shingle is one shingle as a whole; repeated rows
@@ -41,6 +43,9 @@ PERCENT = 80
 BANDS = 84
 #: Hash functions in a band; each gives two of its values.
 FUNCTIONS = 5
+#: Sets of at most this size also get bands of ``NARROW`` functions each.
+SMALL_SET = 40
+NARROW = 3
 #: Shingles that one comparison holds from each of its two blocks.
 BLOCK_SHINGLES = 4_000_000
 
@@ -82,8 +87,16 @@ def band_values(hashes: np.ndarray) -> np.ndarray:
         permuted = short[i : i + 4096, None] * _FACTORS
         np.minimum(least, permuted.min(axis=0), out=least)
         np.maximum(most, permuted.max(axis=0), out=most)
-    values = np.stack([least, most], axis=1).reshape(BANDS, 2 * FUNCTIONS).astype(np.uint64)
-    return tx.mix((values * _WEIGHTS).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64) * _STEP).view(np.int64)
+    signature = np.stack([least, most], axis=1).astype(np.uint64)
+    widths = (FUNCTIONS, NARROW) if len(hashes) <= SMALL_SET else (FUNCTIONS,)
+    return np.concatenate([_banded(signature, width) for width in widths]).view(np.int64)
+
+
+def _banded(signature: np.ndarray, width: int) -> np.ndarray:
+    """The signature's rows in bands of ``width``, each as one value that tells bands and widths apart."""
+    values = signature.reshape(-1, 2 * width)
+    places = np.arange(len(values), dtype=np.uint64) + np.uint64((FUNCTIONS - width) * len(_FACTORS))
+    return tx.mix((values * _WEIGHTS[: 2 * width]).sum(axis=1, dtype=np.uint64) + places * _STEP)
 
 
 def sketches(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:

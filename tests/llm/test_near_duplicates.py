@@ -1,7 +1,10 @@
 import random
 
+import numpy as np
+import pytest
+
 from daily_rollup.llm.components import connected_components
-from daily_rollup.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from daily_rollup.llm.near_duplicates import band_values, drop_near_duplicates, group_near_duplicates
 from tests.llm.builders import VOCABULARY, documents, prose
 
 
@@ -73,3 +76,12 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     found = dict(connected_components(links).collect())
     assert found == dict.fromkeys(range(41), 0) | {100: 100, 101: 100}
+
+
+@pytest.mark.parametrize("common,own", [(4, (1, 0)), (8, (1, 1)), (16, (2, 2)), (32, (4, 4))])
+def test_small_sets_at_the_threshold_always_share_a_band(common, own):
+    draw = np.random.default_rng(common)
+    for _ in range(3000):
+        hashes = draw.integers(0, 1 << 63, common + sum(own), dtype=np.uint64) * np.uint64(2)
+        first, second = np.sort(hashes[: common + own[0]]), np.sort(np.delete(hashes, range(common, common + own[0])))
+        assert set(band_values(first)) & set(band_values(second))
