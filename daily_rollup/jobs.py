@@ -594,7 +594,7 @@ def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_missed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per valid request, readings of its day that arrive in the ten days after it, by joining two streams."""
+    """Per valid request, readings of its day that arrive in the ten days after it, from two streams read together."""
     requests = spark.readStream.schema(missed.REQUEST_SCHEMA).parquet(_stream_path(spark, data_dir, tables.DATE_REQUESTS))
     return missed.run_missed_readings(spark, requests, _stream(spark, data_dir), fresh_dir(spark, "stream-missed"))
 

@@ -25,8 +25,11 @@ class BatchFolders:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
+    def folder(self, batch_id: int) -> str:
+        return f"{self.root}/batch_id={batch_id}"
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(self.folder(batch_id))
 
 
 def run_to_end(stream_writer, checkpoint: str):
