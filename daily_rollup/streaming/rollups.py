@@ -8,7 +8,7 @@ re-counting rows) and returns the current result read back from its sink.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,25 +87,25 @@ def hourly_temp_sums_stream(stream: DataFrame) -> DataFrame:
 
 
 def sliding_24h_from_hours(hours: DataFrame, window_hours: int = 24) -> DataFrame:
-    """24-hour windows starting at every whole hour, from hourly sums: each
-    hourly bucket belongs to the ``window_hours`` windows that start at or up
-    to ``window_hours - 1`` hours before it. Works on hourly aggregates, so
-    the fan-out is 24 per station-hour, not per reading."""
-    starts = hours.select(
-        "station_id",
-        "sum_temp",
-        "readings",
-        F.explode(
-            F.sequence(
-                F.col("hour_start") - F.make_interval(hours=F.lit(window_hours - 1)),
-                F.col("hour_start"),
-                F.expr("INTERVAL 1 HOUR"),
-            )
-        ).alias("window_start"),
-    )
-    return starts.groupBy("station_id", "window_start").agg(
-        (F.sum("sum_temp") / F.sum("readings")).alias("mean_temp"), F.sum("readings").alias("readings")
-    )
+    """24-hour windows starting at every whole hour, from hourly sums (one row
+    per station and hour).
+
+    Each window is made once, by the first hour with data in it: an hour makes
+    the windows that start after the hour with data before it. A running frame
+    then adds up the hours of each window, so no hour is copied into all the
+    windows that hold it."""
+    station = Window.partitionBy("station_id")
+    hour = F.expr("INTERVAL 1 HOUR")
+    earliest = F.col("hour_start") - F.make_interval(hours=F.lit(window_hours - 1))
+    after_previous = F.lag("hour_start").over(station.orderBy("hour_start")) + hour
+    starts = hours.withColumn("first_start", F.greatest(earliest, after_previous))
+    starts = starts.withColumn("window_start", F.explode(F.sequence("first_start", "hour_start", hour)))
+    own = F.col("window_start") == F.col("hour_start")
+    starts = starts.select("station_id", "window_start", *(F.when(own, F.col(c)).alias(c) for c in ("sum_temp", "readings")))
+    number = F.unix_date(F.to_date("window_start")) * 24 + F.hour("window_start")
+    ahead = station.orderBy(number).rangeBetween(0, window_hours - 1)
+    sums = starts.select("station_id", "window_start", F.sum("sum_temp").over(ahead).alias("sum_temp"), F.sum("readings").over(ahead).alias("readings"))
+    return sums.select("station_id", "window_start", (F.col("sum_temp") / F.col("readings")).alias("mean_temp"), "readings")
 
 
 def late_readings_stream(stream: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:

@@ -146,3 +146,17 @@ def test_sliding_24h_matches_brute_force_across_restarts(spark, scratch):
         for k in range(24):
             expected.setdefault(hour - dt.timedelta(hours=k), []).append(t)
     assert got == {(s, sum(v) / len(v), len(v)) for s, v in expected.items()}
+
+
+def test_sliding_windows_are_made_once_each(spark):
+    """Hours with gaps of every kind give each window once, without grouping 24 copies of each hour."""
+    at = [0, 1, 3, 26, 50, 75, 200]
+    hours = [(station, T0 + dt.timedelta(hours=h), float(h), 2) for station in (1, 2) for h in at[station - 1 :]]
+    made = rollups.sliding_24h_from_hours(spark.createDataFrame(hours, rollups.HOUR_SUMS_SCHEMA))
+    sums = {}
+    for station, hour, total, n in hours:
+        for k in range(24):
+            sums.setdefault((station, hour - dt.timedelta(hours=k)), []).append((total, n))
+    expected = [(*key, sum(t for t, _ in v) / sum(n for _, n in v), sum(n for _, n in v)) for key, v in sums.items()]
+    assert sorted(tuple(r) for r in made.collect()) == sorted(expected)
+    assert "Aggregate" not in made._jdf.queryExecution().optimizedPlan().toString()
