@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from daily_rollup.functions.dates import day_close, wall_clock
 from daily_rollup.functions.measures import avg_columns, valid_temp
-from daily_rollup.operators.averages import avg_by_station_day
+from daily_rollup.operators.averages import avg_by_station_day, earliest_versions
 from daily_rollup.operators.sessions import sessions_from_hours
 from daily_rollup.schema import DAY_KEYS, MEASURES, OBSERVATION_SCHEMA, STATION, TABLE_AVERAGE_SCHEMA, avg_name
 from daily_rollup.sources.day_folders import path_exists
@@ -114,23 +114,6 @@ def late_readings_stream(stream: DataFrame, hours: int = LATE_AFTER_HOURS) -> Da
     return late.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("late_rows"), F.max("loaded_at").alias("last_loaded_at"))
 
 
-def first_versions_stream(stream: DataFrame, key: str = "obs_id", order: str = "loaded_at") -> DataFrame:
-    """Each reading id passed on once, in its earliest version.
-
-    The state keeps the earliest version of each id and the time of the
-    micro-batch that brought it. Only versions of the current micro-batch are
-    passed on, so later re-sends and corrections are held back. If files come
-    out of order, an id is passed on again when an earlier version turns up,
-    which then replaces the one before; equal arrival times don't.
-    """
-    cols = stream.columns
-    tagged = stream.withColumn("_batch_time", F.current_timestamp())
-    firsts = tagged.groupBy(key).agg(
-        F.min_by(F.struct(*cols, "_batch_time"), F.struct(order, "_batch_time")).alias("_row")
-    )
-    return firsts.where(F.col("_row._batch_time") == F.current_timestamp()).select(*(f"_row.{c}" for c in cols))
-
-
 def hour_summaries_stream(stream: DataFrame) -> DataFrame:
     """Per station and clock hour: first and last reading time and count.
 
@@ -186,8 +169,29 @@ def run_late_readings(spark: SparkSession, stream: DataFrame, root: str) -> Data
     return _run_update(spark, late_readings_stream(stream), root, KEYS, LATE_SCHEMA)
 
 
+class FirstVersions(BatchFolders):
+    """Passes each reading id on once, in its earliest version.
+
+    What was passed on before is the only state: a micro-batch is reduced to its
+    earliest version per id and joined with the ids and arrival times in earlier
+    folders, so later re-sends and corrections are held back and no executor keeps
+    all ids in memory. If files come out of order, an id is passed on again when an
+    earlier version turns up, which then replaces the one before; equal arrival
+    times don't.
+    """
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        firsts = earliest_versions(batch)
+        if batch_id:
+            passed = batch.sparkSession.read.schema("obs_id long, loaded_at timestamp_ntz, batch_id int").parquet(self.root)
+            passed = passed.where(F.col("batch_id") < batch_id).select(F.col("obs_id").alias("passed_id"), F.col("loaded_at").alias("passed_at"))
+            firsts = firsts.join(passed, F.col("obs_id").eqNullSafe(F.col("passed_id")) & (F.col("passed_at") <= F.col("loaded_at")), "left_anti")
+        super().__call__(firsts, batch_id)
+
+
 def run_first_versions(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    return _run_update(spark, first_versions_stream(stream), root, ["obs_id"], OBSERVATION_SCHEMA)
+    run_to_end(stream.writeStream.foreachBatch(FirstVersions(f"{root}/out")), f"{root}/checkpoint")
+    return read_latest_by_key(spark, f"{root}/out", ["obs_id"], OBSERVATION_SCHEMA)
 
 
 def run_report_sessions(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:

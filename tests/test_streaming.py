@@ -9,6 +9,7 @@ import pytest
 from daily_rollup.operators.averages import avg_by_station_day
 from daily_rollup.operators.sessions import report_sessions
 from daily_rollup.schema import OBSERVATION_SCHEMA
+from daily_rollup.sources.day_folders import path_exists
 from daily_rollup.streaming import rollups
 from daily_rollup.streaming.sources import observation_stream
 from tests.builders import observations_df, reading
@@ -160,3 +161,15 @@ def test_sliding_windows_are_made_once_each(spark):
     expected = [(*key, sum(t for t, _ in v) / sum(n for _, n in v), sum(n for _, n in v)) for key, v in sums.items()]
     assert sorted(tuple(r) for r in made.collect()) == sorted(expected)
     assert "Aggregate" not in made._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_first_versions_keep_no_readings_in_stream_state(spark, scratch):
+    """Re-sends in later micro-batches are held back by what was passed on, not by a copy of every reading in memory."""
+    landing, root = f"{scratch}/landing", f"{scratch}/run"
+    for hours in (1, 2, 0):
+        _drop(spark, [reading("a", float(hours), obs_id=1, loaded_at=T0 + dt.timedelta(hours=hours)), reading("b", 2.0, obs_id=2)], landing)
+        got = rollups.run_first_versions(spark, observation_stream(spark, landing), root)
+    assert sorted((r["obs_id"], r["temp"]) for r in got.collect()) == [(1, 0.0), (2, 2.0)]
+    passed = spark.read.parquet(f"{root}/out").select("batch_id", "obs_id").collect()
+    assert sorted(tuple(r) for r in passed) == [(0, 1), (0, 2), (2, 1)]
+    assert not path_exists(spark, f"{root}/checkpoint/state")
