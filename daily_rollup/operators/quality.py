@@ -25,6 +25,7 @@ REASON_NO_STATION = "no_station"
 REASON_SENTINEL = "sentinel"
 REASON_NAN = "nan"
 REASON_CLEAN = "clean"
+REASONS = (REASON_NO_STATION, REASON_SENTINEL, REASON_NAN, REASON_CLEAN)
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FLOATING = (T.FloatType, T.DoubleType)

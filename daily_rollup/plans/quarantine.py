@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daily_rollup.operators.quality import REASON_CLEAN, with_quarantine_reason
+from daily_rollup.operators.quality import REASON_CLEAN, REASONS, with_quarantine_reason
+from daily_rollup.workspace import session_setting
 
 
 def write_quarantine_split(obs: DataFrame, root: str) -> None:
-    # Without a shuffle each task writes at most one file per reason.
-    with_quarantine_reason(obs).write.mode("overwrite").partitionBy("reason").parquet(root)
+    # Without a shuffle each task writes at most one file per reason. With a file open for
+    # every reason it writes rows as they come; otherwise it would first sort all of them.
+    with session_setting(obs.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(len(REASONS))):
+        with_quarantine_reason(obs).write.mode("overwrite").partitionBy("reason").parquet(root)
 
 
 def read_clean(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from daily_rollup.schema import DAY_KEYS
+from daily_rollup.workspace import session_setting
 
 
 def scan_catalog_table(spark: SparkSession, table: str) -> DataFrame:
@@ -74,28 +75,13 @@ def overwrite_table_days(df: DataFrame, table: str, format: str = "parquet", pat
     insert_overwrite_days(df, table)
 
 
-@contextmanager
-def _dynamic_partition_overwrite(spark: SparkSession):
-    """Inserts into catalog tables read the overwrite mode from the session,
-    not from writer options; switch it for the duration of one write."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-
-
 def insert_overwrite_days(df: DataFrame, table: str) -> None:
     """Replaces, in an existing day-partitioned table, the partitions present
     in ``df`` (columns matched by name)."""
     spark = df.sparkSession
     cols = spark.table(table).columns
-    with _dynamic_partition_overwrite(spark):
+    # Inserts into catalog tables read the overwrite mode from the session, not from writer options.
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         df.select(*cols).hint("rebalance", *DAY_KEYS).write.insertInto(table, overwrite=True)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +41,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     the shared root when it has none yet."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/daily_rollup/checkpoints")
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Switches a setting of the session for the time of a ``with`` block."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

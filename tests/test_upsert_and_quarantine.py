@@ -1,5 +1,6 @@
 import datetime as dt
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from daily_rollup.plans import current_readings, quarantine
@@ -65,3 +66,14 @@ def test_correction_that_empties_its_old_day_leaves_one_row(spark, scratch):
     current_readings.upsert_latest(spark, observations_df(spark, [rows[4]]), table, path=scratch)
     current_readings.upsert_latest(spark, observations_df(spark, [rows[5]]), table)
     assert _state(spark, table) == [(3, 6.0, 14)]
+
+
+def test_quarantine_writes_rows_without_sorting_them(spark, scratch):
+    """The write may hold a file open for every reason, so no task has to sort its readings by reason first."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    open_files = F.udf(lambda _: TaskContext.get().getLocalProperty(key))
+    obs = observations_df(spark, [reading("a", 1.0)]).withColumn("branch_name", open_files("obs_id"))
+    before = spark.conf.get(key)
+    quarantine.write_quarantine_split(obs, scratch)
+    assert [r["branch_name"] for r in quarantine.read_clean(spark, scratch).collect()] == ["4"]
+    assert spark.conf.get(key) == before
