@@ -9,9 +9,9 @@ For Iceberg and Delta tables the upsert is a ``MERGE INTO`` (the format
 rewrites only the files holding matched ids). For plain Parquet tables, the
 table is partitioned by the producer's day and an upsert rewrites only the
 days that the incoming rows touch (plus the days where those ids were stored
-before), through dynamic partition overwrite; the merged rows are
-checkpointed first, because a table cannot be overwritten from a plan that
-still reads it.
+before), through dynamic partition overwrite; the merged rows are stored in
+a folder of their own first, because a table cannot be overwritten from a plan
+that still reads it.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daily_rollup.functions.dates import days_filter
 from daily_rollup.operators.averages import latest_versions
 from daily_rollup.schema import DAY_KEYS
 from daily_rollup.sources.catalog import clear_days, insert_overwrite_days, table_exists
-from daily_rollup.workspace import ensure_checkpoint_dir
+from daily_rollup.workspace import fresh_dir
 
 KEYS = list(DAY_KEYS)
 
@@ -53,25 +54,32 @@ def upsert_latest(
     format: str = "parquet",
     path: str | None = None,
 ) -> None:
-    incoming = latest_versions(updates, key, order)
     if format in MERGE_FORMATS and table_exists(spark, table):
-        merge_latest(incoming, table, key, order)
+        merge_latest(latest_versions(updates, key, order), table, key, order)
         return
     if not table_exists(spark, table):
-        writer = incoming.hint("rebalance", *KEYS).write.format(format).mode("append").partitionBy(*KEYS)
+        writer = latest_versions(updates, key, order).hint("rebalance", *KEYS).write.format(format).mode("append").partitionBy(*KEYS)
         if path:
             writer = writer.option("path", path)
         writer.saveAsTable(table)
         return
-    ensure_checkpoint_dir(spark)
     current = spark.table(table)
     cols = current.columns
-    incoming = incoming.select(*cols).checkpoint()
-    moved_from = current.join(incoming.select(key), key, "left_semi").select(*KEYS)
-    touched = incoming.select(*KEYS).union(moved_from).distinct()
-    stored = current.join(touched, KEYS, "left_semi")
-    merged = latest_versions(stored.unionByName(incoming), key, order).select(*cols).checkpoint()
+    ids = updates.select(key).distinct()
+    moved_from = current.select(key, *KEYS).join(ids, key, "left_semi").select(*KEYS)
+    # At most one entry per calendar day, as is every list of days below.
+    touched = _days(moved_from.union(updates.select(*KEYS)))
+    stored = current.where(days_filter(touched))
+    folder = fresh_dir(spark, "merged_readings")
+    latest_versions(stored.unionByName(updates.select(*cols)), key, order).write.parquet(folder)
+    merged = spark.read.schema(current.schema).parquet(folder)
     insert_overwrite_days(merged, table)
-    # Days that corrections have moved all readings away from; at most one entry per calendar day.
-    emptied = touched.join(merged.select(*KEYS).distinct(), KEYS, "left_anti").collect()
-    clear_days(spark, table, [dt.date(r["year"], r["month"], r["day"]) for r in emptied])
+    # Days that corrections have moved all readings away from.
+    kept = set(_days(merged))
+    left = [day for day in touched if day not in kept]
+    if left:
+        clear_days(spark, table, _days(spark.table(table).where(days_filter(left))))
+
+
+def _days(readings: DataFrame) -> list[dt.date]:
+    return [dt.date(*r) for r in readings.select(*KEYS).distinct().collect()]

@@ -4,7 +4,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from daily_rollup.plans import current_readings, quarantine
-from daily_rollup.workspace import fresh_table_name
+from daily_rollup.sources.day_folders import present_days
+from daily_rollup.workspace import ensure_checkpoint_dir, fresh_table_name
 from tests.builders import observations_df, reading
 
 T0 = dt.datetime(2024, 1, 15, 12, 5)
@@ -77,3 +78,21 @@ def test_quarantine_writes_rows_without_sorting_them(spark, scratch):
     quarantine.write_quarantine_split(obs, scratch)
     assert [r["branch_name"] for r in quarantine.read_clean(spark, scratch).collect()] == ["4"]
     assert spark.conf.get(key) == before
+
+
+def test_upsert_keeps_no_uncompressed_copy_of_the_readings(spark, scratch):
+    """Merged rows are stored once as Parquet; an upsert makes no RDD checkpoint, and versions passed over leave no empty day."""
+    ensure_checkpoint_dir(spark)
+    checkpoints = f"{spark.sparkContext.getCheckpointDir()}/rdd-*"
+    table, rows = fresh_table_name("current"), _rows()
+    current_readings.upsert_latest(spark, observations_df(spark, [rows[3]]), table, path=scratch)
+    before = len(_glob(spark, checkpoints))
+    current_readings.upsert_latest(spark, observations_df(spark, [reading("c", 5.0, obs_id=3, day=dt.date(2024, 1, 20), loaded_at=T0), rows[5]]), table)
+    assert _state(spark, table) == [(2, 4.0, 15), (3, 6.0, 14)]
+    assert len(_glob(spark, checkpoints)) == before
+    assert present_days(spark, scratch) == {dt.date(2024, 1, 14), dt.date(2024, 1, 15)}
+
+
+def _glob(spark, pattern):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
