@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 
 def sql_over_view(df: DataFrame, view: str, query: str, args: Mapping[str, Any] | None = None) -> DataFrame:
-    """Registers ``df`` as a session view (replacing any of that name) and runs
-    ``query`` on it. Values go in as named parameters (``:name``), never as text."""
+    """Runs ``query`` on ``df`` as a session view, which replaces any of that name and is
+    dropped again. Values go in as named parameters (``:name``), never as text."""
     df.createOrReplaceTempView(view)
-    return df.sparkSession.sql(query, args=dict(args) if args else None)
+    try:
+        return df.sparkSession.sql(query, args=dict(args) if args else None)
+    finally:
+        df.sparkSession.catalog.dropTempView(view)
 
 
 def preview_rows(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:
